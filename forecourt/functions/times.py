@@ -1,11 +1,18 @@
 """Calendar arithmetic on zone-less UTC timestamps, independent of the session's time zone."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def utc_now() -> Column:
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    """This moment as a constant, so that every step of a job sees the same one."""
+    return time_literal(datetime.now(UTC).replace(tzinfo=None))
+
+
+def time_literal(moment: date) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def week_start(time: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import NoUsableOffersError
-from forecourt.functions.times import month_start
+from forecourt.functions.times import month_start, time_literal
 from forecourt.pricing.features import MODEL_FEATURES, PRICING_YEAR
 from forecourt.pricing.market import Market
 from forecourt.pricing.model import PRICE_DESIGN, PriceModel, prediction_error, root_mean_square
@@ -28,7 +28,7 @@ def fold_number(folds: int = FOLDS) -> Column:
 
 def backtest(offers: DataFrame, cutoff: date, pricing_year: int = PRICING_YEAR) -> DataFrame:
     """Train on the offers first seen before ``cutoff``; report the errors in each later month."""
-    is_past = F.col("first_seen") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    is_past = F.col("first_seen") < time_literal(cutoff)
     try:
         model = PriceModel.train(Market(offers.where(is_past), MODEL_FEATURES, pricing_year))
         rated = model.rate_frozen(offers.where(~is_past))

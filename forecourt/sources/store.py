@@ -122,7 +122,8 @@ class _Seed:
         self.columns = set(spark.read.parquet(path).columns)
         if self.columns.isdisjoint(schema.OFFERS.names):
             raise MissingColumnsError(f"{path} has none of the columns of an offer store.")
-        defaults = {"is_active": F.lit(True), "first_seen": utc_now(), "last_seen": utc_now()}
+        now = utc_now()
+        defaults = {"is_active": F.lit(True), "first_seen": now, "last_seen": now}
         self.offers = (
             spark.read.schema(schema.OFFERS)
             .parquet(path)
