@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 1000
+_DIGEST = "_digest"
 
 
 def first_per_key(
@@ -23,8 +24,9 @@ def ranked_per_key(
     Spark applies a limit on ``row_number`` inside every map task before the shuffle, so a hot
     key sends at most ``count`` rows per input partition to its reducer.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+    place = F.row_number().over(Window.partitionBy(_DIGEST, *keys).orderBy(*order))
+    ranked = _with_digest(rows, keys).withColumn(rank, place)
+    return ranked.where(F.col(rank) <= count).drop(_DIGEST)
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,9 +38,10 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     shuffle of its own and keeps the join splittable. It also means that a null key matches a
     null key: leave nulls out of ``facts`` where they should match nothing.
     """
-    renamed = {key: f"_fact_{key}" for key in on}
+    renamed = {key: f"_fact_{key}" for key in (_DIGEST, *on)}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    facts = _with_digest(facts, on).withColumnsRenamed(renamed)
+    return _with_digest(rows, on).join(facts, matches, how).drop(_DIGEST, *renamed.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -69,3 +72,12 @@ def numbered_copies(rows: DataFrame, count: str, number: str, key: str) -> DataF
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).dropna().distinct()
+
+
+def _with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a hash of the text keys, to lead the sort; the keys themselves still decide equality.
+
+    Spark sorts fast only where the first eight bytes differ, and every URL starts ``https://``.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumn(_DIGEST, F.hash(F.lit(0), *[key for key in keys if key in texts]))

@@ -46,8 +46,8 @@ def unmarked_reposts(offers: DataFrame, rules: RepostRules = RepostRules()) -> D
     marks settle the question. Confidence falls with the number of ``lookalikes``.
     """
     listings = materialize(_listings(offers), "listings")
-    crowds = listings.groupBy(*_FINGERPRINT).agg((F.count("*") - 2).alias("lookalikes"))
-    candidates = attach(listings, crowds.where(F.col("lookalikes") >= 0), _FINGERPRINT, "inner")
+    crowds = listings.groupBy("fingerprint").agg((F.count("*") - 2).alias("lookalikes"))
+    candidates = attach(listings, crowds.where(F.col("lookalikes") >= 0), ["fingerprint"], "inner")
 
     this, previous = F.col("listing"), F.col("previous")
     days = whole_days(previous["first_seen"], this["first_seen"])
@@ -85,7 +85,7 @@ def _listings(offers: DataFrame) -> DataFrame:
         .where((F.col("mileage") > 0) & ~F.col("location").isin("", UNKNOWN_LOCATION))
         .join(marks, "url", "left")
         .select(
-            *_FINGERPRINT,
+            F.xxhash64(*_FINGERPRINT).alias("fingerprint"),
             "url",
             F.round(F.col("mileage") / 1000).alias("thousands"),
             F.struct("first_seen", "url", "mileage", price, "marks", *_DETAILS).alias("listing"),
@@ -105,7 +105,7 @@ def _with_predecessor(listings: DataFrame, rules: RepostRules) -> DataFrame:
     )
     answered = greatest_before(
         events,
-        [*_FINGERPRINT, "thousands"],
+        ["fingerprint", "thousands"],
         ["listing.first_seen", "enters", "url"],
         F.when(F.col("enters"), F.col("listing")),
         "previous",

@@ -13,6 +13,7 @@ Both are aggregates per URL, so the cost does not depend on the number of runs.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +59,14 @@ class Reconciliation:
         admitted = first_per_key(unstored, ["url"], snapshots.run_key).join(records, "url")
         return cls(offers, snapshots, unstored, materialize(admitted, "admitted"))
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Written down so that their size is known: a small update then never shuffles the store."""
+        return materialize(final_verdicts(self.offers, self.admitted, self.snapshots), "verdicts")
+
     def final_store(self) -> DataFrame:
         """Every row of the store after all the runs."""
-        grown = append_offers(self.offers, inserted_rows(self.admitted))
-        return restamp(grown, final_verdicts(self.offers, self.admitted, self.snapshots))
+        return restamp(append_offers(self.offers, inserted_rows(self.admitted)), self.verdicts)
 
     def failed_links(self) -> DataFrame:
         """The sightings of URLs that were neither stored at their turn nor inserted by it."""
@@ -72,7 +77,8 @@ class Reconciliation:
 
     def counters(self) -> DataFrame:
         """What each run did at its turn."""
-        return run_counters(self.offers, self.admitted, self.snapshots)
+        touched = attach(self.offers, self.verdicts, ["url"], "left_semi")
+        return run_counters(touched, self.admitted, self.snapshots)
 
 
 def unstored_sightings(snapshots: Snapshots, offers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.columns import computed_once
 from forecourt.functions.parsing import parse_measure, parse_price, parse_year
 from forecourt.schema import HOME_CURRENCY
 
@@ -30,19 +31,20 @@ MODEL_FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
 def with_features(offers: DataFrame, pricing_year: int = PRICING_YEAR) -> DataFrame:
     """Add the ``FEATURES``. ``brand_model`` names the segment within which prices are compared."""
-    parsed = offers.withColumns(
-        {
-            "price": parse_price(F.col("price_raw")),
-            "year": parse_year(F.col("year_raw")),
-            "mileage": parse_measure(F.col("mileage_raw")),
-            "engine_capacity": parse_measure(F.col("engine_capacity_raw")),
-            "power": parse_measure(F.col("power_raw")),
-            "brand_model": F.concat("brand", F.lit("_"), "model"),
-        }
-    )
+    numbers = {
+        "price": parse_price(F.col("price_raw")),
+        "year": parse_year(F.col("year_raw")),
+        "mileage": parse_measure(F.col("mileage_raw")),
+        "engine_capacity": parse_measure(F.col("engine_capacity_raw")),
+        "power": parse_measure(F.col("power_raw")),
+    }
     age = pricing_year - F.col("year")
-    per_year = F.nanvl(F.try_divide("mileage", age + 1), F.lit(None))
-    return parsed.withColumns({"age": age, "mileage_per_year": per_year})
+    derived = {
+        "age": age,
+        "mileage_per_year": F.nanvl(F.try_divide("mileage", age + 1), F.lit(None)),
+        "brand_model": F.concat("brand", F.lit("_"), "model"),
+    }
+    return computed_once(offers, numbers).withColumns(derived)
 
 
 def requirements(pricing_year: int = PRICING_YEAR) -> dict[str, Column]:

@@ -9,6 +9,7 @@ never backtracks and takes linear time.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.distributed.columns import computed_once
 from forecourt.functions.parsing import parse_flag, parse_time
 from forecourt.functions.times import utc_now
 from forecourt.schema import SOURCE_LABELS, TRACKING_COLUMNS
@@ -78,9 +79,7 @@ def sheet_offers(sheets: DataFrame) -> DataFrame:
 def _split(sheets: DataFrame) -> DataFrame:
     """Add ``records``, the sheet's non-empty lines; line breaks within quotes end no record."""
     content = F.regexp_replace(F.coalesce("content", F.lit("")), "\\A\ufeff", "")
-    records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
-    # A generator keeps the optimizer from copying this costly expression into every filter.
-    return sheets.withColumn("records", F.explode(F.array(records)))
+    return computed_once(sheets, {"records": F.regexp_extract_all(content, F.lit(_RECORD), 0)})
 
 
 def _defect() -> Column:
