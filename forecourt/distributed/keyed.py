@@ -5,8 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DIGEST = "_digest"
+
 _COPIES_PER_BLOCK = 1000
-_DIGEST = "_digest"
+
+
+def with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``DIGEST``, a hash of the text keys, to lead a sort; the keys still decide equality.
+
+    Spark sorts fast only where the first eight bytes differ, and every URL starts ``https://``.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumn(DIGEST, F.hash(F.lit(0), *[key for key in keys if key in texts]))
 
 
 def first_per_key(
@@ -24,9 +34,9 @@ def ranked_per_key(
     Spark applies a limit on ``row_number`` inside every map task before the shuffle, so a hot
     key sends at most ``count`` rows per input partition to its reducer.
     """
-    place = F.row_number().over(Window.partitionBy(_DIGEST, *keys).orderBy(*order))
-    ranked = _with_digest(rows, keys).withColumn(rank, place)
-    return ranked.where(F.col(rank) <= count).drop(_DIGEST)
+    place = F.row_number().over(Window.partitionBy(DIGEST, *keys).orderBy(*order))
+    ranked = with_digest(rows, keys).withColumn(rank, place)
+    return ranked.where(F.col(rank) <= count).drop(DIGEST)
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,10 +48,10 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     shuffle of its own and keeps the join splittable. It also means that a null key matches a
     null key: leave nulls out of ``facts`` where they should match nothing.
     """
-    renamed = {key: f"_fact_{key}" for key in (_DIGEST, *on)}
+    renamed = {key: f"_fact_{key}" for key in (DIGEST, *on)}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    facts = _with_digest(facts, on).withColumnsRenamed(renamed)
-    return _with_digest(rows, on).join(facts, matches, how).drop(_DIGEST, *renamed.values())
+    facts = with_digest(facts, on).withColumnsRenamed(renamed)
+    return with_digest(rows, on).join(facts, matches, how).drop(DIGEST, *renamed.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -62,22 +72,18 @@ def numbered_copies(rows: DataFrame, count: str, number: str, key: str) -> DataF
     """
     starts = F.sequence(F.lit(1), F.col(count).cast("long"), F.lit(_COPIES_PER_BLOCK))
     end = F.least(F.col("_start") + (_COPIES_PER_BLOCK - 1), F.col(count))
-    return (
-        rows.withColumn("_start", F.explode(F.when(F.col(count) > 0, starts)))
-        .repartition(key, "_start")
-        .withColumn(number, F.explode(F.sequence("_start", end)))
-        .drop("_start")
-    )
+    blocks = rows.withColumn("_start", F.explode(F.when(F.col(count) > 0, starts)))
+    numbers = F.explode(F.sequence("_start", end))
+    return deal_out(blocks, [key, "_start"]).withColumn(number, numbers).drop("_start")
 
 
-def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys).dropna().distinct()
+def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows that each stand for much work over the full number of shuffle partitions.
 
+    Adaptive execution goes by their small size and would give them all to one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
-def _with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a hash of the text keys, to lead the sort; the keys themselves still decide equality.
 
-    Spark sorts fast only where the first eight bytes differ, and every URL starts ``https://``.
-    """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumn(_DIGEST, F.hash(F.lit(0), *[key for key in keys if key in texts]))
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).dropna().distinct()

@@ -125,9 +125,8 @@ def _cuts(points: DataFrame, crowded: DataFrame, tile_points: int) -> DataFrame:
             F.percentile_approx(coordinate, shares, 4 * _MOST_CUTS).alias("marks"),
             F.min(coordinate).alias("bottom"),
         )
-        .select(
-            "group", "tile", "axis", F.when(F.size(useful) > 0, useful).otherwise(fallback).alias("cuts")
-        )
+        .withColumn("cuts", F.when(F.size(useful) > 0, useful).otherwise(fallback))
+        .select("group", "tile", "axis", "cuts")
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.distributed.keyed import attach
+from forecourt.distributed.keyed import DIGEST, attach, with_digest
 from forecourt.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -67,7 +67,8 @@ def _scan(
         .select(*part, handed_on.alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    local = sliced.withColumn(name, aggregate(value).over(earlier.partitionBy(*part).orderBy(*order)))
+    within_slice = aggregate(value).over(earlier.partitionBy(DIGEST, *part).orderBy(*order))
+    local = with_digest(sliced, keys).withColumn(name, within_slice).drop(DIGEST)
     # Only the first group of a slice can have begun earlier: at most one carried row per slice.
     return (
         attach(local, F.broadcast(carried), part)

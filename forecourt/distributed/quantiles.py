@@ -20,7 +20,7 @@ from forecourt.distributed.ordered import total_before
 # The logarithm of a double is below 710, so the first histogram has under 200,000 buckets
 # whatever the data; prices fill about a thousand.
 _BUCKETS_PER_LOG_UNIT = 128
-_SUBDIVISIONS = 2**14
+_SUBDIVISIONS = 2**17
 
 
 class _Bucket(NamedTuple):
@@ -35,7 +35,7 @@ def quantiles(
     """The number of values and their quantiles, which are None if there are no values.
 
     One pass counts the values in coarse buckets. Each further pass subdivides only the buckets
-    that hold a wanted rank, until these hold a single distinct value; prices need one or two.
+    that hold a wanted rank, until these hold a single distinct value; prices need one.
     """
     value = F.col(column)
     coarse = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)

@@ -21,13 +21,14 @@ def text_columns(pairs: Column) -> list[Column]:
 
 
 def winning_pairs(pairs: Column) -> Column:
-    """One pair for each non-null label, ordered by label."""
-    return _pairs_for(pairs, F.array_distinct(pairs["label"]))
+    """The last pair of each non-null label."""
+    return F.filter(_without_repeats(pairs), lambda pair: pair["label"].isNotNull())
 
 
 def other_pairs(pairs: Column) -> Column:
-    """The winning pairs whose labels have no text column of their own."""
-    return _pairs_for(pairs, F.array_except(pairs["label"], F.lit(list(SOURCE_LABELS.values()))))
+    """The winning pairs whose labels have no text column of their own, ordered by label."""
+    known = list(SOURCE_LABELS.values())
+    return F.sort_array(F.filter(_without_repeats(pairs), lambda pair: ~pair["label"].isin(known)))
 
 
 def has_pairs(pairs: Column) -> Column:
@@ -48,8 +49,12 @@ def _lookup(labels: Column, values: Column, label: Column | str) -> Column:
     return F.get(values, F.array_position(labels, label).cast("int") - 1)
 
 
-def _pairs_for(pairs: Column, labels: Column) -> Column:
-    return F.transform(
-        F.sort_array(F.array_compact(labels)),
-        lambda label: F.struct(label.alias("label"), last_value(pairs, label).alias("value")),
-    )
+def _without_repeats(pairs: Column) -> Column:
+    labels, count = pairs["label"], F.size(pairs)
+
+    def is_last(pair: Column, index: Column) -> Column:
+        return F.array_position(F.slice(labels, index + 2, count), pair["label"]) == 0
+
+    # Few lists repeat a label, and telling so costs far less than looking at each pair.
+    has_repeats = F.size(F.array_distinct(labels)) < count
+    return F.when(has_repeats, F.filter(pairs, is_last)).otherwise(pairs)

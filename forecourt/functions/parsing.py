@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"\A\s*([0-9]+(?:\.[0-9]+)?)\s*\z"
+_YEAR = r"\A\s*[0-9]+(\.[0-9]+)?\s*\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
@@ -23,18 +23,28 @@ def parse_measure(text: Column) -> Column:
 
 def parse_year(text: Column) -> Column:
     """A plain decimal number, else null. A bare cast would also accept ``2015d`` and ``NaN``."""
-    return F.regexp_extract(text, _YEAR, 1).try_cast("double")
+    return _cast_if(text, _YEAR, "double")
 
 
 def parse_time(text: Column) -> Column:
     """An ISO date and time with a space or ``T`` between them, else null."""
-    return F.regexp_extract(text, _TIME, 0).try_cast("timestamp_ntz")
+    return _cast_if(text, _TIME, "timestamp_ntz")
 
 
 def parse_flag(text: Column) -> Column:
     """``true`` or ``false`` in any case, ``1`` or ``0``; else null."""
-    return F.regexp_extract(text, r"(?i)\A(true|false|1|0)\z", 0).try_cast("boolean")
+    return _cast_if(text, r"(?i)\A(true|false|1|0)\z", "boolean")
+
+
+def parse_count(text: Column) -> Column:
+    """ASCII digits that fit an int, else null."""
+    return _cast_if(text, r"\A[0-9]+\z", "int")
+
+
+def _cast_if(text: Column, pattern: str, kind: str) -> Column:
+    return F.when(text.rlike(pattern), text.try_cast(kind))
 
 
 def _number_or_zero(digits: Column) -> Column:
-    return F.coalesce(digits.try_cast("double"), F.lit(0.0))
+    # A cast that fails costs an exception; the leading zero spares the many empty texts that.
+    return F.coalesce(F.concat(F.lit("0"), digits).try_cast("double"), F.lit(0.0))

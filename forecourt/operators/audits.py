@@ -40,7 +40,10 @@ def scrape_backlog(offers: DataFrame, snapshots: Snapshots, scraped: DataFrame)
 
 
 def disputed_deactivations(offers: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """The stored URLs without an active row that the latest run of some search still lists."""
+    """The stored URLs without an active row that the latest run of some search still lists.
+
+    ``offers`` is a store, or just the verdicts that reconciling these snapshots gives.
+    """
     inactive = (
         with_url(offers)
         .groupBy("url")

@@ -1,11 +1,17 @@
 """What each run of a reconciliation did at its turn, counted without replaying the runs.
 
-A *sweep* is a complete run: it deactivates the unlisted URLs that its search owns.
+A *sweep* is a complete run: it deactivates the unlisted URLs that its search owns. A URL is
+active after each listing, and perhaps at the start. It stays so until the next sweep of any of
+its owners, which deactivates it unless it lists it again. That sweep is looked up on a
+*timeline*: the sweeps of one search, known by the turn of the first of them.
+
+Runs and URLs are numbered at the outset, so the large steps hash and sort only integers.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach
 from forecourt.distributed.ordered import least_before
 from forecourt.operators.inventory import with_url
@@ -23,8 +29,8 @@ COUNTERS = (
 )
 
 # A URL with up to this many owners looks for its next sweep on each owner's timeline. One with
-# more gets a timeline of its own, so that its listings are never multiplied by its owners.
-FEW_OWNERS = 4
+# more gets a timeline of its own, so that its listings are never multiplied by all its owners.
+FEW_OWNERS = 32
 
 
 def run_counters(
@@ -35,129 +41,143 @@ def run_counters(
     ``updated_offers`` includes the rows just inserted and ``refreshed_offers`` does not.
     ``inactive_offers`` includes URLs that were inactive already and ``newly_inactive`` does not.
     """
-    key = list(snapshots.run_key)
-    holdings = materialize(_holdings(offers, admitted, snapshots), "holdings")
-    urls = holdings.groupBy("url").agg(
-        F.sum("rows").alias("rows"),
-        F.bool_or("was_active").alias("was_active"),
-        F.count("search_url").alias("owners"),
-        F.max("since").alias("since"),
+    key = snapshots.run_key
+    runs = materialize(_numbered_runs(snapshots), "turns")
+    turns = runs.select(*key, "turn")
+    holdings = materialize(_holdings(offers, attach(admitted, runs, key), runs), "holdings")
+    urls = materialize(_numbered_urls(holdings), "urls")
+    listings, co_owners = side_by_side(
+        offers.sparkSession,
+        lambda: materialize(_listings(attach(snapshots.sightings, turns, key), urls), "listings"),
+        lambda: materialize(_co_owners(holdings, urls), "co-owners"),
     )
-    urls = materialize(urls, "urls")
-    sightings = materialize(_judged_sightings(snapshots, holdings, urls), "sightings")
 
-    links, stored, inserts = F.col("links"), F.col("stored"), F.col("inserts")
-    listed = sightings.groupBy(*key).agg(
-        F.sum(links).alias("total_found"),
-        F.sum(F.when(inserts, links)).alias("new_offers"),
-        F.sum(F.when(~stored, links)).alias("failed_scrapes"),
-        F.sum(F.when(stored, F.col("rows"))).alias("updated_offers"),
-        F.count_if(inserts).alias("new_urls"),
-        F.count_if(stored & F.col("by_owner")).alias("own_urls_listed"),
+    checks = _sweep_checks(listings, urls, co_owners, runs, few_owners)
+    swept = checks.groupBy("turn").agg(
+        F.count_if("listed").alias("own_urls_listed"),
+        F.count_if(~F.col("listed")).alias("newly_inactive"),
     )
-    owned_at_start = (
-        holdings.where(F.col("since").isNull())
-        .groupBy("search_url")
-        .agg(F.count("*").alias("owned_at_start"))
-    )
-    deactivations = _deactivations(sightings, holdings, urls, snapshots, few_owners)
-    newly_inactive = deactivations.groupBy(*key).agg(F.count("*").alias("newly_inactive"))
+    at_start = holdings.where(F.col("since").isNull()).groupBy("timeline").count()
+    counted = runs.join(_listing_counts(listings), "turn", "left").join(swept, "turn", "left")
 
     # One row per run of a single search: the calendar bounds this window, not the data volume.
-    so_far = Window.partitionBy("search_url").orderBy(*key)
-    owned = F.col("owned_at_start") + F.sum("new_urls").over(so_far)
-    swept = F.when(F.col("is_complete"), owned - F.col("own_urls_listed")).otherwise(0)
-    counted = snapshots.runs.join(listed, key, "left").join(newly_inactive, key, "left")
+    so_far = Window.partitionBy("search_url").orderBy("turn")
+    unlisted = F.col("count") + F.sum("new_urls").over(so_far) - F.col("own_urls_listed")
     return (
-        attach(counted, owned_at_start, ["search_url"])
+        attach(counted, at_start, ["timeline"])
         .fillna(0)
         .withColumn("refreshed_offers", F.col("updated_offers") - F.col("new_offers"))
-        .withColumn("inactive_offers", swept)
+        .withColumn("inactive_offers", F.when(F.col("is_complete"), unlisted).otherwise(0))
         .select(*key, "is_complete", *COUNTERS)
     )
 
 
-def _holdings(offers: DataFrame, admitted: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """The ``rows`` that each search has of each URL; ``since`` is the turn that inserts them."""
+def _numbered_runs(snapshots: Snapshots) -> DataFrame:
+    """Each run with its ``turn``, a number that rises from run to run, and its ``timeline``."""
+    first_sweep = F.min(F.when(F.col("is_complete"), F.col("turn")))
+    return (
+        snapshots.runs.orderBy(*snapshots.run_key)
+        .withColumn("turn", F.monotonically_increasing_id())
+        .withColumn("timeline", first_sweep.over(Window.partitionBy("search_url")))
+    )
+
+
+def _holdings(offers: DataFrame, admitted: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``rows`` that each URL has on each timeline; ``since`` is the turn that inserts them."""
+    searches = runs.where(F.col("turn") == F.col("timeline")).select("search_url", "timeline")
     stored = (
-        with_url(offers)
-        .groupBy("url", "search_url")
+        attach(with_url(offers), searches, ["search_url"])
+        .groupBy("url", "timeline")
         .agg(F.count("*").alias("rows"), F.bool_or("is_active").alias("was_active"))
     )
     inserted = admitted.select(
-        "url", "search_url", F.col("links").alias("rows"), snapshots.turn.alias("since")
+        "url", "timeline", F.col("links").alias("rows"), F.col("turn").alias("since")
     )
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
-def _judged_sightings(snapshots: Snapshots, holdings: DataFrame, urls: DataFrame) -> DataFrame:
-    """For each run and URL: is it ``stored`` by then, and is this the run that ``inserts`` it?"""
-    owners = holdings.select("url", "search_url", F.lit(True).alias("by_owner"))
-    sightings = attach(snapshots.tally(snapshots.sightings), owners, ["url", "search_url"])
-    since = F.col("since")
-    stored = F.col("rows").isNotNull() & (since.isNull() | (since <= snapshots.turn))
-    return attach(sightings, urls, ["url"]).select(
-        "url",
-        *snapshots.run_key,
-        "links",
-        "rows",
-        "by_owner",
-        stored.alias("stored"),
-        since.eqNullSafe(snapshots.turn).alias("inserts"),
+def _numbered_urls(holdings: DataFrame) -> DataFrame:
+    """One row for each URL that is stored at the end, under a ``url_id``."""
+    urls = holdings.groupBy("url").agg(
+        F.sum("rows").alias("rows"),
+        F.bool_or("was_active").alias("was_active"),
+        F.max("since").alias("since"),
+        F.count("timeline").alias("owners"),
+        F.min("timeline").alias("first_sweep"),
     )
+    return urls.withColumn("url_id", F.monotonically_increasing_id())
 
 
-def _deactivations(
-    sightings: DataFrame,
-    holdings: DataFrame,
-    urls: DataFrame,
-    snapshots: Snapshots,
-    few_owners: int,
-) -> DataFrame:
-    """One row for each run and URL that the run turns from active to inactive.
+def _co_owners(holdings: DataFrame, urls: DataFrame) -> DataFrame:
+    """The timelines of the few URLs that several searches sweep."""
+    shared = urls.where(F.col("owners") > 1).select("url", "url_id", "owners")
+    return attach(holdings.select("url", "timeline").dropna(), shared, ["url"], "inner")
 
-    A URL is active after each listing, and perhaps at the start. It stays so until the next
-    sweep of any of its owners, which deactivates it unless it lists it again.
-    """
-    turn = snapshots.turn.alias("turn")
-    listings = sightings.where("stored").select("url", turn)
-    activations = listings.unionByName(
-        urls.where("was_active").select("url"), allowMissingColumns=True
+
+def _listings(sightings: DataFrame, urls: DataFrame) -> DataFrame:
+    """One row per turn and listed URL. All URLs not stored by then share the ``url_id`` null."""
+    turn, since = F.col("turn"), F.col("since")
+    url_id = F.when(since.isNull() | (since <= turn), F.col("url_id")).alias("url_id")
+    return (
+        attach(sightings.select("url", "turn", "links"), urls, ["url"])
+        .groupBy("turn", url_id)
+        .agg(
+            F.sum("links").alias("links"),
+            F.max("rows").alias("rows"),
+            F.max("first_sweep").alias("first_sweep"),
+            F.bool_or(since == turn).alias("inserts"),
+        )
     )
 
-    owners = holdings.select("url", "search_url").dropna()
-    owners = attach(owners, urls.select("url", "owners"), ["url"])
-    has_many = F.col("owners") > few_owners
-    of_search = F.concat(F.lit("s"), "search_url").alias("timeline")
-    of_url = F.concat(F.lit("u"), "url").alias("timeline")
-    timelines = owners.where(~has_many).select("url", of_search)
-    timelines = timelines.unionByName(urls.where(has_many).select("url", of_url))
-
-    sweeps = snapshots.complete_runs()
-    copied_sweeps = owners.where(has_many).join(sweeps, "search_url")
-    marks = sweeps.select(of_search, turn).unionByName(copied_sweeps.select(of_url, turn))
-    probes = attach(activations, timelines, ["url"], "inner")
-
-    # Going back in time, with a run's probes ahead of its mark, the least mark passed so far is
-    # the first sweep strictly after the probe.
-    is_mark = F.col("url").isNull()
-    timed = least_before(
-        probes.unionByName(marks, allowMissingColumns=True),
-        ["timeline"],
-        [F.desc_nulls_last("turn"), F.asc_nulls_last("url")],
-        F.when(is_mark, F.col("turn")),
-        "sweep",
+
+def _listing_counts(listings: DataFrame) -> DataFrame:
+    links, inserts, is_stored = F.col("links"), F.col("inserts"), F.col("url_id").isNotNull()
+    return listings.groupBy("turn").agg(
+        F.sum(links).alias("total_found"),
+        F.sum(F.when(inserts, links)).alias("new_offers"),
+        F.sum(F.when(~is_stored, links)).alias("failed_scrapes"),
+        F.sum(F.when(is_stored, F.col("rows"))).alias("updated_offers"),
+        F.count_if(inserts).alias("new_urls"),
     )
-    checks = (
-        timed.where(~is_mark & F.col("sweep").isNotNull())
-        .groupBy("url", "turn")
-        .agg(F.min("sweep").alias("sweep"))
-        .select("url", "sweep.*", F.lit(False).alias("listed"))
+
+
+def _sweep_checks(
+    listings: DataFrame, urls: DataFrame, co_owners: DataFrame, runs: DataFrame, few_owners: int
+) -> DataFrame:
+    """One row for each sweep and owned URL that it has ``listed``, or else has found active."""
+    sweeps = runs.where(F.col("is_complete")).select("timeline", "turn")
+    has_many, own_timeline = F.col("owners") > few_owners, -1 - F.col("url_id")
+    copied = co_owners.where(has_many).join(sweeps, "timeline").select(own_timeline, "turn")
+    shared = F.when(has_many, own_timeline).otherwise(F.col("timeline")).alias("timeline")
+    probes = attach(
+        listings.select("url_id", "turn", "first_sweep").dropna(),
+        co_owners.select("url_id", shared).distinct(),
+        ["url_id"],
+    ).select("url_id", F.coalesce("timeline", "first_sweep").alias("timeline"), "turn")
+
+    activations = (
+        _with_sweeps(probes, sweeps.union(copied))
+        .groupBy("url_id", "turn")
+        .agg(F.max("sweep").alias("sweep"), F.min("next_sweep").alias("next_sweep"))
+        .drop("turn")
+        .union(urls.where(F.col("was_active")).select("url_id", F.lit(None), "first_sweep"))
     )
-    relisted = listings.select("url", "turn.*", F.lit(True).alias("listed"))
     return (
-        checks.unionByName(relisted)
-        .groupBy("url", *snapshots.run_key)
-        .agg(F.bool_or("listed").alias("listed"))
-        .where(~F.col("listed"))
+        activations.unpivot("url_id", ["sweep", "next_sweep"], "role", "turn")
+        .dropna()
+        .groupBy("url_id", "turn")
+        .agg(F.bool_or(F.col("role") == "sweep").alias("listed"))
+    )
+
+
+def _with_sweeps(probes: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """Add the ``sweep`` at each probe's turn, if its timeline has one, and the ``next_sweep``."""
+    moment = ["timeline", "turn"]
+    moments = (
+        sweeps.withColumn("sweep", F.col("turn"))
+        .unionByName(probes.select(*moment), allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(F.max("sweep").alias("sweep"))
     )
+    moments = least_before(moments, ["timeline"], [F.desc("turn")], F.col("sweep"), "next_sweep")
+    return attach(probes, moments, moment)

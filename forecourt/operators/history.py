@@ -4,10 +4,10 @@ Windows here hold at most one row per run of a single search, or per week or day
 bounds them, however many offers a search lists and however many searches list an offer.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.distributed.keyed import attach, first_per_key, lacking
+from forecourt.distributed.keyed import DIGEST, attach, first_per_key, lacking, with_digest
 from forecourt.functions.pairs import last_value
 from forecourt.functions.times import hours, week_start, whole_days
 from forecourt.operators.inventory import with_url
@@ -31,13 +31,14 @@ def status_history(snapshots: Snapshots) -> DataFrame:
     return (
         _spell_steps(snapshots)
         .withColumn("spell_no", spell_no)
-        .groupBy("search_url", "url", "spell_no")
+        .groupBy(DIGEST, "search_url", "url", "spell_no")
         .agg(
             F.min("run_ts").alias("listed_from"),
             F.max("run_ts").alias("last_listed"),
             F.count("*").alias("runs"),
             F.max("gone_at").alias("gone_at"),
         )
+        .drop(DIGEST)
     )
 
 
@@ -116,7 +117,7 @@ def survival_by_brand(lives: DataFrame, offers: DataFrame, scraped: DataFrame) -
 
 
 def approx_distinct_urls(links: DataFrame) -> DataFrame:
-    """Estimated distinct offers per search and week, and so far; a null search means all of them.
+    """Estimated distinct offers per search and week, and so far; a null search stands for all.
 
     The links are read once; running and market-wide counts are unions of the weekly sketches.
     """
@@ -161,21 +162,20 @@ def merge_sessions(sessions: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> D
     ]
     since_epoch = F.col("first_listed") - F.lit("1970-01-01").cast("timestamp_ntz")
     period = F.floor(since_epoch.cast("interval hour").cast("long") / gap_hours)
-    in_order = Window.partitionBy("url").orderBy("first_listed")
+    in_order = Window.partitionBy(DIGEST, "url").orderBy("first_listed")
     reached = F.max("last_listed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        sessions.groupBy("url", period.alias("period"))
-        .agg(*totals)
+        with_digest(sessions.groupBy("url", period.alias("period")).agg(*totals), ["url"])
         .withColumn("after_gap", F.col("first_listed") - reached > hours(gap_hours))
         .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy("url", "session")
+        .groupBy(DIGEST, "url", "session")
         .agg(*totals)
-        .drop("session")
+        .drop(DIGEST, "session")
     )
 
 
-def _by_run():
-    return Window.partitionBy("search_url", "url").orderBy("run_ts")
+def _by_run() -> WindowSpec:
+    return Window.partitionBy(DIGEST, "search_url", "url").orderBy("run_ts")
 
 
 def _next_sweeps(snapshots: Snapshots) -> DataFrame:
@@ -190,12 +190,13 @@ def _next_sweeps(snapshots: Snapshots) -> DataFrame:
 
 
 def _spell_steps(snapshots: Snapshots) -> DataFrame:
-    """Each run and listed URL, with whether it ``opens`` a spell or is the last before ``gone_at``."""
+    """Each run and listed URL: whether it ``opens`` a spell, and ``gone_at`` if it ends one."""
     sightings = snapshots.sightings.select("search_url", "run_ts", "url").distinct()
     previous_ts, next_ts = F.lag("run_ts").over(_by_run()), F.lead("run_ts").over(_by_run())
     missed_before = F.lag("next_sweep").over(_by_run()) < F.col("run_ts")
     missed_after = next_ts.isNull() | (F.col("next_sweep") < next_ts)
-    return attach(sightings, _next_sweeps(snapshots), ["search_url", "run_ts"]).withColumns(
+    timed = attach(sightings, _next_sweeps(snapshots), ["search_url", "run_ts"])
+    return with_digest(timed, ["search_url", "url"]).withColumns(
         {
             "previous_ts": previous_ts,
             "opens": previous_ts.isNull() | missed_before,

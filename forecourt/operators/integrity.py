@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach, first_per_key
 from forecourt.functions.display import shortened
 from forecourt.operators.inventory import with_url
+from forecourt.sources.scratch import materialize
 
 DISPLAY_URL_LENGTH = 80
 
@@ -60,17 +61,14 @@ def dedupe_offers(offers: DataFrame, ties: Sequence[Column] | None = None) -> Da
 
 
 def cleanup_preview(offers: DataFrame) -> DataFrame:
-    """Every row of a duplicated URL, with ``copies`` and whether the cleanup ``would_remove`` it."""
-    identity = ["row_id", "url", "is_active", "last_seen"]
-    rows = offers.select(*identity)
-    winners = dedupe_offers(rows).select("url", F.struct(*identity).alias("winner"))
-    groups = attach(_copies_per_url(rows).where(F.col("copies") > 1), winners, ["url"])
-    # Rows inserted by one run have no row_id yet and may be identical; only one of them stays.
-    twin_no = F.row_number().over(Window.partitionBy(*identity).orderBy("copies"))
-    stays = (F.struct(*identity) == F.col("winner")) & (twin_no == 1)
-    return attach(rows, groups, ["url"], "inner").select(
-        *identity, "copies", (~stays).alias("would_remove")
-    )
+    """Every row of a repeated URL, with ``copies`` and whether a cleanup ``would_remove`` it."""
+    rows = offers.select("row_id", "url", "is_active", "last_seen")
+    repeated = attach(rows, _copies_per_url(rows).where(F.col("copies") > 1), ["url"], "inner")
+    # Rows inserted by one run have no row_id and may be identical, yet only one of them stays.
+    numbered = materialize(repeated.withColumn("copy", F.monotonically_increasing_id()), "copies")
+    winners = dedupe_offers(numbered).select("url", F.col("copy").alias("winner"))
+    would_remove = (F.col("copy") != F.col("winner")).alias("would_remove")
+    return attach(numbered, winners, ["url"]).select(*repeated.columns, would_remove)
 
 
 def violations(offers: DataFrame) -> DataFrame:

@@ -34,27 +34,25 @@ def offer_stats(offers: DataFrame) -> DataFrame:
 
 
 def search_stats(offers: DataFrame) -> DataFrame:
-    """The counts of ``offer_stats`` per search, its distinct URLs and how many of them it shares."""
+    """The counts of ``offer_stats`` per search, its distinct URLs and how many it shares."""
     holdings = offers.groupBy("search_url", "url").agg(
         *_state_counts(), F.max("last_seen").alias("last_seen")
     )
-    owners = (
-        with_url(offers)
+    held_twice = (
+        with_url(holdings)
         .groupBy("url")
-        .agg(F.min("search_url").alias("first_owner"), F.max("search_url").alias("last_owner"))
-    )
-    search = F.col("search_url")
-    has_other_owner = ~(
-        F.col("first_owner").eqNullSafe(search) & F.col("last_owner").eqNullSafe(search)
+        .agg(F.count("*").alias("holders"), F.count("search_url").alias("owners"))
+        .where(F.col("holders") > 1)
     )
+    has_other_owner = F.col("owners") > F.col("search_url").isNotNull().cast("int")
     sums = [F.sum(c).alias(c) for c in ("total_offers", "active_offers", "inactive_offers")]
     return (
-        attach(holdings, owners, ["url"])
+        attach(holdings, held_twice, ["url"])
         .groupBy("search_url")
         .agg(
             *sums,
             F.count("url").alias("urls"),
-            F.count_if(F.col("first_owner").isNotNull() & has_other_owner).alias("shared_urls"),
+            F.count_if(has_other_owner).alias("shared_urls"),
             F.max("last_seen").alias("last_seen"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.distributed.keyed import attach
+from forecourt.distributed.keyed import attach, deal_out
 from forecourt.operators.inventory import urls_by_search
 from forecourt.sources.scratch import materialize
 
@@ -73,6 +73,4 @@ def _combinations(listed: DataFrame, searches_per_block: int) -> DataFrame:
         .select("left", "right", F.lit(False).alias("is_same_block"))
     )
     counted = within.unionByName(across).groupBy("left", "right", "is_same_block")
-    # Each row fans out into many, so its small size must not decide the number of tasks.
-    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return counted.agg(F.count("*").alias("urls")).repartition(tasks, "left", "right")
+    return deal_out(counted.agg(F.count("*").alias("urls")), ["left", "right"])

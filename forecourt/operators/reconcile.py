@@ -46,7 +46,7 @@ class Reconciliation:
     ) -> "Reconciliation":
         """A run can insert only what was scraped during that run."""
         unstored = materialize(unstored_sightings(snapshots, offers), "unstored")
-        admitted = admit_from_records(unstored, scraped)
+        admitted = _admit_from_records(unstored, scraped)
         return cls(offers, snapshots, unstored, materialize(admitted, "admitted"))
 
     @classmethod
@@ -61,12 +61,13 @@ class Reconciliation:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """Written down so that their size is known: a small update then never shuffles the store."""
+        """Written down to make their size known: a small update never shuffles the store."""
         return materialize(final_verdicts(self.offers, self.admitted, self.snapshots), "verdicts")
 
     def final_store(self) -> DataFrame:
         """Every row of the store after all the runs."""
-        return restamp(append_offers(self.offers, inserted_rows(self.admitted)), self.verdicts)
+        added = inserted_rows(promote_attributes(self.admitted))
+        return restamp(append_offers(self.offers, added), self.verdicts)
 
     def failed_links(self) -> DataFrame:
         """The sightings of URLs that were neither stored at their turn nor inserted by it."""
@@ -77,8 +78,7 @@ class Reconciliation:
 
     def counters(self) -> DataFrame:
         """What each run did at its turn."""
-        touched = attach(self.offers, self.verdicts, ["url"], "left_semi")
-        return run_counters(touched, self.admitted, self.snapshots)
+        return run_counters(self.offers, self.admitted, self.snapshots)
 
 
 def unstored_sightings(snapshots: Snapshots, offers: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def unstored_sightings(snapshots: Snapshots, offers: DataFrame) -> DataFrame:
     return snapshots.tally(new_links(snapshots.sightings, offers))
 
 
-def admit_from_records(unstored: DataFrame, scraped: DataFrame) -> DataFrame:
+def _admit_from_records(unstored: DataFrame, scraped: DataFrame) -> DataFrame:
     """The inserting sighting of each URL, with ``attributes`` from that run's first usable try."""
     key = ["url", *FEED_RUN_KEY]
     tries = usable_records(scraped).select(*key, "scrape_id", "attributes")
@@ -96,7 +96,7 @@ def admit_from_records(unstored: DataFrame, scraped: DataFrame) -> DataFrame:
 
 def inserted_rows(admitted: DataFrame) -> DataFrame:
     """The new store rows: one for each link of an inserting sighting, repeats included."""
-    rows = stamp_as_new(promote_attributes(admitted), F.col("run_ts"))
+    rows = stamp_as_new(admitted, F.col("run_ts"))
     return numbered_copies(rows, "links", "copy_no", key="url").drop("links", "copy_no")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.components import REMAINDER_EDGES, connected_components
-from forecourt.distributed.keyed import attach
+from forecourt.distributed.keyed import DIGEST, attach, with_digest
 from forecourt.distributed.ordered import greatest_before
 from forecourt.functions.parsing import parse_price
 from forecourt.functions.times import whole_days
@@ -36,11 +36,12 @@ def reposted_cars(offers: DataFrame, remainder_edges: int = REMAINDER_EDGES) ->
     Each URL is linked only to the least URL of each of its marks, so a mark on a million URLs
     makes a million edges.
     """
-    marks = materialize(vehicle_marks(offers).distinct(), "marks")
+    marks = materialize(vehicle_marks(offers), "marks")
     hubs = (
-        marks.groupBy("label", "mark")
-        .agg(F.min("url").alias("hub"), F.count("*").alias("urls"))
-        .where(F.col("urls") > 1)
+        with_digest(marks, ["mark"])
+        .groupBy(DIGEST, "label", "mark")
+        .agg(F.min("url").alias("hub"), F.max("url").alias("last"))
+        .where(F.col("hub") != F.col("last"))
     )
     edges = attach(marks, hubs, ["label", "mark"], "inner").select("url", "hub").toDF("a", "b")
     members = connected_components(edges, remainder_edges).toDF("url", "component")
@@ -49,7 +50,7 @@ def reposted_cars(offers: DataFrame, remainder_edges: int = REMAINDER_EDGES) ->
 
 
 def repost_groups(offers: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """Every URL with its car: the car's least URL, its number of URLs and when it first appeared."""
+    """Every URL with its car's least URL, number of URLs and first appearance."""
     urls = with_url(offers).groupBy("url").agg(F.min("first_seen").alias("first_seen"))
     members = urls.join(reposted_cars(offers, remainder_edges), "url", "left")
     cars = (

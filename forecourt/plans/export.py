@@ -9,12 +9,9 @@ from forecourt.functions.pairs import winning_pairs
 from forecourt.operators.inventory import active_offers
 from forecourt.plans.result import JobResult
 from forecourt.schema import INT, LONG, SOURCE_LABELS, TEXT, TRACKING_COLUMNS, record
-from forecourt.sources.exports import CsvExport
+from forecourt.sources.exports import MAX_SHEET_COLUMNS, CsvExport
 from forecourt.sources.store import OfferStore
-from forecourt.sources.tables import empty_table
-
-# The widest sheet that common spreadsheet programs open.
-MAX_SHEET_COLUMNS = 16_384
+from forecourt.sources.tables import empty_table, spread
 
 _MANIFEST = record(column_name=TEXT, column_no=INT, filled_cells=LONG, total_rows=LONG)
 
@@ -27,8 +24,8 @@ def export_offers(store: OfferStore, output: str, include_inactive: bool = False
     offers = store.read() if include_inactive else active_offers(store.read())
     if offers.isEmpty():
         return JobResult("export", offers)
-    sheet = offers.withColumn("attributes", F.to_json("attributes")).withColumnsRenamed(SOURCE_LABELS)
-    export = CsvExport.write(sheet, output)
+    sheet = offers.withColumn("attributes", F.to_json("attributes"))
+    export = CsvExport.write(sheet.withColumnsRenamed(SOURCE_LABELS), output)
     read_back = export.read(schema.OFFERS.names)
     read_back = read_back.withColumn("attributes", F.from_json("attributes", schema.PAIRS))
     return JobResult("export", read_back, written_to=export.path)
@@ -42,7 +39,7 @@ def export_wide_sheet(store: OfferStore, output: str) -> JobResult:
     fixed = [*TRACKING_COLUMNS, *SOURCE_LABELS.values()]
     labels = _other_labels(offers, fixed)
     by_label = F.map_from_entries(winning_pairs(F.col("attributes")))
-    sheet = offers.withColumn("by_label", by_label).select(
+    sheet = spread(offers).withColumn("by_label", by_label).select(
         *TRACKING_COLUMNS, *SOURCE_LABELS, *[F.col("by_label")[label] for label in labels]
     )
     export = CsvExport.write(sheet.toDF(*fixed, *labels), output)
@@ -52,7 +49,8 @@ def export_wide_sheet(store: OfferStore, output: str) -> JobResult:
 def _other_labels(offers: DataFrame, fixed: list[str]) -> list[str]:
     room = MAX_SHEET_COLUMNS - len(fixed)
     labels = offers.select(F.explode("attributes.label").alias("label"))
-    found = labels.where(~F.col("label").isin("", *fixed)).distinct().orderBy("label").take(room + 1)
+    others = labels.where(~F.col("label").isin("", *fixed)).distinct()
+    found = others.orderBy("label").take(room + 1)
     if len(found) > room:
         raise ForecourtError(
             f"The store has more attribute labels than a sheet of {MAX_SHEET_COLUMNS} columns can "
@@ -63,11 +61,13 @@ def _other_labels(offers: DataFrame, fixed: list[str]) -> list[str]:
 
 def _manifest(export: CsvExport) -> DataFrame:
     """Each column of an export as read back, with how many of its cells are filled."""
-    cells = export.cells().select(F.posexplode(F.array("*")).alias("index", "cell"))
-    name = F.get(F.lit(export.header()), "index")
-    return (
-        cells.groupBy("index")
-        .agg(F.count_if(F.col("cell") != "").alias("filled_cells"), F.count("*").alias("total_rows"))
-        .withColumns({"column_name": name, "column_no": F.col("index") + 1})
-        .select(*_MANIFEST.names)
+    cells = export.cells()
+    counted = cells.agg(
+        F.count("*").alias("total_rows"), F.array(*map(F.count, cells.columns)).alias("filled")
+    )
+    return counted.select("total_rows", F.posexplode("filled").alias("index", "filled")).select(
+        F.get(F.lit(export.header()), "index").alias("column_name"),
+        (F.col("index") + 1).alias("column_no"),
+        F.col("filled").alias("filled_cells"),
+        "total_rows",
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach
 from forecourt.distributed.ordered import total_before
 from forecourt.operators import integrity, inventory
@@ -68,8 +69,9 @@ def load_sheets(sheets: DataFrame, output: str) -> JobResult:
     sheets = spread(sheets)
     rows = sheet_offers(sheets).select(F.lit(None).cast(LONG).alias("row_id"), "*")
     with VersionedFolder(sheets.sparkSession, output).draft() as draft:
-        loaded = draft.write("offers", rows)
-        unreadable = draft.write("unreadable_sheets", unreadable_sheets(sheets))
+        loaded, unreadable = draft.write_all(
+            offers=rows, unreadable_sheets=unreadable_sheets(sheets)
+        )
     figures = {"unreadable_sheets": unreadable.count()}
     return JobResult("load sheets", loaded, figures, {"unreadable_sheets": unreadable}, draft.path)
 
@@ -82,11 +84,13 @@ def merge_sheets(store: OfferStore, sheets: DataFrame) -> JobResult:
     sheets = spread(sheets)
     pool = store.read().unionByName(sheet_offers(sheets), allowMissingColumns=True)
     ties = [F.asc_nulls_first("sheet_id"), F.asc("record_no"), F.asc_nulls_last("row_id")]
+    best = integrity.dedupe_offers(pool, ties)
     with store.draft() as draft:
-        merged = store.write_offers(
-            draft, integrity.dedupe_offers(pool, ties), extra=("sheet_id", "record_no")
+        merged, unreadable = side_by_side(
+            store.spark,
+            lambda: store.write_offers(draft, best, extra=("sheet_id", "record_no")),
+            lambda: draft.write("unreadable_sheets", unreadable_sheets(sheets)),
         )
-        unreadable = draft.write("unreadable_sheets", unreadable_sheets(sheets))
     figures = {"unreadable_sheets": unreadable.count()}
     return JobResult("merge sheets", merged, figures, {"unreadable_sheets": unreadable}, draft.path)
 

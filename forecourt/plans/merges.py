@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.operators import merge
 from forecourt.operators.records import offers_from_records, rejected_records
 from forecourt.operators.snapshots import Snapshots
@@ -15,7 +16,8 @@ def convert_records(scraped: DataFrame) -> JobResult:
     """Turn scraped records into offer rows, and report those that failed or have no URL."""
     rows, rejected = offers_from_records(scraped), rejected_records(scraped)
     counts = [F.count_if(F.col("status") == name).alias(name) for name in ("failed", "no_url")]
-    return JobResult("convert records", rows, figures_of(rejected.agg(*counts)), {"rejected": rejected})
+    figures = figures_of(rejected.agg(*counts))
+    return JobResult("convert records", rows, figures, {"rejected": rejected})
 
 
 def add_new_offers(store: OfferStore, scraped: DataFrame) -> JobResult:
@@ -41,8 +43,8 @@ def update_existing(store: OfferStore, links: DataFrame) -> JobResult:
 
 def mark_inactive(store: OfferStore, links: DataFrame) -> JobResult:
     """Deactivate what each search's latest complete run no longer lists; ``marked`` flags it."""
-    offers = store.read()
-    verdicts = materialize(merge.vanished_verdicts(offers, Snapshots.from_feed(links)), "verdicts")
+    offers, snapshots = store.read(), Snapshots.from_feed(links).materialized()
+    verdicts = materialize(merge.vanished_verdicts(offers, snapshots), "verdicts")
     figures = {"missed_urls": verdicts.count()}
     marked = merge.restamp(offers, verdicts, flag="marked")
     if not figures["missed_urls"]:
@@ -58,9 +60,17 @@ def apply_latest_batch(store: OfferStore, links: DataFrame, scraped: DataFrame)
     batch = Snapshots.from_feed(links).materialized().latest()
     outcomes = materialize(merge.batch_outcomes(offers, batch), "outcomes")
     added = materialize(merge.batch_insertions(outcomes, scraped), "added")
+    upserted = merge.append_offers(merge.restamp(offers, outcomes), added)
     with store.draft() as draft:
-        saved = store.write_offers(draft, merge.append_offers(merge.restamp(offers, outcomes), added))
+        saved, figures = side_by_side(
+            store.spark,
+            lambda: store.write_offers(draft, upserted),
+            lambda: _batch_figures(outcomes, added.count()),
+        )
+    return JobResult("latest batch", saved, figures, written_to=draft.path)
 
+
+def _batch_figures(outcomes: DataFrame, new: int) -> dict[str, int]:
     is_active = F.col("is_active")
     found, unstored, refreshed, missed = outcomes.agg(
         F.zeroifnull(F.sum("links")),
@@ -68,12 +78,10 @@ def apply_latest_batch(store: OfferStore, links: DataFrame, scraped: DataFrame)
         F.zeroifnull(F.sum(F.when(is_active, F.col("stored_rows")))),
         F.count_if(~is_active),
     ).first()
-    new = added.count()
-    figures = {
+    return {
         "total_found": found,
         "new_offers": new,
         "failed_urls": unstored - new,
         "updated_offers": refreshed + new,
         "inactive_offers": missed,
     }
-    return JobResult("latest batch", saved, figures, written_to=draft.path)

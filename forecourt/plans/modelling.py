@@ -8,7 +8,13 @@ from forecourt.plans.result import JobResult, figures_of
 from forecourt.pricing import encoding
 from forecourt.pricing.brands import BrandModels
 from forecourt.pricing.curved import CurvedPriceModel
-from forecourt.pricing.features import MODEL_FEATURES, PRICING_YEAR, is_valid, valid_offers, with_features
+from forecourt.pricing.features import (
+    MODEL_FEATURES,
+    PRICING_YEAR,
+    is_valid,
+    valid_offers,
+    with_features,
+)
 from forecourt.pricing.market import Market, bounds_report
 from forecourt.pricing.model import PRICE_DESIGN, PriceModel, require_fit, with_rating
 from forecourt.pricing.regression import LeastSquares
@@ -55,7 +61,9 @@ def train_model(market: Market, output: str) -> JobResult:
     return JobResult("train", model.metrics(market.training), written_to=output)
 
 
-def train_brand_models(offers: DataFrame, output: str, pricing_year: int = PRICING_YEAR) -> JobResult:
+def train_brand_models(
+    offers: DataFrame, output: str, pricing_year: int = PRICING_YEAR
+) -> JobResult:
     """Train and save a model for every brand of the active offers; return each one's metrics."""
     valid = valid_offers(active_offers(offers), pricing_year)
     valid = materialize(valid.select("brand_model", "price", *MODEL_FEATURES), "valid-offers")
@@ -79,7 +87,8 @@ def train_curved_model(market: Market, output: str) -> JobResult:
     spark = market.valid.sparkSession
     fitting = market.training.where(fold_number() != 0)
     CurvedPriceModel.train(fitting).save(spark, output)
-    held_out = CurvedPriceModel.load(spark, output).predict(market.training.where(fold_number() == 0))
+    model = CurvedPriceModel.load(spark, output)
+    held_out = model.predict(market.training.where(fold_number() == 0))
 
     linear = require_fit(LeastSquares(fitting, PRICE_DESIGN).solve())
     errors = PRICE_DESIGN.predict(held_out, linear, "linear_ratio").agg(

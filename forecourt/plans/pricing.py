@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach
 from forecourt.errors import ForecourtError, NoUsableOffersError
 from forecourt.operators.integrity import duplicate_count
@@ -57,14 +58,18 @@ def price_store(
     model = PriceModel.train(market)
     rated = model.rate(market.training)
     rows = deals.for_export(rated.drop(*store.missing_columns()))
-    export = CsvExport.write(rows, output)
-    figures = figures_of(model.metrics(market.training)) | figures_of(deals.market_summary(market))
+    export, metrics, summary = side_by_side(
+        store.spark,
+        lambda: CsvExport.write(rows, output),
+        lambda: figures_of(model.metrics(market.training)),
+        lambda: figures_of(deals.market_summary(market)),
+    )
     reports = {
         "top_deals": deals.top_deals(rated, top),
         "distribution": deals.deal_distribution(rated),
         "best_deal": deals.top_deals(rated, 1),
     }
-    return JobResult("pricing", rows, figures, reports, export.path)
+    return JobResult("pricing", rows, metrics | summary, reports, export.path)
 
 
 def refresh_and_rate(
@@ -85,7 +90,8 @@ def refresh_and_rate(
         raise ForecourtError("The store still has repeated URLs after the cleanup.")
     kept = ["url", "is_new", "first_seen", "last_seen"]
     rated = rate_active_offers(_with_is_new(offers, store), kept, pricing_year)
-    rows = deals.best_first(rated.select(*kept, "brand_model", "price", "avg_price", *RATING_COLUMNS))
+    shown = [*kept, "brand_model", "price", "avg_price", *RATING_COLUMNS]
+    rows = deals.best_first(rated.select(*shown))
     export = CsvExport.write(rows, output)
     return JobResult("refresh and rate", rows, figures, written_to=export.path)
 

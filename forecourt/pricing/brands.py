@@ -96,8 +96,8 @@ class BrandModels:
 
     def _rate_valid(self, valid: DataFrame) -> DataFrame:
         targets = with_target(with_price_ratio(valid, self.segments, _SEGMENT))
-        predicted = PRICE_DESIGN.prediction(F.col("fit"))
-        return with_rating(_within_bounds(targets, self.models).withColumn("predicted_ratio", predicted))
+        kept, ratio = _within_bounds(targets, self.models), PRICE_DESIGN.prediction(F.col("fit"))
+        return with_rating(kept.withColumn("predicted_ratio", ratio))
 
 
 def _within_bounds(offers: DataFrame, brands: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _within_bounds(offers: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def _solve_each(targets: DataFrame, brands: DataFrame, max_cells_per_task: int) -> DataFrame:
-    """Each brand's ``fit``. One with too many levels for a task gets a distributed fit of its own."""
+    """Each brand's ``fit``. One with too many levels for a task gets its own distributed fit."""
     cells = attach(cell_moments(targets, PRICE_DESIGN), brands, _BRAND, "left_semi")
     cells = materialize(cells, "cells")
     wide = cells.groupBy(*_BRAND).count().where(F.col("count") > max_cells_per_task)

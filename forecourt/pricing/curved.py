@@ -49,7 +49,8 @@ class CurvedPriceModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_ratio``, which is positive and finite for any valid offer."""
         predicted = _design().predict(rows.withColumns(_basis()), self.fit, "log_ratio")
-        limited = F.greatest(F.least("log_ratio", F.lit(_LOG_RATIO_LIMIT)), F.lit(-_LOG_RATIO_LIMIT))
+        limit = F.lit(_LOG_RATIO_LIMIT)
+        limited = F.greatest(F.least("log_ratio", limit), -limit)
         return predicted.select(*rows.columns, F.exp(limited).alias("predicted_ratio"))
 
 

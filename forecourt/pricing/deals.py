@@ -1,5 +1,7 @@
 """Reports on rated offers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,15 +144,23 @@ def market_summary(market: Market) -> DataFrame:
     levels = [F.count_distinct(F.struct(name)) for name in CATEGORICAL_FEATURES]
     features = market.kept.select(*CATEGORICAL_FEATURES).distinct()
     features = features.agg((len(NUMERIC_FEATURES) + sum(levels)).cast("int"))
-    summary = market.training.agg(
-        F.count("*").alias("total_offers"),
-        F.concat(money_text(F.min("price")), dash, money_text(F.max("price")), unit).alias(
-            "price_range"
-        ),
-        F.concat(year_text(F.min("year")), dash, year_text(F.max("year"))).alias("year_range"),
+    segments = market.training.groupBy("brand", "brand_model").agg(
+        F.count("*").alias("offers"),
+        F.sum("price").alias("asked"),
+        *[F.min(name).alias(f"lowest_{name}") for name in ("price", "year")],
+        *[F.max(name).alias(f"highest_{name}") for name in ("price", "year")],
+    )
+
+    def span(name: str, text: Callable[[Column], Column]) -> Column:
+        return F.concat(text(F.min(f"lowest_{name}")), dash, text(F.max(f"highest_{name}")))
+
+    summary = segments.agg(
+        F.zeroifnull(F.sum("offers")).alias("total_offers"),
+        F.concat(span("price", money_text), unit).alias("price_range"),
+        span("year", year_text).alias("year_range"),
         F.count_distinct("brand").alias("brands"),
         F.count_distinct("brand_model").alias("segments"),
-        F.concat(money_text(F.avg("price")), unit).alias("avg_price_text"),
+        F.concat(money_text(F.sum("asked") / F.sum("offers")), unit).alias("avg_price_text"),
     )
     return summary.withColumn("features_used", features.scalar())
 

@@ -21,7 +21,7 @@ def learn_levels(rows: DataFrame) -> DataFrame:
 
 
 def encode_categories(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add the slot of each feature's one set indicator, null for an unseen value, and ``slot_count``."""
+    """Add ``slot_count`` and the slot of each feature's set indicator, null for unseen values."""
     for name in CATEGORICAL_FEATURES:
         slots = levels.where(F.col("feature") == name).select("level", "slot")
         rows = attach(rows, slots.toDF(name, f"{name}_slot"), [name])

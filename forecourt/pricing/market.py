@@ -54,7 +54,7 @@ class PriceBounds:
         return price.between(self.lower, self.upper)
 
     def columns(self) -> list[Column]:
-        limits = {"q1": self.q1, "q3": self.q3, "lower_bound": self.lower, "upper_bound": self.upper}
+        limits = dict(q1=self.q1, q3=self.q3, lower_bound=self.lower, upper_bound=self.upper)
         return [
             F.lit(self.valid_count).cast("long").alias("valid_count"),
             *[F.lit(limit).cast("double").alias(name) for name, limit in limits.items()],
@@ -84,7 +84,7 @@ class Market:
 
     @cached_property
     def targets(self) -> DataFrame:
-        """The offers within the bounds, with ``avg_price`` and ``price_ratio`` where there is one."""
+        """The offers within the bounds, with ``avg_price`` and ``price_ratio`` if any."""
         return with_price_ratio(self.kept, self.segments)
 
     @property

@@ -75,7 +75,7 @@ class PriceModel:
         return self.rate(with_target(with_price_ratio(kept, self.segments)))
 
     def explain(self, targets: DataFrame) -> DataFrame:
-        """Add ``base_ratio`` and one effect per group of features; they sum to ``predicted_ratio``."""
+        """Split ``predicted_ratio`` into ``base_ratio`` and one effect per group of features."""
         base, effects = F.col("_fit.base"), PRICE_DESIGN.effects(F.col("_fit"))
         parts = {
             f"{group}_effect": sum(effects[name] for name in names)
@@ -121,8 +121,9 @@ def with_rating(predicted: DataFrame) -> DataFrame:
     """
     expected = F.col("avg_price") * F.col("predicted_ratio")
     score = 100 * (F.col("predicted_ratio") - F.col("price_ratio"))
+    savings = expected - F.col("price")
     return predicted.withColumns(
-        {"predicted_price": expected, "savings_pln": expected - F.col("price"), "value_score": score}
+        {"predicted_price": expected, "savings_pln": savings, "value_score": score}
     ).withColumn("deal_category", deal_category(F.col("value_score")))
 
 

@@ -122,7 +122,8 @@ class LeastSquares:
             return solve_cells(cells, self._design, penalty)
         if leave_out is not None:
             rows = rows.where(F.col(self._fold) != leave_out)
-        return _solve_iteratively(_weighted(rows, self._design, self._weight), self._design, penalty)
+        weighted = _weighted(rows, self._design, self._weight)
+        return _solve_iteratively(weighted, self._design, penalty)
 
 
 def cell_moments(
@@ -224,8 +225,9 @@ def _solve_iteratively(rows: DataFrame, design: Design, penalty: float) -> Linea
         ]
     ).fit(rows)
     training = encoder.transform(training)
-    summary = Summarizer.metrics("mean", "std", "count").summary(F.col("variables"), F.col("_weight"))
-    (means, deviations, count), = training.select(summary).first()
+    metrics = Summarizer.metrics("mean", "std", "count")
+    summary = metrics.summary(F.col("variables"), F.col("_weight"))
+    means, deviations, count = training.select(summary).first()[0]
     # MLlib penalises weights on sample z-scores, relative to the target's deviation.
     population = np.sqrt((count - 1) / count)
     means, deviations = means.toArray(), deviations.toArray()

@@ -37,7 +37,8 @@ def monthly_price_index(training: DataFrame) -> DataFrame:
     """
     month = ["month_start"]
     dated = training.withColumn("month_start", month_start("first_seen")).dropna(subset=month)
-    medians = quantiles_by(value_counts(dated, month, "price"), month, "price", {"median_price": 0.5})
+    prices = value_counts(dated, month, "price")
+    medians = quantiles_by(prices, month, "price", {"median_price": 0.5})
     months = dated.groupBy(*month).agg(
         F.count("*").alias("offer_count"), (100 * F.avg("price_ratio")).alias("price_index")
     )

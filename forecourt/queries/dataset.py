@@ -44,9 +44,8 @@ class Dataset:
         return read_table(self.spark, self._path(name), TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
-        """A table replayed in the order in which its rows arrived."""
-        arrival = "fetched_at" if TABLES[name] == schema.FETCHES else "received_at"
-        return replay_table(self.spark, self._path(name), TABLES[name], arrival)
+        """A table replayed as a stream of several batches."""
+        return replay_table(self.spark, self._path(name), TABLES[name])
 
     def snapshots(self) -> Snapshots:
         return Snapshots.from_feed(self.table("search_links")).materialized()

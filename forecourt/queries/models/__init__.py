@@ -68,7 +68,8 @@ def deal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_deal_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best deal that each tracked search has found."""
-    best = deals.best_deal_per_search(_rated(Dataset(spark, data_dir), "search_url", "row_id", "url"))
+    rated = _rated(Dataset(spark, data_dir), "search_url", "row_id", "url")
+    best = deals.best_deal_per_search(rated)
     offer = ("row_id", "url", "brand_model", "price")
     return best.select("search_url", "rated_offers", *offer, *RATING_COLUMNS)
 
@@ -119,7 +120,8 @@ def price_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated errors of the price model under several ridge penalties."""
-    return modelling.tune_model(Dataset(spark, data_dir).market("row_id", "url", *MODEL_FEATURES)).rows
+    market = Dataset(spark, data_dir).market("row_id", "url", *MODEL_FEATURES)
+    return modelling.tune_model(market).rows
 
 
 def nonlinear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

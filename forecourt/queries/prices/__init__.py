@@ -13,8 +13,9 @@ from forecourt.sources.scratch import materialize
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer's price, year, mileage, engine and power as numbers, and what derives from them."""
-    return features.with_features(Dataset(spark, data_dir).offers).select("row_id", "url", *FEATURES)
+    """Each offer's price, year, mileage, engine and power as numbers, and what they imply."""
+    parsed = features.with_features(Dataset(spark, data_dir).offers)
+    return parsed.select("row_id", "url", *FEATURES)
 
 
 def valid_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fetch queue that receives each unknown offer URL exactly once."""
     data = Dataset(spark, data_dir)
-    return FetchQueue(spark, data.output("queue"), data.offers).catch_up(data.stream("search_links"))
+    job = FetchQueue(spark, data.output("queue"), data.offers)
+    return job.catch_up(data.stream("search_links"))
 
 
 def stream_search_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def scrape_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def disputed_deactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that the feed leaves inactive although some search still lists them."""
     reconciliation = _reconciliation(Dataset(spark, data_dir))
-    return audits.disputed_deactivations(reconciliation.final_store(), reconciliation.snapshots)
+    return audits.disputed_deactivations(reconciliation.verdicts, reconciliation.snapshots)
 
 
 def _reconciliation(data: Dataset) -> Reconciliation:

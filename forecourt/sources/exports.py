@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from forecourt.schema import TEXT
@@ -27,6 +26,10 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# The largest sheet that common spreadsheet programs open.
+MAX_SHEET_ROWS = 1_048_576
+MAX_SHEET_COLUMNS = 16_384
+
 
 class CsvExport:
     """One published export: CSV files with the same header, in order by file name."""
@@ -41,7 +44,7 @@ class CsvExport:
         """Export ``rows`` under their column names, which may differ in case alone."""
         spark = rows.sparkSession
         with VersionedFolder(spark, location).draft() as draft, _case_sensitive(spark):
-            rows.write.options(**_DIALECT).csv(draft.path)
+            rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_SHEET_ROWS - 1).csv(draft.path)
             draft.note["columns"] = rows.schema.jsonValue()
         return cls(draft)
 

@@ -43,11 +43,12 @@ def sheet_offers(sheets: DataFrame) -> DataFrame:
     Columns are matched by tracking name or source label; the filled cells of all others become
     ``attributes``. Defaults apply only to columns that the header lacks, never to empty cells.
     """
+    lines = F.posexplode("records").alias("record_no", "line")
     records = (
         _split(sheets)
         .where(_defect().isNull())
         .withColumn("header", _cells(F.get("records", 0)))
-        .select("sheet_id", "loaded_at", "header", F.posexplode("records").alias("record_no", "line"))
+        .select("sheet_id", "loaded_at", "header", lines)
         .where(F.col("record_no") > 0)
         .withColumn("cells", _cells(F.col("line")))
     )

@@ -91,15 +91,11 @@ class OfferStore:
             draft.tables.pop(name, None)
         return draft.write(_OFFERS, offers)
 
-    def write_added(self, draft: Version, added: DataFrame) -> DataFrame:
-        """Record all rows added since the last full write; readers append them to the base."""
+    def write_changes(self, draft: Version, added: DataFrame, verdicts: DataFrame) -> None:
+        """Record all rows added and URLs restamped since the last full write."""
         if _OFFERS not in draft.tables:
             draft.note.setdefault("seed", self._seed)
-        return draft.write(_ADDED, added)
-
-    def write_verdicts(self, draft: Version, verdicts: DataFrame) -> None:
-        """Record the state of all URLs restamped since the last full write."""
-        draft.write(_VERDICTS, verdicts)
+        draft.write_all(**{_ADDED: added, _VERDICTS: verdicts})
 
     def publish(self, offers: DataFrame, ordered: bool = False) -> DataFrame:
         """Make ``offers`` the next version and return them as read back."""

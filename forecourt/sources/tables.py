@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from forecourt.errors import MissingColumnsError
 from forecourt.sources.files import SharedPath
 
+# Inputs between these sizes are worth a shuffle to put every core to work.
+_TINY_INPUT_BYTES = 256 * 2**10
 _SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
 
 
@@ -52,4 +54,5 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     if not 0 < len(files) < cores:
         return rows
     size = sum(SharedPath(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    is_small = _TINY_INPUT_BYTES < size < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows

@@ -11,11 +11,13 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.errors import ConcurrentUpdateError
 from forecourt.sources.files import SharedPath
 
@@ -41,25 +43,31 @@ class Version:
         """The versions in whose folders the files of a table lie."""
         return self.tables[name]["parts"] if name in self.tables else []
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, own_part_only: bool = False) -> DataFrame:
+        """A whole table, or only the rows that this version appended to it."""
         if name not in self.tables:
             raise FileNotFoundError(f"No table {name} has been published at {self.location}")
-        paths = [f"{_folder(self.location, part)}/{name}" for part in self.parts(name)]
+        parts = [self.number] if own_part_only else self.parts(name)
+        paths = [f"{_folder(self.location, part)}/{name}" for part in parts]
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        rows.write.parquet(f"{self.path}/{name}")
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self.number]}
+        self._write_part(name, rows, earlier=[])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table without rewriting it; return just them as read back."""
-        earlier = self.parts(name)
-        written = self.write(name, rows)
-        self.tables[name]["parts"] = [*earlier, self.number]
-        return written
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Like ``write``, for several tables at the same time."""
+        return side_by_side(self.spark, *[partial(self.write, *named) for named in tables.items()])
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to the table without rewriting it."""
+        self._write_part(name, rows, earlier=self.parts(name))
+
+    def _write_part(self, name: str, rows: DataFrame, earlier: list[int]) -> None:
+        rows.write.parquet(f"{self.path}/{name}")
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, self.number]}
 
 
 class VersionedFolder:
@@ -107,8 +115,7 @@ class VersionedFolder:
         """Write ``tables`` and ``note`` as the next version."""
         with self.draft() as draft:
             draft.note.update(note or {})
-            for name, rows in tables.items():
-                draft.write(name, rows)
+            draft.write_all(**tables)
         return draft
 
     def _numbers(self) -> list[int]:

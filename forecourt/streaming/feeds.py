@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.sources.files import SharedPath
@@ -12,7 +11,7 @@ from forecourt.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 
-_BYTES_PER_PIECE = 2 * 2**20
+_LEAST_BYTES_PER_PIECE = 128 * 2**10
 
 
 def watch_folder(
@@ -25,18 +24,18 @@ def watch_folder(
 
 
 def replay_table(
-    spark: SparkSession, path: str, schema: StructType, arrival: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """An archived feed as a stream of about ``batches`` batches, with its rows unchanged.
 
     A table of many files is streamed where it lies. Spark cannot divide a file among batches, so
-    a table of fewer files is first cut into pieces in the order of its ``arrival`` column.
+    a table of fewer files is first copied in pieces of consecutive rows.
     """
     table = read_table(spark, path, schema)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        per_batch = math.ceil(SharedPath(spark, path).size() / batches / _BYTES_PER_PIECE)
-        files = batches * min(per_batch, spark.sparkContext.defaultParallelism)
+    if len(table.inputFiles()) < batches:
+        per_batch = math.ceil(SharedPath(spark, path).size() / batches / _LEAST_BYTES_PER_PIECE)
+        pieces = batches * min(per_batch, spark.sparkContext.defaultParallelism)
         path = scratch_location(spark, "replay")
-        table.repartitionByRange(files, arrival, F.xxhash64("url")).write.parquet(path)
-    return watch_folder(spark, path, schema, math.ceil(files / batches))
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

@@ -94,3 +94,8 @@ class KeyedTable:
 def stored_so_far(draft: Version, name: str, like: DataFrame) -> DataFrame:
     """What earlier batches left in a table; before the first, no rows in the shape of ``like``."""
     return draft.read(name) if name in draft.tables else like.limit(0)
+
+
+def with_earlier(rows: DataFrame, draft: Version, name: str) -> DataFrame:
+    """``rows`` together with what earlier batches left in a table."""
+    return rows.unionByName(stored_so_far(draft, name, rows))

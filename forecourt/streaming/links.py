@@ -1,9 +1,18 @@
 """Jobs that follow the feed of search links."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.distributed.keyed import first_per_key, lacking, matching
+from forecourt.distributed.keyed import (
+    DIGEST,
+    attach,
+    first_per_key,
+    lacking,
+    matching,
+    with_digest,
+)
 from forecourt.functions.times import hours, week_start
 from forecourt.operators.history import links_as_sessions, merge_sessions
 from forecourt.operators.inventory import with_url
@@ -15,12 +24,13 @@ from forecourt.streaming.job import KeyedTable, StreamJob, stored_so_far
 LATE_AFTER_HOURS = 24
 
 
-def _from_latest_batch(*keys: str):
+def _from_latest_batch(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """Resolves a keyed table to the rows that the last batch to touch each key wrote for it."""
 
     def resolve(rows: DataFrame) -> DataFrame:
-        recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-        return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+        recency = F.rank().over(Window.partitionBy(DIGEST, *keys).orderBy(F.desc("batch_id")))
+        ranked = with_digest(rows, keys).withColumn("recency", recency)
+        return ranked.where(F.col("recency") == 1).select(*rows.columns)
 
     return resolve
 
@@ -46,7 +56,8 @@ class FetchQueue(StreamJob):
         listed = materialize(first_per_key(batch, ["url"], FEED_RUN_KEY), "listed")
         known = self._stored.union(stored_so_far(draft, "queue", listed).select("url"))
         # Narrowing the known URLs to those of the batch spares them a shuffle.
-        draft.append("queue", lacking(listed, matching(known, listed, ["url"]), ["url"]))
+        listed_again = attach(known, listed, ["url"], "left_semi")
+        draft.append("queue", lacking(listed, listed_again, ["url"]))
 
     def result(self) -> DataFrame:
         return self.table("queue")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.operators.records import promote_attributes
 from forecourt.pages.fetches import good_fetches, is_good, latest_per_url
 from forecourt.pages.layout import DEFAULT_LAYOUT, SiteLayout
@@ -24,8 +25,11 @@ class OfferDetails(StreamJob):
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
         parsed = parse_offer_pages(good_fetches(batch), self._layout).drop(*FIELDS)
-        self._details.upsert(draft, promote_attributes(parsed))
-        draft.append("bad_fetches", batch.where(~is_good()).drop("html"))
+        side_by_side(
+            self.spark,
+            lambda: self._details.upsert(draft, promote_attributes(parsed)),
+            lambda: draft.append("bad_fetches", batch.where(~is_good()).drop("html")),
+        )
 
     def result(self) -> DataFrame:
         return self._details.read(self.versions.current())

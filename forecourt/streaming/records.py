@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import first_per_key, matching
 from forecourt.operators.records import (
     RECORD_COLUMNS,
@@ -18,7 +19,7 @@ from forecourt.pricing.market import MIN_SEGMENT_OFFERS
 from forecourt.pricing.model import RATING_COLUMNS, PriceModel
 from forecourt.sources.scratch import materialize
 from forecourt.sources.versions import Version, VersionedFolder
-from forecourt.streaming.job import KeyedTable, StreamJob, stored_so_far
+from forecourt.streaming.job import KeyedTable, StreamJob, stored_so_far, with_earlier
 
 
 class RecordLanding(StreamJob):
@@ -96,14 +97,19 @@ class SegmentPrices(StreamJob):
         stored = stored_so_far(draft, self._newest.name, arrived)
         before = self._newest.resolve(matching(stored, arrived, ["url"]))
         after = self._newest.resolve(before.unionByName(arrived))
-        self._newest.upsert(draft, arrived)
+        changes = _counted(after, 1).union(_counted(before, -1))
+        side_by_side(
+            self.spark,
+            lambda: self._newest.upsert(draft, arrived),
+            lambda: self._adjust_segments(changes, draft),
+        )
 
-        def counted(rows: DataFrame, sign: int) -> DataFrame:
-            return rows.select("brand_model", "price", F.lit(sign).alias("offers")).dropna()
+    def result(self) -> DataFrame:
+        return self.table("segments")
 
-        changes = counted(after, 1).union(counted(before, -1))
+    def _adjust_segments(self, changes: DataFrame, draft: Version) -> None:
         price_counts = (
-            changes.unionByName(stored_so_far(draft, "price_counts", changes))
+            with_earlier(changes, draft, "price_counts")
             .groupBy("brand_model", "price")
             .agg(F.sum("offers").alias("offers"))
             .where(F.col("offers") > 0)
@@ -120,5 +126,6 @@ class SegmentPrices(StreamJob):
         )
         draft.write("segments", segments.where(F.col("offer_count") >= MIN_SEGMENT_OFFERS))
 
-    def result(self) -> DataFrame:
-        return self.table("segments")
+
+def _counted(records: DataFrame, sign: int) -> DataFrame:
+    return records.select("brand_model", "price", F.lit(sign).alias("offers")).dropna()

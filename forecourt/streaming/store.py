@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach, first_per_key
 from forecourt.operators import reconcile
-from forecourt.operators.records import usable_records
+from forecourt.operators.merge import new_links
+from forecourt.operators.records import promote_attributes, usable_records
 from forecourt.operators.snapshots import FEED_RUN_KEY, Snapshots
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import OfferStore
 from forecourt.sources.versions import Version
-from forecourt.streaming.job import StreamJob, stored_so_far
+from forecourt.streaming.job import StreamJob, with_earlier
 
-_RUNS, _SIGHTINGS = "feed_runs", "feed_sightings"
+_RUNS, _LAST_LISTINGS, _INSERTIONS = "feed_runs", "feed_last_listings", "feed_insertions"
 _SIGHTING_KEY = ["url", *FEED_RUN_KEY]
 
 
@@ -19,44 +22,46 @@ class StoreFollower(StreamJob):
     """Publishes a store version after each batch, equal to reconciling all links so far at once.
 
     A late page can undo what an earlier batch concluded: it may list an offer that seemed gone,
-    or show that its run was incomplete. So no version builds on the conclusions of the last.
-    The job keeps a digest of the feed, whose size follows the number of offers and not the
-    number of links, and derives the changes from that. They are published beside the store's
+    or show that its run was incomplete. So a batch is first folded into three tables that late
+    rows can only improve: the runs, each URL's last listing, and each new URL's first listing
+    that has a record. The changes follow from these. They are published beside the store's
     offers, which are not rewritten.
     """
 
     def __init__(self, store: OfferStore, scraped: DataFrame):
         super().__init__(store.spark, store.writable_location())
-        self._store, self._scraped = store, scraped
+        self._store = store
+        tries = usable_records(scraped).select(*_SIGHTING_KEY, "scrape_id", "attributes")
+        first_tries = first_per_key(tries, _SIGHTING_KEY, ["scrape_id"]).drop("scrape_id")
+        self._records = materialize(promote_attributes(first_tries), "records")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*FEED_RUN_KEY, "url", "page_ok")
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
-        arrived = Snapshots.from_feed(batch)
-        digest = Snapshots(
-            draft.write(_RUNS, self._all_runs(arrived, draft)),
-            draft.write(_SIGHTINGS, self._decisive_sightings(arrived, draft)),
+        arrived, offers = Snapshots.from_feed(batch), self._store.base(draft)
+        runs, last_listings, insertions = side_by_side(
+            self.spark,
+            lambda: draft.write(_RUNS, self._all_runs(arrived, draft)),
+            lambda: draft.write(_LAST_LISTINGS, self._last_listings(arrived, draft)),
+            lambda: draft.write(_INSERTIONS, self._insertions(arrived, offers, draft)),
         )
-        offers = self._store.base(draft)
-        unstored = reconcile.unstored_sightings(digest, offers)
-        admitted = reconcile.admit_from_records(unstored, self._scraped)
-        added = self._store.write_added(draft, reconcile.inserted_rows(admitted))
-        self._store.write_verdicts(draft, reconcile.final_verdicts(offers, added, digest))
+        added = reconcile.inserted_rows(attach(self._records, insertions, _SIGHTING_KEY, "inner"))
+        verdicts = reconcile.final_verdicts(offers, insertions, Snapshots(runs, last_listings))
+        self._store.write_changes(draft, added, verdicts)
 
     def result(self) -> DataFrame:
         return self._store.read()
 
     def _all_runs(self, arrived: Snapshots, draft: Version) -> DataFrame:
-        runs = arrived.runs.unionByName(stored_so_far(draft, _RUNS, arrived.runs))
+        runs = with_earlier(arrived.runs, draft, _RUNS)
         return runs.groupBy(*FEED_RUN_KEY).agg(F.bool_and("is_complete").alias("is_complete"))
 
-    def _decisive_sightings(self, arrived: Snapshots, draft: Version) -> DataFrame:
-        """Those that have a record and so may insert their URL, and the latest of the others."""
-        records = usable_records(self._scraped).select(*_SIGHTING_KEY).distinct()
-        fresh = attach(arrived.sightings, records.withColumn("readable", F.lit(True)), _SIGHTING_KEY)
-        sightings = fresh.unionByName(stored_so_far(draft, _SIGHTINGS, fresh))
-        readable = arrived.tally(sightings.where("readable")).withColumn("readable", F.lit(True))
-        others = sightings.where(F.col("readable").isNull())
-        latest = first_per_key(others, ["url"], [F.desc(name) for name in FEED_RUN_KEY])
-        return readable.unionByName(latest)
+    def _last_listings(self, arrived: Snapshots, draft: Version) -> DataFrame:
+        sightings = with_earlier(arrived.sightings, draft, _LAST_LISTINGS)
+        return first_per_key(sightings, ["url"], [F.desc(name) for name in FEED_RUN_KEY])
+
+    def _insertions(self, arrived: Snapshots, offers: DataFrame, draft: Version) -> DataFrame:
+        readable = attach(arrived.sightings, self._records, _SIGHTING_KEY, "left_semi")
+        unstored = new_links(with_earlier(readable, draft, _INSERTIONS), offers)
+        return first_per_key(arrived.tally(unstored), ["url"], FEED_RUN_KEY)

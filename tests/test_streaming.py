@@ -197,6 +197,6 @@ def test_rejected_records_and_bad_fetches_are_set_aside(spark, tmp_path):
 def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, files):
     frame(spark, link_feed(), schema.SEARCH_LINKS).repartition(files).write.parquet(f"{tmp_path}/in")
     job = SearchActivity(spark, f"{tmp_path}/out")
-    weeks = job.catch_up(replay_table(spark, f"{tmp_path}/in", schema.SEARCH_LINKS, "received_at"))
+    weeks = job.catch_up(replay_table(spark, f"{tmp_path}/in", schema.SEARCH_LINKS))
     assert sum(values(weeks, "links")) == sum(row["url"] is not None for row in link_feed())
     assert job.versions.current().number == 3
