@@ -25,6 +25,7 @@ from forecourt.sources.exports import CsvExport
 from forecourt.sources.sheets import read_sheet_files
 from forecourt.sources.store import OfferStore
 from forecourt.sources.tables import read_table
+from forecourt.sources.workbooks import read_workbook_files
 from forecourt.streaming.feeds import watch_folder
 from forecourt.streaming.job import StreamJob
 from forecourt.streaming.links import FetchQueue, ListingSessions, SearchActivity
@@ -51,7 +52,8 @@ _OPTIONS = {
     "--offer-pages": {"required": True, "help": "Parquet table of fetched offer pages"},
     "search_urls": {"nargs": "*", "help": "the searches to update now"},
     "--searches": {"help": "Parquet table of timed search requests, instead of search URLs"},
-    "files": {"help": "CSV file, folder or pattern"},
+    "files": {"help": "CSV file, folder or pattern, or a file or pattern ending in .xlsx"},
+    "location": {"help": "a store or output folder"},
     "--dry-run": {"action": "store_true", "help": "only show what would be removed"},
     "--include-inactive": {"action": "store_true", "help": "export vanished offers too"},
     "--latest-only": {"action": "store_true", "help": "apply only each search's latest run"},
@@ -174,8 +176,15 @@ def _diff(run: Invocation) -> JobResult:
 
 @_command("import", *_STORE, "files")
 def _import(run: Invocation) -> JobResult:
-    """Merge old CSV store files into the store."""
-    return maintenance.merge_sheets(run.store, read_sheet_files(run.spark, run.args.files))
+    """Merge old store files, CSV or Excel, into the store."""
+    read = read_workbook_files if run.args.files.lower().endswith(".xlsx") else read_sheet_files
+    return maintenance.merge_sheets(run.store, read(run.spark, run.args.files))
+
+
+@_command("obsolete", "location")
+def _obsolete(run: Invocation) -> JobResult:
+    """List the old files of a store or output that its current version does not need."""
+    return maintenance.list_obsolete(run.spark, run.args.location)
 
 
 @_command("export", *_STORE, "--output", "--include-inactive")
@@ -294,7 +303,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ForecourtError, FileNotFoundError) as error:
         print(f"forecourt: {error}", file=sys.stderr)
         return 1
-    _show(result, max(args.show, getattr(args, "top", 0)))
+    _show(result, max(args.show, getattr(args, "top", 0)), args.width)
     return 0
 
 
@@ -306,16 +315,17 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])
         sub.add_argument("--show", type=int, default=10, help="rows of each table to print")
+        sub.add_argument("--width", type=int, default=60, help="characters per cell; 0 for all")
         sub.add_argument("--master", help="Spark master, if spark-submit has not set one")
         sub.add_argument("--verbose", action="store_true", help="log each stage's figures")
     return parser
 
 
-def _show(result: JobResult, rows: int) -> None:
+def _show(result: JobResult, rows: int, width: int) -> None:
     tables = {result.job: result.rows, **result.reports} if rows else {}
     for title, table in tables.items():
         print(title)
-        table.show(rows, truncate=60)
+        table.show(rows, truncate=width)
     for name, value in result.figures.items():
         print(f"{name}: {value}")
     if result.written_to:

@@ -21,8 +21,7 @@ REMAINDER_EDGES = 200_000
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """Label the nodes of ``edges(a, b)``: one row ``(node, component)`` per connected node.
 
-    The label is one of the component's own nodes. A node whose only edges lead to itself is
-    left out.
+    The label is the component's least node. A node whose only edges lead to itself is left out.
     """
     contractions = []
     edges = _simple_graph(edges)
@@ -36,6 +35,9 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     labels = materialize(labels, "components")
     for merged in reversed(contractions):
         labels = materialize(_relabel(merged, "component", labels), "components")
+    if contractions:
+        least = labels.groupBy("component").agg(F.min("node"))
+        labels = materialize(_relabel(labels, "component", least), "components")
     return labels
 
 
@@ -71,7 +73,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         layout = batch.schema
         for a, b in zip(*batch.to_pydict().values(), strict=True):
-            parent[root(b)] = root(a)
+            lesser, greater = sorted((root(a), root(b)))
+            parent[greater] = lesser
     if parent:
         nodes = list(parent)
         yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=layout)

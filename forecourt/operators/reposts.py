@@ -44,9 +44,7 @@ def reposted_cars(offers: DataFrame, remainder_edges: int = REMAINDER_EDGES) ->
         .where(F.col("hub") != F.col("last"))
     )
     edges = attach(marks, hubs, ["label", "mark"], "inner").select("url", "hub").toDF("a", "b")
-    members = connected_components(edges, remainder_edges).toDF("url", "component")
-    names = members.groupBy("component").agg(F.min("url").alias("car_url"))
-    return attach(members, names, ["component"]).select("url", "car_url")
+    return connected_components(edges, remainder_edges).toDF("url", "car_url")
 
 
 def repost_groups(offers: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:

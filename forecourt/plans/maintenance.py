@@ -1,6 +1,6 @@
 """Looking after the store: statistics, checks, cleanup, saving and importing old sheets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.distributed.actions import side_by_side
@@ -98,3 +98,9 @@ def merge_sheets(store: OfferStore, sheets: DataFrame) -> JobResult:
 def compare_versions(store: OfferStore, old: int, new: int | None = None) -> JobResult:
     """List the URLs that changed between two versions; ``new`` defaults to the current one."""
     return JobResult("compare versions", inventory.version_diff(store.read(old), store.read(new)))
+
+
+def list_obsolete(spark: SparkSession, location: str) -> JobResult:
+    """List each ``path`` that only earlier versions at ``location`` use. Deletes nothing."""
+    paths = [(path,) for path in VersionedFolder(spark, location).obsolete_paths()]
+    return JobResult("obsolete", spark.createDataFrame(paths, "path string"), {"paths": len(paths)})

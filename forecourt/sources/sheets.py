@@ -21,13 +21,18 @@ _ALL_BUT_SEPARATORS = r'"[^"]*+"|[^",]++'
 
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as a table of sheets, loaded now."""
+    """CSV files as a table of sheets."""
+    return files_as_sheets(spark.read.text(path, wholetext=True), F.col("value"))
+
+
+def files_as_sheets(files: DataFrame, content: Column) -> DataFrame:
+    """A scan with one row per file as a table of sheets, loaded now."""
     file_name = F.col("_metadata.file_path")
-    return spark.read.text(path, wholetext=True).select(
+    return files.select(
         F.xxhash64(file_name).alias("sheet_id"),
         file_name.alias("file_name"),
         utc_now().alias("loaded_at"),
-        F.col("value").alias("content"),
+        content.alias("content"),
     )
 
 

@@ -94,6 +94,23 @@ class VersionedFolder:
         names = SharedPath(self.spark, self.location).names()
         return any(name[0] not in "._" and not _FOLDER_NAME.fullmatch(name) for name in names)
 
+    def obsolete_paths(self) -> list[str]:
+        """The earlier folders that the current version does not read, for their owner to expire.
+
+        An appended table keeps its parts in earlier versions, so old age alone proves nothing.
+        """
+        current, paths = self.current(), []
+        for number in self._numbers():
+            if number >= current.number:
+                break
+            folder = _folder(self.location, number)
+            if needed := {name for name in current.tables if number in current.parts(name)}:
+                names = set(SharedPath(self.spark, folder).names()) - needed - {_MARKER}
+                paths += [f"{folder}/{name}" for name in sorted(names)]
+            else:
+                paths.append(folder)
+        return paths
+
     @contextmanager
     def draft(self, follows: int | None = None) -> Iterator[Version]:
         """The next version, published if the block ends without an error.

@@ -47,7 +47,9 @@ def links(page: str) -> list[str] | None:
     results = _box(tree(page), "search-results")
     if results is None:
         return None
-    cards = [a for a in results.iter("article") if "featured-dealer" not in a.get("data-testid", "")]
+    cards = [
+        a for a in results.iter("article") if "featured-dealer" not in a.get("data-testid", "")
+    ]
     sections = [section for card in cards for section in card.findall(".//section")[:1]]
     return [a.get("href") for section in sections for a in section.findall(".//a[@href]")[:1]]
 
@@ -71,7 +73,9 @@ def fields(page: str) -> dict:
         return next((text(e).strip() for e in elements if e is not None), default)
 
     def styled(tag, prefix):
-        return [e for e in root.iter(tag) if f" {prefix}" in " " + " ".join(e.get("class", "").split())]
+        return [
+            e for e in root.iter(tag) if f" {prefix}" in " " + " ".join(e.get("class", "").split())
+        ]
 
     maps = [e for e in root.iter() if e.get("href", "").startswith("https://maps.example/search/")]
     wrapper = _box(root, "textWrapper")
@@ -120,14 +124,18 @@ def good(fetches: list[dict]) -> list[dict]:
 
 
 def latest(fetches: list[dict]) -> dict[str, dict]:
-    return {f["url"]: f for f in sorted(good(fetches), key=lambda f: (f["fetched_at"], f["fetch_id"]))}
+    return {
+        f["url"]: f for f in sorted(good(fetches), key=lambda f: (f["fetched_at"], f["fetch_id"]))
+    }
 
 
 def crawls(data_dir: str) -> list[dict]:
     """Each requested search in turn, with its ``pages``, its ``urls`` and its completeness."""
     stored = {url: fetch["html"] for url, fetch in latest(table(data_dir, "result_pages")).items()}
     done = []
-    for crawl in sorted(table(data_dir, "crawl_searches"), key=lambda c: (c["run_ts"], c["crawl_id"])):
+    for crawl in sorted(
+        table(data_dir, "crawl_searches"), key=lambda c: (c["run_ts"], c["crawl_id"])
+    ):
         start = stored.get(crawl["search_url"], "")
         count, state = pager(start)
         base = crawl["search_url"].partition("&page=")[0].partition("?page=")[0]

@@ -52,7 +52,9 @@ def active(offers: list[dict]) -> list[dict]:
 
 def from_records(scraped: list[dict]) -> list[dict]:
     usable = [row for row in scraped if row["attributes"] and row["url"] is not None]
-    return list({row["scrape_id"]: row | text_columns(row["attributes"]) for row in usable}.values())
+    return list(
+        {row["scrape_id"]: row | text_columns(row["attributes"]) for row in usable}.values()
+    )
 
 
 def bounds(prices: np.ndarray) -> tuple[float, float]:

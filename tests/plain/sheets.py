@@ -50,7 +50,10 @@ def offers(sheets: list[dict]) -> list[dict]:
             rows.append(
                 {"row_id": None, "sheet_id": sheet["sheet_id"], "record_no": number}
                 | {name: cells.get(name) for name in ("url", "search_url")}
-                | {name: _time(cells[name]) if name in cells else sheet["loaded_at"] for name in times}
+                | {
+                    name: _time(cells[name]) if name in cells else sheet["loaded_at"]
+                    for name in times
+                }
                 | {"is_active": flags.get((cells.get("is_active", "1") or "").lower())}
                 | {name: cells.get(label) for name, label in SOURCE_LABELS.items()}
             )

@@ -106,7 +106,9 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def values(result: DataFrame, *columns: str) -> list:
     """The given columns as sorted tuples, or as plain values if there is just one."""
-    found = [tuple(row) if len(columns) > 1 else row[0] for row in result.select(*columns).collect()]
+    found = [
+        tuple(row) if len(columns) > 1 else row[0] for row in result.select(*columns).collect()
+    ]
     return sorted(found, key=repr)
 
 

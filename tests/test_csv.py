@@ -64,7 +64,9 @@ class TestImport:
         assert loaded.where("url = 'big'").first().description == 'x"\n' * 100_000
 
     def test_damaged_sheets_are_reported_and_not_loaded_in_part(self, spark, tmp_path):
-        sheets = as_sheets(None, 'url\na\n"b', 'url\na\nb"c"', "url,Moc\na,1\nb", "url\n", "url\nok")
+        sheets = as_sheets(
+            None, 'url\na\n"b', 'url\na\nb"c"', "url,Moc\na,1\nb", "url\n", "url\nok"
+        )
         result = maintenance.load_sheets(frame(spark, sheets, schema.SHEETS), str(tmp_path))
         assert values(result.rows, "url") == ["ok"]
         assert values(result.reports["unreadable_sheets"], "sheet_id", "reason") == [
@@ -75,10 +77,14 @@ class TestImport:
         ]
 
     def test_the_store_wins_ties_and_merging_again_changes_nothing(self, spark, tmp_path):
-        store = seeded_store(spark, tmp_path, [offer(1, "tie", last_seen=day(7)), offer(2, "older")])
+        store = seeded_store(
+            spark, tmp_path, [offer(1, "tie", last_seen=day(7)), offer(2, "older")]
+        )
         sheets = frame(spark, as_sheets("url,Kolor\ntie,A\nolder,B\nolder,C\n"), schema.SHEETS)
         merged = maintenance.merge_sheets(store, sheets).rows
-        assert values(merged, "url", "row_id", "record_no") == [("older", None, 2), ("tie", 1, None)]
+        assert values(merged, "url", "row_id", "record_no") == [
+            ("older", None, 2), ("tie", 1, None)
+        ]
         maintenance.merge_sheets(store, sheets)
         assert_rows(store.read(), rows_of(store.read(1)))
 
@@ -106,7 +112,9 @@ class TestExport:
         assert_rows(copy.read().drop("row_id"), rows)
 
     def test_a_new_export_supersedes_the_old_one(self, spark, tmp_path):
-        store = seeded_store(spark, tmp_path, [offer(1, "a", title=""), offer(2, "b", is_active=None)])
+        store = seeded_store(
+            spark, tmp_path, [offer(1, "a", title=""), offer(2, "b", is_active=None)]
+        )
         output = f"{tmp_path}/out"
         assert export.export_offers(store, output, include_inactive=True).rows.count() == 2
         export.export_offers(store, output)
@@ -120,7 +128,9 @@ class TestExport:
         assert not (tmp_path / "out").exists()
 
     def test_any_label_becomes_a_column_of_every_file(self, spark, tmp_path):
-        labels = sorted(["Kolor", "kolor", " Kolor", "URL", "a.b", "`", 'x,"y"', "two\nlines", "title"])
+        labels = sorted(
+            ["Kolor", "kolor", " Kolor", "URL", "a.b", "`", 'x,"y"', "two\nlines", "title"]
+        )
         ignored = pairs((None, "x"), ("", "x"), ("Cena", "x"), ("url", "x"))
         rows = [
             offer(1, "a", attributes=pairs(*[(label, "v") for label in labels]) + ignored),

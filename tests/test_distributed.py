@@ -1,11 +1,14 @@
 import math
 import random
+import threading
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.distributed import keyed, ordered
+from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.components import connected_components
 from forecourt.distributed.neighbours import nearest_neighbours
 from forecourt.distributed.quantiles import quantiles, quantiles_by, value_counts
@@ -57,6 +60,26 @@ class TestHotKeys:
         assert len(grouped(made[20_001], "task")) > 3
 
 
+class TestSideBySide:
+    def test_steps_overlap_and_keep_the_callers_job_description(self, spark):
+        context, everyone = spark.sparkContext, threading.Barrier(3, timeout=60)
+
+        def step(rows: int):
+            everyone.wait()
+            return spark.range(rows).count(), context.getLocalProperty("spark.job.description")
+
+        context.setJobDescription("weekly")
+        results = side_by_side(spark, *[partial(step, rows) for rows in (3, 1, 2)])
+        context.setJobDescription(None)
+        assert results == [(3, "weekly"), (1, "weekly"), (2, "weekly")]
+
+    def test_an_error_waits_for_the_other_steps(self, spark):
+        counts = []
+        with pytest.raises(ZeroDivisionError):
+            side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(9).count()))
+        assert counts == [9]
+
+
 class TestOrderedScans:
     @pytest.fixture
     def given(self):
@@ -84,7 +107,9 @@ class TestOrderedScans:
         scanned = rows_of(scan(rows, keys, ["time"], F.col("value"), "before"))
         assert len(scanned) == len(given)
         for row in scanned:
-            earlier = [o["value"] for o in given[: row["time"]] if all(o[k] == row[k] for k in keys)]
+            earlier = [
+                o["value"] for o in given[: row["time"]] if all(o[k] == row[k] for k in keys)
+            ]
             assert row["before"] == plain([value for value in earlier if value is not None])
 
 
@@ -96,7 +121,9 @@ class TestQuantiles:
         "signed": np.random.default_rng(1).normal(0, 1e6, 1001).tolist(),
         "adjacent doubles": [1e6 + i * math.ulp(1e6) for i in range(50)] + [1e6 + 1, 1e6 + 900],
         "extreme": [0.0, 1e-300, 2e-300, 3.0, 1e300, 1.5e300],
-        "one hot value": [41300.0] * 400 + [41299.99] * 133 + list(map(float, range(0, 90000, 333))),
+        "one hot value": [41300.0] * 400 + [41299.99] * 133 + list(
+            map(float, range(0, 90000, 333))
+        ),
     }
     PROBABILITIES = {"least": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "most": 1}
 
@@ -136,7 +163,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, remainder_edges):
     found = grouped(rows_of(connected_components(edges, remainder_edges)), "component")
     members = {label: sorted(row["node"] for row in rows) for label, rows in found.items()}
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, ring)))
-    assert all(label in nodes for label, nodes in members.items())
+    assert all(label == nodes[0] for label, nodes in members.items())
 
 
 @pytest.mark.parametrize("tile_points", [8, 60, 5000])

@@ -49,7 +49,9 @@ def test_times(spark):
 
 def test_flags(spark):
     readable = {"True": True, "TRUE": True, "1": True, "fAlSe": False, "0": False}
-    evaluate(spark, parsing.parse_flag, readable | dict.fromkeys(["yes", "t", " true", "1.0", None]))
+    evaluate(
+        spark, parsing.parse_flag, readable | dict.fromkeys(["yes", "t", " true", "1.0", None])
+    )
 
 
 def test_display_rounds_half_to_even(spark):

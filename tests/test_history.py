@@ -116,7 +116,9 @@ class TestUnmarkedReposts:
         numbered = reposts.vehicle_marks(offers).where("label = 'VIN'").select("url").distinct()
         known = rows_of(reposts.repost_groups(offers).join(numbered, "url"))
         car_of = {row["url"]: row["car_url"] for row in known}
-        hidden = offers.join(numbered, "url").withColumn("attributes", F.lit(None).cast(schema.PAIRS))
+        hidden = offers.join(numbered, "url").withColumn(
+            "attributes", F.lit(None).cast(schema.PAIRS)
+        )
         matches = unmarked_reposts(hidden).collect()
         right = sum(car_of[row.url] == car_of[row.previous_url] for row in matches)
         reposted = len(known) - len(grouped(known, "car_url"))

@@ -24,7 +24,7 @@ from forecourt.sources.store import OfferStore
 from forecourt.sources.versions import VersionedFolder
 from tests.plain import prices as plain
 from tests.samples import market_of, varied_cars
-from tests.support import as_pairs, assert_rows, car, frame, link, rows_of, scrape, seeded_store, values
+from tests.support import as_pairs, assert_rows, car, frame, link, scrape, seeded_store, values
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +82,9 @@ class TestMarket:
 
     @pytest.mark.parametrize("max_prices_per_task", [0, 10, 1000])
     def test_trimming_gives_the_same_within_and_across_tasks(self, spark, max_prices_per_task):
-        prices = {"tail": [round(100 * 1.15**i) for i in range(22)], "two": [1, 99], "flat": [5] * 4}
+        prices = {
+            "tail": [round(100 * 1.15**i) for i in range(22)], "two": [1, 99], "flat": [5] * 4
+        }
         rows = [car(0, price, model=name) for name in prices for price in [*prices[name], 120]]
         trimmed = trim_segments(valid_offers(frame(spark, rows)), max_prices_per_task)
         assert_rows(trimmed, plain.trim_segments(plain.valid(rows)))
@@ -91,7 +93,9 @@ class TestMarket:
 class TestRegression:
     @pytest.mark.parametrize("max_cells", [10_000, 1], ids=["direct", "iterative"])
     @pytest.mark.parametrize("penalty", [0.0, 0.1])
-    def test_both_solvers_find_the_smallest_weights(self, spark, cars, strangers, max_cells, penalty):
+    def test_both_solvers_find_the_smallest_weights(
+        self, spark, cars, strangers, max_cells, penalty
+    ):
         expected_market = plain.Market(cars)
         fitting = [row for row in expected_market.training if row["row_id"] % 2]
         expected = plain.Model(fitting, penalty).predict(plain.valid(strangers))
@@ -105,7 +109,9 @@ class TestRegression:
     def test_fewer_rows_than_features(self, spark, strangers, count):
         few = [row | {"brand": "Alfa", "model": "One"} for row in varied_cars(count)]
         expected = plain.Model(plain.Market(few).training).rate(plain.Market(strangers).targets)
-        rated = pricing.rate_batch(PriceModel.train(market_of(spark, few)), frame(spark, strangers), ["url"])
+        rated = pricing.rate_batch(
+            PriceModel.train(market_of(spark, few)), frame(spark, strangers), ["url"]
+        )
         assert_rows(rated.select("url", "predicted_ratio", "deal_category"), expected, 1e-6)
 
     def test_identical_offers_have_no_r2(self, spark, tmp_path):
@@ -121,10 +127,14 @@ class TestRegression:
     def test_the_robust_fit_resists_token_prices(self, spark, cars):
         training = market_of(spark, cars).training
         is_spoilt = F.col("row_id") % 8 == 0
-        spoilt = training.withColumn("price_ratio", F.when(is_spoilt, 0).otherwise(F.col("price_ratio")))
+        spoilt = training.withColumn(
+            "price_ratio", F.when(is_spoilt, 0).otherwise(F.col("price_ratio"))
+        )
 
         def bias(fit):
-            errors = PRICE_DESIGN.predict(training, fit, "p").select(F.avg(F.expr("p - price_ratio")))
+            errors = PRICE_DESIGN.predict(training, fit, "p").select(
+                F.avg(F.expr("p - price_ratio"))
+            )
             return abs(errors.first()[0])
 
         robust = fit_huber(spoilt)
@@ -144,18 +154,24 @@ class TestSavedModels:
         market = plain.Market(cars)
         assert loaded.fit.feature_count == market.metrics()["n_features"]
         expected = plain.Model(market.training).rate(plain.with_ratio(market.price(strangers)))
-        assert_rows(loaded.rate_frozen(frame(spark, strangers)).select("url", "value_score"), expected)
+        assert_rows(
+            loaded.rate_frozen(frame(spark, strangers)).select("url", "value_score"), expected
+        )
 
     def test_unseen_levels_set_no_indicator(self, spark, tmp_path, cars):
         modelling.fit_encoding(market_of(spark, cars).kept, str(tmp_path))
         levels = VersionedFolder(spark, tmp_path).current().read("levels")
         later = frame(spark, [car(1, 1, brand="Unseen", fuel=None, gearbox=None, body="null")])
         row = encoding.encode_categories(later, levels).first()
-        assert (row.brand_slot, row.fuel_slot, row.gearbox_slot, row.body_slot) == (None, 9, None, 14)
+        assert (
+            row.brand_slot, row.fuel_slot, row.gearbox_slot, row.body_slot
+        ) == (None, 9, None, 14)
         assert row.slot_count == 15
 
     def test_saved_scaling_serves_later_batches(self, spark, tmp_path):
-        market = market_of(spark, [car(i, 100, power_raw=str(p)) for i, p in enumerate([90, 110] * 2)])
+        market = market_of(
+            spark, [car(i, 100, power_raw=str(p)) for i, p in enumerate([90, 110] * 2)]
+        )
         modelling.fit_scaling(market.training, str(tmp_path))
         scaling = VersionedFolder(spark, tmp_path).current().read("scaling")
         later = valid_offers(frame(spark, [car(9, 1, power_raw="130", year_raw="2000")]))
@@ -165,7 +181,9 @@ class TestSavedModels:
     @pytest.mark.parametrize("max_cells_per_task", [5, 1000])
     def test_each_brand_is_rated_by_its_own_model(self, spark, tmp_path, cars, max_cells_per_task):
         offers = frame(spark, cars)
-        BrandModels.train(valid_offers(offers), max_cells_per_task=max_cells_per_task).save(tmp_path)
+        BrandModels.train(
+            valid_offers(offers), max_cells_per_task=max_cells_per_task
+        ).save(tmp_path)
         brands = [rows for rows in plain.grouped(cars, "brand").values() if len(rows) >= 30]
         expected = [row for rows in brands for row in plain.rate_store(rows)]
         rated = BrandModels.load(spark, tmp_path).rate(offers)
@@ -175,7 +193,9 @@ class TestSavedModels:
         result = modelling.train_curved_model(market_of(spark, cars), str(tmp_path))
         assert result.figures["curved_mae"] < result.figures["linear_mae"]
         absurd = [car(1, 1, mileage_raw="9" * 40, power_raw="9" * 40, brand=None, fuel="Unseen")]
-        predicted = CurvedPriceModel.load(spark, tmp_path).predict(valid_offers(frame(spark, absurd)))
+        predicted = CurvedPriceModel.load(spark, tmp_path).predict(
+            valid_offers(frame(spark, absurd))
+        )
         assert 0 < predicted.first().predicted_ratio < np.inf
 
 
@@ -183,8 +203,12 @@ class TestJobs:
     def test_pricing_exports_best_first_and_reports_on_one_fit(self, spark, tmp_path, cars):
         result = pricing.price_store(seeded_store(spark, tmp_path, cars), f"{tmp_path}/out", top=4)
         exported = CsvExport.latest(spark, f"{tmp_path}/out").read().collect()
-        assert [row.value_score for row in exported] == sorted((r.value_score for r in exported), reverse=True)
-        assert [row.url for row in result.reports["top_deals"].collect()] == [r.url for r in exported[:4]]
+        assert [row.value_score for row in exported] == sorted(
+            (r.value_score for r in exported), reverse=True
+        )
+        assert [
+            row.url for row in result.reports["top_deals"].collect()
+        ] == [r.url for r in exported[:4]]
         assert result.reports["best_deal"].first().url == exported[0].url
         assert sum(values(result.reports["distribution"], "offer_count")) == len(exported)
         assert result.figures["n_samples"] == result.figures["total_offers"] == len(exported)
@@ -212,7 +236,9 @@ class TestJobs:
 
     def test_the_routine_gives_the_same_after_a_restart_at_any_stage(self, spark, tmp_path, cars):
         links = frame(spark, [link("t", 1, "fresh")] * 2, schema.SEARCH_LINKS)
-        records = frame(spark, [scrape(1, "fresh", "t", 1, as_pairs(cars[0]))], schema.SCRAPED_OFFERS)
+        records = frame(
+            spark, [scrape(1, "fresh", "t", 1, as_pairs(cars[0]))], schema.SCRAPED_OFFERS
+        )
         store = seeded_store(spark, tmp_path, cars)
         update.apply_backlog(store, links, records)
         expected = plain.rate_store([*cars, cars[0] | {"url": "fresh"}])

@@ -65,7 +65,9 @@ class TestFeed:
 
     def test_distinct_url_estimates(self, spark, data_dir):
         links = [
-            row | {"search_url": search, "week": (t := row["run_ts"]).date() - timedelta(t.weekday())}
+            row | {
+                "search_url": search, "week": (t := row["run_ts"]).date() - timedelta(t.weekday())
+            }
             for row in table(data_dir, "search_links")
             for search in (row["search_url"], None)
             if row["url"] is not None
@@ -94,7 +96,9 @@ class TestSheets:
 class TestResultPages:
     def test_page_counts(self, spark, data_dir):
         expected = [
-            fetch | dict(zip(("page_count", "pager"), plain_pages.pager(fetch["html"]), strict=True))
+            fetch | dict(
+                zip(("page_count", "pager"), plain_pages.pager(fetch["html"]), strict=True)
+            )
             for fetch in plain_pages.good(table(data_dir, "result_pages"))
         ]
         assert_rows(pages.extract_page_count(spark, data_dir), expected)
@@ -149,8 +153,12 @@ class TestOfferPages:
         expected = []
         for fetch_day, rows in grouped(records, "day").items():
             for name, label in SOURCE_LABELS.items():
-                found = sum(bool(r[name]) and (name, r[name]) != ("location", "Nieznana") for r in rows)
-                counts = {"good_fetches": len(rows), "found": found, "found_share": found / len(rows)}
+                found = sum(
+                    bool(r[name]) and (name, r[name]) != ("location", "Nieznana") for r in rows
+                )
+                counts = {
+                    "good_fetches": len(rows), "found": found, "found_share": found / len(rows)
+                }
                 expected.append({"fetch_day": fetch_day, "label": label} | counts)
         assert_rows(pages.extraction_coverage(spark, data_dir), expected)
 
@@ -241,7 +249,9 @@ class TestRatings:
         assert_rows(models.deal_distribution(spark, data_dir), self._shares(rated))
 
     def test_remark_agreement(self, spark, data_dir, rated):
-        remarks = [rows for name, rows in grouped(rated, "price_details").items() if name is not None]
+        remarks = [
+            rows for name, rows in grouped(rated, "price_details").items() if name is not None
+        ]
         expected = [share for rows in remarks for share in self._shares(rows)]
         assert_rows(models.deal_remark_agreement(spark, data_dir), expected)
 
@@ -251,12 +261,16 @@ class TestRatings:
         expected = []
         for rows in grouped(followed, "deal_category").values():
             days = [row["days_listed"] for row in rows if row["gone_at"]]
-            counts = {"offer_count": len(rows), "gone": len(days), "gone_share": len(days) / len(rows)}
+            counts = {
+                "offer_count": len(rows), "gone": len(days), "gone_share": len(days) / len(rows)
+            }
             expected.append(rows[0] | counts | {"mean_days": np.mean(days) if days else None})
         assert_rows(models.deal_outcomes(spark, data_dir), expected)
 
     def test_explanations(self, spark, data_dir, model, rated):
-        groups = {"wear": ["mileage", "age", "mileage_per_year"], "engine": ["engine_capacity", "power"]}
+        groups = {
+            "wear": ["mileage", "age", "mileage_per_year"], "engine": ["engine_capacity", "power"]
+        }
         groups |= {name: [name] for name in plain.CATEGORIES}
         effects = model.scores(rated) * model.weights
         sums = {f"{g}_effect": effects @ np.isin(model.names, names) for g, names in groups.items()}
@@ -367,8 +381,12 @@ class TestPriceStatistics:
         assert kept == ((asked >= lower) & (asked <= upper)).sum()
 
     def test_price_guide(self, spark, data_dir, valid):
-        years = [row | {"year": int(row["year"])} for row in valid if row["brand_model"] is not None]
-        groups = {k: rows for k, rows in grouped(years, "brand_model", "year").items() if len(rows) > 2}
+        years = [
+            row | {"year": int(row["year"])} for row in valid if row["brand_model"] is not None
+        ]
+        groups = {
+            k: rows for k, rows in grouped(years, "brand_model", "year").items() if len(rows) > 2
+        }
         guide = prices.approx_price_guide(spark, data_dir).collect()
         assert {row[:2]: row.offer_count for row in guide} == {k: len(v) for k, v in groups.items()}
         for row in guide:
@@ -391,7 +409,9 @@ class TestPriceStatistics:
                 chosen = [places[other["other_row_id"]] for other in given]
                 assert len(set(chosen)) == len(chosen) == len(nearest)
                 assert np.allclose([column(given, "distance"), distances[chosen]], nearest)
-                assert [other["other_price"] for other in given] == [rows[j]["price"] for j in chosen]
+                assert [
+                    other["other_price"] for other in given
+                ] == [rows[j]["price"] for j in chosen]
 
     def test_running_segment_prices(self, spark, data_dir):
         records = plain.from_records(table(data_dir, "scraped_offers"))
@@ -406,6 +426,8 @@ class TestPriceStatistics:
 
     @staticmethod
     def _is_near(estimate, asked, probability, slack):
-        ranks = np.floor((probability - slack) * len(asked)), np.ceil((probability + slack) * len(asked)) + 1
+        ranks = np.floor((probability - slack) * len(asked)), np.ceil(
+            (probability + slack) * len(asked)
+        ) + 1
         low, high = np.sort(asked)[np.clip(ranks, 1, len(asked)).astype(int) - 1]
         return low <= estimate <= high

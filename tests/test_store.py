@@ -36,6 +36,22 @@ class TestVersions:
         assert values(current.read("log"), "id") == [0, 5, 6]
         assert values(folder.version(1).read("log"), "id") == [0]
 
+    def test_parts_of_appended_tables_are_not_obsolete(self, spark, tmp_path):
+        folder = VersionedFolder(spark, tmp_path)
+        folder.publish(big=spark.range(1))
+        for _ in range(2):
+            with folder.draft() as draft:
+                draft.write("big", spark.range(1))
+                draft.append("log", spark.range(1))
+        listed = values(maintenance.list_obsolete(spark, tmp_path).rows, "path")
+        assert listed == [f"{tmp_path}/v000001", f"{tmp_path}/v000002/big"]
+
+    def test_a_failed_side_table_publishes_nothing(self, spark, tmp_path):
+        folder = VersionedFolder(spark, tmp_path)
+        with pytest.raises(PySparkException, match="made-up failure"):
+            folder.publish(main=spark.range(1), side=failing(spark.range(1)))
+        assert folder.current().number == 0
+
     def test_a_failed_save_leaves_the_previous_version_current(self, spark, tmp_path):
         store = OfferStore(spark, tmp_path)
         store.publish(frame(spark, [offer(1, "a")]))
@@ -68,7 +84,9 @@ class TestLoading:
             OfferStore(spark, tmp_path / "offers.parquet").read()
 
     def test_missing_tracking_columns_get_defaults(self, spark, tmp_path):
-        frame(spark, [offer(1, "a", title="t")]).select("url", "title").write.parquet(f"{tmp_path}/p")
+        frame(
+            spark, [offer(1, "a", title="t")]
+        ).select("url", "title").write.parquet(f"{tmp_path}/p")
         store = OfferStore(spark, tmp_path / "p")
         row = store.read().first()
         assert (row.title, row.is_active, row.search_url, row.brand) == ("t", True, None, None)

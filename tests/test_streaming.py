@@ -133,7 +133,9 @@ def test_crashes_and_cuts_change_nothing(spark, tmp_path, monkeypatch, make_job,
 class TestStoreFollower:
     def test_crashes_and_shuffled_links_change_nothing(self, spark, tmp_path):
         offers, links, records = tangled_history(12)
-        store, scraped = seeded_store(spark, tmp_path, offers), frame(spark, records, schema.SCRAPED_OFFERS)
+        store, scraped = seeded_store(spark, tmp_path, offers), frame(
+            spark, records, schema.SCRAPED_OFFERS
+        )
         inbox = Inbox(spark, tmp_path / "links", schema.SEARCH_LINKS)
         run_with_crashes(lambda: StoreFollower(store, scraped), inbox, links)
         as_others_see_it = OfferStore(spark, store.versions.location).read()
@@ -173,7 +175,9 @@ def test_a_newer_invalid_record_withdraws_its_price(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "records", schema.SCRAPED_OFFERS)
     inbox.deliver([scrape(p, f"u{p}", "s", 1, as_pairs(car(0, p))) for p in (10, 20, 30, 40)])
     job.catch_up(inbox.stream)
-    newer, older = (scrape(p + 1, f"u{p}", "s", d, as_pairs(car(0, 0))) for p, d in ((10, 2), (40, 0)))
+    newer, older = (
+        scrape(p + 1, f"u{p}", "s", d, as_pairs(car(0, 0))) for p, d in ((10, 2), (40, 0))
+    )
     (segment,) = job.catch_up(inbox.deliver([newer, older]).stream).collect()
     assert tuple(segment) == ("Alfa_One", 3, 30, 20, 40)
 
@@ -186,7 +190,9 @@ def test_alerts_keep_their_first_model(spark, tmp_path):
 
 def test_rejected_records_and_bad_fetches_are_set_aside(spark, tmp_path):
     landing, details = RecordLanding(spark, f"{tmp_path}/a"), OfferDetails(spark, f"{tmp_path}/b")
-    landing.catch_up(Inbox(spark, tmp_path / "c", schema.SCRAPED_OFFERS).deliver(record_feed()).stream)
+    landing.catch_up(
+        Inbox(spark, tmp_path / "c", schema.SCRAPED_OFFERS).deliver(record_feed()).stream
+    )
     assert set(values(landing.table("accepted"), "status")) == {"ok"}
     assert set(values(landing.table("quarantine"), "status")) == {"failed", "no_url"}
     details.catch_up(Inbox(spark, tmp_path / "d", schema.FETCHES).deliver(page_feed()).stream)
@@ -195,7 +201,9 @@ def test_rejected_records_and_bad_fetches_are_set_aside(spark, tmp_path):
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, files):
-    frame(spark, link_feed(), schema.SEARCH_LINKS).repartition(files).write.parquet(f"{tmp_path}/in")
+    frame(
+        spark, link_feed(), schema.SEARCH_LINKS
+    ).repartition(files).write.parquet(f"{tmp_path}/in")
     job = SearchActivity(spark, f"{tmp_path}/out")
     weeks = job.catch_up(replay_table(spark, f"{tmp_path}/in", schema.SEARCH_LINKS))
     assert sum(values(weeks, "links")) == sum(row["url"] is not None for row in link_feed())
