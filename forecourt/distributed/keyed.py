@@ -78,11 +78,11 @@ def numbered_copies(rows: DataFrame, count: str, number: str, key: str) -> DataF
 
 
 def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash rows that each stand for much work over the full number of shuffle partitions.
+    """Hash rows that each stand for much work over all cores.
 
     Adaptive execution goes by their small size and would give them all to one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,29 +1,31 @@
 """Reposts that no vehicle number or plate gives away.
 
 A reposted car keeps its specifications and its town, has been driven a little further and asks
-a similar price. So each URL is compared with its *predecessor*: the most recent earlier URL with
-the same specifications and location and nearly the same mileage. That is an as-of lookup, and
-no pairs are formed within a group of lookalikes, however large.
+a similar price. So each URL is compared with its *predecessors*: for each nearby mileage, the
+most recent earlier URL with the same fingerprint. Those are as-of lookups, and no pairs are
+formed within a group of lookalikes, however large.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach, first_per_key
 from forecourt.distributed.ordered import greatest_before
 from forecourt.functions.times import whole_days
 from forecourt.operators.integrity import dedupe_offers
 from forecourt.operators.inventory import with_url
-from forecourt.operators.reposts import vehicle_marks
+from forecourt.operators.reposts import MARK_LABELS, reposted_cars, vehicle_marks
 from forecourt.pricing.features import with_features
 from forecourt.schema import HOME_CURRENCY, UNKNOWN_LOCATION
 from forecourt.sources.scratch import materialize
 
-_FINGERPRINT = ["segment", "year", "engine_capacity", "power", "location"]
+# With brand and model these make up a car's fingerprint. One of them may be unknown.
+_TRAITS = ("year", "engine_capacity", "power", "location")
 
-# Sellers often leave these out, so they may be missing on one side but must not disagree.
+# Sellers often leave these out, so all may be missing on one side. They must not disagree.
 _DETAILS = ("fuel", "gearbox", "body")
 
 
@@ -35,79 +37,115 @@ class RepostRules:
     most_mileage_gain: int = 2
     most_days: int = 120
     most_price_factor: float = 1.5
-    # With this many other URLs of the same fingerprint, a match is as likely chance as not.
-    crowd: int = 20
 
 
 def unmarked_reposts(offers: DataFrame, rules: RepostRules = RepostRules()) -> DataFrame:
-    """One row per URL that seems to repost ``previous_url``, with a ``confidence`` from 0 to 1.
+    """One row per URL that seems to repost ``previous_url``, with the evidence for it.
 
-    Two URLs that both show a vehicle number, or both a plate, are never matched here: their
-    marks settle the question. Confidence falls with the number of ``lookalikes``.
+    Reposts that a shared mark already ties to their predecessor are left out. Sellers also change
+    marks, so a match stands even if its ``marks_differ``. A car tends to turn up in the
+    ``same_search`` again, which chance lookalikes seldom do.
     """
-    listings = materialize(_listings(offers), "listings")
-    crowds = listings.groupBy("fingerprint").agg((F.count("*") - 2).alias("lookalikes"))
-    candidates = attach(listings, crowds.where(F.col("lookalikes") >= 0), ["fingerprint"], "inner")
-
     this, previous = F.col("listing"), F.col("previous")
     days = whole_days(previous["first_seen"], this["first_seen"])
     factor = this["price"] / previous["price"]
     objections = [
         days > rules.most_days,
         ~factor.between(1 / rules.most_price_factor, rules.most_price_factor),
-        F.arrays_overlap(this["marks"], previous["marks"]),
-        *[this[name] != previous[name] for name in _DETAILS],
+        *[this[name] != previous[name] for name in (*_TRAITS, *_DETAILS)],
     ]
-    return (
-        _with_predecessor(candidates, rules)
-        .where(~F.greatest(*objections))
-        .select(
-            "url",
-            previous["url"].alias("previous_url"),
-            days.alias("days_between"),
-            (this["mileage"] - previous["mileage"]).alias("mileage_gain"),
-            factor.alias("price_factor"),
-            "lookalikes",
-            (rules.crowd / (rules.crowd + F.col("lookalikes"))).alias("confidence"),
-        )
+    compared, cars = side_by_side(
+        offers.sparkSession,
+        lambda: _with_predecessors(_with_lookalikes(_listings(offers)), rules),
+        lambda: reposted_cars(offers),
+    )
+    both_marked = F.greatest(F.lit(False), *[this[name] & previous[name] for name in MARK_LABELS])
+    same_search = F.coalesce(this["search_url"] == previous["search_url"], F.lit(False))
+    likeliest = [same_search.desc(), F.desc("previous.first_seen"), F.desc("previous.url")]
+    matches = first_per_key(compared.where(~F.greatest(*objections)), ["url"], likeliest)
+    return _across_cars(matches.withColumn("previous_url", previous["url"]), cars).select(
+        "url",
+        "previous_url",
+        days.alias("days_between"),
+        (this["mileage"] - previous["mileage"]).alias("mileage_gain"),
+        factor.alias("price_factor"),
+        same_search.alias("same_search"),
+        both_marked.alias("marks_differ"),
     )
 
 
+def _across_cars(matches: DataFrame, cars: DataFrame) -> DataFrame:
+    """The matches whose two URLs are not known to be one car."""
+    placed = attach(matches, cars.toDF("previous_url", "previous_car"), ["previous_url"])
+    is_known = F.col("car_url") == F.col("previous_car")
+    return attach(placed, cars, ["url"]).where(~is_known.eqNullSafe(True))
+
+
 def _listings(offers: DataFrame) -> DataFrame:
-    """The best row of each URL, if it says enough to be recognised by."""
-    marks = vehicle_marks(offers).groupBy("url").agg(F.collect_set("label").alias("marks"))
+    """The best row of each URL that has a segment, a time and a mileage. Unknowns are null."""
+    shown = [F.bool_or(F.col("label") == label).alias(label) for label in MARK_LABELS]
+    marks = vehicle_marks(offers).groupBy("url").agg(*shown)
     is_priced = (F.col("price") > 0) & (F.upper(F.trim("currency")) == HOME_CURRENCY)
-    price = F.when(is_priced, F.col("price")).alias("price")
-    return (
+    known = {
+        "segment": F.lower(F.replace("brand_model", F.lit(" "))),
+        "price": F.when(is_priced, F.col("price")),
+        "location": F.when(~F.col("location").isin("", UNKNOWN_LOCATION), F.col("location")),
+        **{name: F.nullifzero(name) for name in ("mileage", "engine_capacity", "power")},
+    }
+    listing = F.struct(
+        "first_seen", "url", "search_url", "mileage", "price", *_TRAITS, *_DETAILS, *MARK_LABELS
+    )
+    listings = (
         with_features(dedupe_offers(with_url(offers)))
-        .withColumn("segment", F.lower(F.replace("brand_model", F.lit(" "))))
-        .dropna(subset=[*_FINGERPRINT, "first_seen"])
-        .where((F.col("mileage") > 0) & ~F.col("location").isin("", UNKNOWN_LOCATION))
+        .withColumns(known)
+        .dropna(subset=["brand_model", "first_seen", "mileage"])
         .join(marks, "url", "left")
-        .select(
-            F.xxhash64(*_FINGERPRINT).alias("fingerprint"),
-            "url",
-            F.round(F.col("mileage") / 1000).alias("thousands"),
-            F.struct("first_seen", "url", "mileage", price, "marks", *_DETAILS).alias("listing"),
-        )
+        .select("segment", listing.alias("listing"))
+    )
+    return materialize(listings, "listings")
+
+
+def _with_lookalikes(listings: DataFrame) -> DataFrame:
+    """Each listing once for every ``fingerprint`` under which it may find or be a predecessor.
+
+    Besides its full fingerprint a listing has one without each trait. These count only where a
+    listing that really lacks the trait shares them.
+    """
+    fingerprints = F.array(*map(_fingerprint, (None, *_TRAITS)))
+    printed = listings.select("listing", F.inline(fingerprints)).where("is_known")
+    crowds = (
+        printed.groupBy("fingerprint")
+        .agg(F.count("*").alias("listings"), F.bool_or("is_needed").alias("is_needed"))
+        .where(F.col("is_needed") & (F.col("listings") > 1))
+    )
+    return attach(printed.select("fingerprint", "listing"), crowds, ["fingerprint"], "left_semi")
+
+
+def _fingerprint(without: str | None) -> Column:
+    listing = F.col("listing")
+    traits = [listing[name] for name in _TRAITS if name != without]
+    return F.struct(
+        F.xxhash64(F.lit(without or ""), "segment", *traits).alias("fingerprint"),
+        F.least(*map(F.isnotnull, traits)).alias("is_known"),
+        (listing[without].isNull() if without else F.lit(True)).alias("is_needed"),
     )
 
 
-def _with_predecessor(listings: DataFrame, rules: RepostRules) -> DataFrame:
-    """The listings that have a predecessor, with it as ``previous``.
+def _with_predecessors(candidates: DataFrame, rules: RepostRules) -> DataFrame:
+    """One row for each listing and predecessor, ``previous``.
 
-    A listing is entered once under its own mileage, and asks once under each mileage that its
+    A listing is entered once under its own mileage, and asks once under each mileage that a
     predecessor may have had. At equal times it asks before anything is entered.
     """
     gains = [None, *range(rules.least_mileage_gain, rules.most_mileage_gain + 1)]
-    events = listings.withColumn("gain", F.explode(F.lit(gains))).withColumns(
-        {"thousands": F.col("thousands") - F.zeroifnull("gain"), "enters": F.isnull("gain")}
+    thousands = F.round(F.col("listing.mileage") / 1000) - F.zeroifnull("gain")
+    events = candidates.withColumn("gain", F.explode(F.lit(gains))).withColumns(
+        {"thousands": thousands, "enters": F.isnull("gain"), "url": F.col("listing.url")}
     )
-    answered = greatest_before(
+    return greatest_before(
         events,
         ["fingerprint", "thousands"],
         ["listing.first_seen", "enters", "url"],
         F.when(F.col("enters"), F.col("listing")),
         "previous",
     ).where(~F.col("enters") & F.col("previous").isNotNull())
-    return first_per_key(answered, ["url"], [F.desc("previous.first_seen"), F.desc("previous.url")])

@@ -43,7 +43,7 @@ class CsvExport:
     def write(cls, rows: DataFrame, location: str) -> "CsvExport":
         """Export ``rows`` under their column names, which may differ in case alone."""
         spark = rows.sparkSession
-        with VersionedFolder(spark, location).draft() as draft, _case_sensitive(spark):
+        with VersionedFolder(spark, location).draft() as draft, _exact_names(rows):
             rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_SHEET_ROWS - 1).csv(draft.path)
             draft.note["columns"] = rows.schema.jsonValue()
         return cls(draft)
@@ -75,8 +75,12 @@ class CsvExport:
 
 
 @contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    setting = "spark.sql.caseSensitive"
+def _exact_names(rows: DataFrame) -> Iterator[None]:
+    """Spark writes names that differ in case alone only while the session is case-sensitive."""
+    if len({name.lower() for name in rows.columns}) == len(rows.columns):
+        yield
+        return
+    spark, setting = rows.sparkSession, "spark.sql.caseSensitive"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
     try:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.operators import history, reposts
-from forecourt.operators.lookalikes import unmarked_reposts
+from forecourt.operators.lookalikes import RepostRules, unmarked_reposts
 from forecourt.operators.overlap import search_overlap
 from forecourt.operators.snapshots import Snapshots
 from tests.plain.prices import grouped
@@ -90,8 +90,12 @@ class TestUnmarkedReposts:
         changes = {
             "plain repost": {},
             "details left out": {"fuel": None, "price_raw": "brak", "brand": " ALFA"},
+            "town left out": {"location": schema.UNKNOWN_LOCATION, "model": "Rare"},
+            "power left out": {"power_raw": None},
+            "power and year left out": {"power_raw": None, "year_raw": None},
             "plate against number": {"attributes": pairs(("Numer rejestracyjny", "P1"))},
             "another number": {"attributes": pairs(("VIN", "TEST2"))},
+            "the same number": {"attributes": pairs(("VIN", "TEST1 the same number"))},
             "driven far": {"mileage_raw": "99 000 km"},
             "much later": {"first_seen": day(300)},
             "at the same time": {"first_seen": day(-9)},
@@ -100,16 +104,21 @@ class TestUnmarkedReposts:
             "other engine": {"power_raw": "121 KM"},
         }
         rows = []
-        for town, change in [*changes.items(), (schema.UNKNOWN_LOCATION, {})]:
-            rows.append(car(len(rows), 100, location=town, attributes=pairs(("VIN", "TEST1"))))
+        for town, change in changes.items():
+            first = {"location": town, "attributes": pairs(("VIN", f"TEST1 {town}"))}
+            rows.append(car(len(rows), 100, model=change.get("model", "One")) | first)
             later = {"url": town, "first_seen": day(20), "mileage_raw": "91 200 km"}
             rows.append(car(len(rows), 95, location=town) | later | change)
         found = unmarked_reposts(frame(spark, rows))
         assert values(found, "url", "previous_url", "days_between", "mileage_gain") == [
+            ("another number", "u12", 29, 1200),
             ("details left out", "u2", 29, 1200),
             ("plain repost", "u0", 29, 1200),
-            ("plate against number", "u4", 29, 1200),
+            ("plate against number", "u10", 29, 1200),
+            ("power left out", "u6", 29, 1200),
+            ("town left out", "u4", 29, 1200),
         ]
+        assert values(found.where("marks_differ"), "url") == ["another number"]
 
     def test_accuracy_on_reposts_whose_marks_are_hidden(self, spark, data_root):
         offers = spark.read.parquet(str(data_root / "sf0.1" / "offers.parquet"))
@@ -123,4 +132,10 @@ class TestUnmarkedReposts:
         right = sum(car_of[row.url] == car_of[row.previous_url] for row in matches)
         reposted = len(known) - len(grouped(known, "car_url"))
         assert right / len(matches) > 0.9
-        assert right / reposted > 0.6
+        assert right / reposted > 0.8
+
+    def test_few_matches_are_chance(self, spark, data_root):
+        """No car loses ten thousand kilometres, so matches under that rule are all chance."""
+        offers = spark.read.parquet(str(data_root / "sf0.1" / "offers.parquet"))
+        backwards = RepostRules(least_mileage_gain=-12, most_mileage_gain=-9)
+        assert unmarked_reposts(offers, backwards).count() < 0.05 * unmarked_reposts(offers).count()
