@@ -8,12 +8,12 @@ its owners, which deactivates it unless it lists it again. That sweep is looked
 Runs and URLs are numbered at the outset, so the large steps hash and sort only integers.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach
-from forecourt.distributed.ordered import least_before
+from forecourt.distributed.ordered import least_before, total_before
 from forecourt.operators.inventory import with_url
 from forecourt.operators.snapshots import Snapshots
 from forecourt.sources.scratch import materialize
@@ -41,30 +41,27 @@ def run_counters(
     ``updated_offers`` includes the rows just inserted and ``refreshed_offers`` does not.
     ``inactive_offers`` includes URLs that were inactive already and ``newly_inactive`` does not.
     """
-    key = snapshots.run_key
-    runs = materialize(_numbered_runs(snapshots), "turns")
-    turns = runs.select(*key, "turn")
+    spark, key = offers.sparkSession, snapshots.run_key
+    runs = materialize(_numbered_runs(snapshots), "timelines")
     holdings = materialize(_holdings(offers, attach(admitted, runs, key), runs), "holdings")
     urls = materialize(_numbered_urls(holdings), "urls")
     listings, co_owners = side_by_side(
-        offers.sparkSession,
-        lambda: materialize(_listings(attach(snapshots.sightings, turns, key), urls), "listings"),
+        spark,
+        lambda: materialize(_listings(attach(snapshots.sightings, runs, key), urls), "listings"),
         lambda: materialize(_co_owners(holdings, urls), "co-owners"),
     )
-
-    checks = _sweep_checks(listings, urls, co_owners, runs, few_owners)
+    listed, checks = side_by_side(
+        spark,
+        lambda: _listing_counts(runs, listings, holdings),
+        lambda: _sweep_checks(listings, urls, co_owners, runs, few_owners),
+    )
     swept = checks.groupBy("turn").agg(
         F.count_if("listed").alias("own_urls_listed"),
         F.count_if(~F.col("listed")).alias("newly_inactive"),
     )
-    at_start = holdings.where(F.col("since").isNull()).groupBy("timeline").count()
-    counted = runs.join(_listing_counts(listings), "turn", "left").join(swept, "turn", "left")
-
-    # One row per run of a single search: the calendar bounds this window, not the data volume.
-    so_far = Window.partitionBy("search_url").orderBy("turn")
-    unlisted = F.col("count") + F.sum("new_urls").over(so_far) - F.col("own_urls_listed")
+    unlisted = F.col("own_urls") - F.col("own_urls_listed")
     return (
-        attach(counted, at_start, ["timeline"])
+        listed.join(swept, "turn", "left")
         .fillna(0)
         .withColumn("refreshed_offers", F.col("updated_offers") - F.col("new_offers"))
         .withColumn("inactive_offers", F.when(F.col("is_complete"), unlisted).otherwise(0))
@@ -74,12 +71,10 @@ def run_counters(
 
 def _numbered_runs(snapshots: Snapshots) -> DataFrame:
     """Each run with its ``turn``, a number that rises from run to run, and its ``timeline``."""
-    first_sweep = F.min(F.when(F.col("is_complete"), F.col("turn")))
-    return (
-        snapshots.runs.orderBy(*snapshots.run_key)
-        .withColumn("turn", F.monotonically_increasing_id())
-        .withColumn("timeline", first_sweep.over(Window.partitionBy("search_url")))
-    )
+    in_order = snapshots.runs.orderBy(*snapshots.run_key)
+    runs = materialize(in_order.withColumn("turn", F.monotonically_increasing_id()), "turns")
+    first_sweeps = runs.where("is_complete").groupBy("search_url").agg(F.min("turn"))
+    return attach(runs, first_sweeps.toDF("search_url", "timeline"), ["search_url"])
 
 
 def _holdings(offers: DataFrame, admitted: DataFrame, runs: DataFrame) -> DataFrame:
@@ -130,15 +125,21 @@ def _listings(sightings: DataFrame, urls: DataFrame) -> DataFrame:
     )
 
 
-def _listing_counts(listings: DataFrame) -> DataFrame:
+def _listing_counts(runs: DataFrame, listings: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each run with what its links count for, and the ``own_urls`` of its search after them."""
     links, inserts, is_stored = F.col("links"), F.col("inserts"), F.col("url_id").isNotNull()
-    return listings.groupBy("turn").agg(
+    counts = listings.groupBy("turn").agg(
         F.sum(links).alias("total_found"),
         F.sum(F.when(inserts, links)).alias("new_offers"),
         F.sum(F.when(~is_stored, links)).alias("failed_scrapes"),
         F.sum(F.when(is_stored, F.col("rows"))).alias("updated_offers"),
-        F.count_if(inserts).alias("new_urls"),
+        F.count_if(inserts).alias("gained"),
     )
+    counted = runs.join(counts, "turn", "left")
+    counted = total_before(counted, ["timeline"], ["turn"], F.col("gained"), "gained_before")
+    at_start = holdings.where(F.col("since").isNull()).groupBy("timeline").count()
+    own_urls = F.zeroifnull("count") + F.col("gained_before") + F.zeroifnull("gained")
+    return attach(counted, at_start, ["timeline"]).withColumn("own_urls", own_urls)
 
 
 def _sweep_checks(

@@ -12,7 +12,7 @@ from forecourt.sources.files import SharedPath
 
 # Inputs between these sizes are worth a shuffle to put every core to work.
 _TINY_INPUT_BYTES = 256 * 2**10
-_SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
+_SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:

@@ -26,6 +26,8 @@ class StoreFollower(StreamJob):
     rows can only improve: the runs, each URL's last listing, and each new URL's first listing
     that has a record. The changes follow from these. They are published beside the store's
     offers, which are not rewritten.
+
+    ``scraped`` is read once, at the start: a run inserts only what has a record by then.
     """
 
     def __init__(self, store: OfferStore, scraped: DataFrame):
