@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schema
 from forecourt.errors import ForecourtError
+from forecourt.operators.integrity import number_new_rows
 from forecourt.operators.inventory import active_offers
 from forecourt.operators.records import offers_from_records
 from forecourt.pages.results import request_now
 from forecourt.plans import export, maintenance, merges, modelling, pricing, update
 from forecourt.plans.result import JobResult
 from forecourt.pricing import deals
+from forecourt.pricing.brands import BrandModels
+from forecourt.pricing.curved import CurvedPriceModel
 from forecourt.pricing.features import MODEL_FEATURES, PRICING_YEAR
 from forecourt.pricing.market import Market
-from forecourt.pricing.model import PriceModel
+from forecourt.pricing.model import RATING_COLUMNS, PriceModel
 from forecourt.queries.catalog import all_queries
 from forecourt.session import build_session
 from forecourt.sources.exports import CsvExport
@@ -41,11 +44,14 @@ _INPUT_SCHEMAS = {
     "offer_pages": schema.FETCHES,
 }
 
+_MODEL_KINDS = {"linear": PriceModel, "curved": CurvedPriceModel, "per-brand": BrandModels}
+
 _OPTIONS = {
     "--store": {"required": True, "help": "location of the offer store"},
     "--seed": {"help": "Parquet table of offers with which a new store starts"},
     "--output": {"required": True, "help": "folder that receives a new version of the output"},
     "--model": {"required": True, "help": "location of the saved price model"},
+    "--kind": {"choices": _MODEL_KINDS, "default": "linear", "help": "kind of price model"},
     "--links": {"required": True, "help": "Parquet feed of search links"},
     "--records": {"required": True, "help": "Parquet feed of scraped records"},
     "--result-pages": {"required": True, "help": "Parquet table of fetched result pages"},
@@ -57,13 +63,14 @@ _OPTIONS = {
     "--dry-run": {"action": "store_true", "help": "only show what would be removed"},
     "--include-inactive": {"action": "store_true", "help": "export vanished offers too"},
     "--latest-only": {"action": "store_true", "help": "apply only each search's latest run"},
+    "--number-rows": {"action": "store_true", "help": "give inserted rows a row_id"},
     "--old": {"type": int, "required": True, "help": "version number; 0 is the seed"},
     "--new": {"type": int, "help": "version number (default: the current one)"},
     "--top": {"type": int, "default": deals.TOP_DEALS, "help": "number of top deals to show"},
     "--pricing-year": {"type": int, "default": PRICING_YEAR, "help": "year from which ages count"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
-    "--data": {"required": True, "help": "folder with the input tables as <name>.parquet"},
+    "--data": {"required": True, "help": "folder of input tables; 'offers' may be a store"},
     "--save": {"help": "new folder in which to save the result as Parquet"},
 }
 _STORE = ("--store", "--seed")
@@ -91,8 +98,9 @@ class Invocation:
         searches = request_now(self.spark, urls) if urls else self.table("searches")
         return searches, self.table("result_pages"), self.table("offer_pages")
 
-    def market(self) -> Market:
-        return Market(active_offers(self.store.read()), MODEL_FEATURES, self.args.pricing_year)
+    def market(self, *columns: str) -> Market:
+        active = active_offers(self.store.read())
+        return Market(active, [*columns, *MODEL_FEATURES], self.args.pricing_year)
 
     def follow(self, job: StreamJob, option: str) -> JobResult:
         stream = watch_folder(self.spark, getattr(self.args, option), _INPUT_SCHEMAS[option])
@@ -162,10 +170,11 @@ def _cleanup(run: Invocation) -> JobResult:
     return job(run.store)
 
 
-@_command("save", *_STORE)
+@_command("save", *_STORE, "--number-rows")
 def _save(run: Invocation) -> JobResult:
     """Rewrite the store in full, most recently seen offers first."""
-    return maintenance.save_store(run.store)
+    numbered = number_new_rows(run.store.read()) if run.args.number_rows else None
+    return maintenance.save_store(run.store, numbered)
 
 
 @_command("diff", *_STORE, "--old", "--new")
@@ -205,19 +214,26 @@ def _pricing(run: Invocation) -> JobResult:
     return pricing.price_store(run.store, run.args.output, run.args.top, run.args.pricing_year)
 
 
-@_command("train", *_STORE, "--model", "--pricing-year")
+@_command("train", *_STORE, "--model", "--kind", "--pricing-year")
 def _train(run: Invocation) -> JobResult:
-    """Fit the price model and save it."""
+    """Fit a price model and save it."""
+    if run.args.kind == "per-brand":
+        return modelling.train_brand_models(run.store.read(), run.args.model, run.args.pricing_year)
+    if run.args.kind == "curved":
+        return modelling.train_curved_model(run.market("row_id", "url"), run.args.model)
     return modelling.train_model(run.market(), run.args.model)
 
 
-@_command("rate", "--model", "--records", "--output")
+@_command("rate", "--model", "--kind", "--records", "--output")
 def _rate(run: Invocation) -> JobResult:
     """Rate scraped records with a saved model and export them."""
-    model = PriceModel.load(run.spark, run.args.model)
-    batch = offers_from_records(run.table("records"))
-    rated = deals.best_first(pricing.rate_batch(model, batch, ["scrape_id", "url"]))
-    return JobResult("rate", rated, written_to=CsvExport.write(rated, run.args.output).path)
+    batch, identity = offers_from_records(run.table("records")), ["scrape_id", "url"]
+    model = _MODEL_KINDS[run.args.kind].load(run.spark, run.args.model)
+    per_brand = isinstance(model, BrandModels)
+    rated = model.rate(batch) if per_brand else pricing.rate_batch(model, batch, identity)
+    shown = [*identity, "brand_model", *MODEL_FEATURES, "price", *RATING_COLUMNS]
+    rows = deals.best_first(rated.select(*shown))
+    return JobResult("rate", rows, written_to=CsvExport.write(rows, run.args.output).path)
 
 
 @_command("routine", *_STORE, "--links", "--records", "--output", "--pricing-year")

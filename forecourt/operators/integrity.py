@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach, first_per_key
+from forecourt.distributed.ordered import total_before
 from forecourt.functions.display import shortened
 from forecourt.operators.inventory import with_url
 from forecourt.sources.scratch import materialize
@@ -71,6 +72,15 @@ def cleanup_preview(offers: DataFrame) -> DataFrame:
     return attach(numbered, winners, ["url"]).select(*repeated.columns, would_remove)
 
 
+def number_new_rows(offers: DataFrame) -> DataFrame:
+    """Give the rows that updates inserted the next free ``row_id`` values, oldest first."""
+    is_new = F.col("row_id").isNull()
+    next_free = offers.agg(F.zeroifnull(F.max("row_id")) + 1).first()[0]
+    counted = total_before(offers.where(is_new), [], ["first_seen", "url"], F.lit(1), "row_id")
+    numbered = counted.withColumn("row_id", F.col("row_id") + next_free)
+    return offers.where(~is_new).unionByName(numbered)
+
+
 def violations(offers: DataFrame) -> DataFrame:
     """One row for each problem in a row's tracking columns that would mislead an update."""
     first_seen, last_seen = F.col("first_seen"), F.col("last_seen")

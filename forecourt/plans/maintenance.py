@@ -37,14 +37,17 @@ def preview_cleanup(store: OfferStore) -> JobResult:
     return JobResult("cleanup preview", integrity.cleanup_preview(offers), totals)
 
 
-def clean_store(store: OfferStore) -> JobResult:
-    """Keep the best row of each URL. A store without repeated URLs is not rewritten."""
+def clean_store(store: OfferStore, ordered: bool = True) -> JobResult:
+    """Keep the best row of each URL. A store without repeated URLs is not rewritten.
+
+    Without ``ordered`` the kept rows are not sorted by ``last_seen``, which saves a shuffle.
+    """
     offers = store.read()
     figures = {"removed_rows": integrity.duplicate_count(offers).first()[0]}
     if not figures["removed_rows"]:
         return JobResult("cleanup", offers, figures)
     with store.draft() as draft:
-        kept = store.write_offers(draft, integrity.dedupe_offers(offers), ordered=True)
+        kept = store.write_offers(draft, integrity.dedupe_offers(offers), ordered)
     return JobResult("cleanup", kept, figures, written_to=draft.path)
 
 

@@ -86,7 +86,7 @@ def train_curved_model(market: Market, output: str) -> JobResult:
     """
     spark = market.valid.sparkSession
     fitting = market.training.where(fold_number() != 0)
-    CurvedPriceModel.train(fitting).save(spark, output)
+    CurvedPriceModel.train(fitting, market.pricing_year).save(spark, output)
     model = CurvedPriceModel.load(spark, output)
     held_out = model.predict(market.training.where(fold_number() == 0))
 

@@ -15,6 +15,7 @@ from forecourt.plans.maintenance import clean_store
 from forecourt.plans.result import JobResult, figures_of
 from forecourt.plans.update import INSERTED_URLS, apply_backlog, update_from_pages
 from forecourt.pricing import deals
+from forecourt.pricing.curved import CurvedPriceModel
 from forecourt.pricing.features import FEATURES, MODEL_FEATURES, PRICING_YEAR
 from forecourt.pricing.market import Market
 from forecourt.pricing.model import RATING_COLUMNS, PriceModel, rate_by_average
@@ -30,7 +31,9 @@ def rate_active_offers(
     return PriceModel.train(market).rate(market.training)
 
 
-def rate_batch(model: PriceModel, batch: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def rate_batch(
+    model: PriceModel | CurvedPriceModel, batch: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
     """Rate new offers with a trained model, against the batch's own bounds and averages.
 
     An offer whose segment is too small in the batch stays, without a score, as overpriced.
@@ -84,7 +87,8 @@ def refresh_and_rate(
     Each stage does nothing when its work is already published, so after a stop the routine is
     simply started again. ``is_new`` marks the offers that the latest backlog inserted.
     """
-    figures = apply_backlog(store, links, scraped).figures | clean_store(store).figures
+    update = apply_backlog(store, links, scraped)
+    figures = update.figures | clean_store(store, ordered=False).figures
     offers = store.read()
     if duplicate_count(offers).first()[0]:
         raise ForecourtError("The store still has repeated URLs after the cleanup.")
@@ -106,8 +110,8 @@ def shortlist_new_deals(
     pricing_year: int = PRICING_YEAR,
 ) -> JobResult:
     """Update from stored pages, clean up, refit and export the good deals among the new offers."""
-    update = update_from_pages(store, searches, result_pages, offer_pages, layout)
-    figures = update.figures | clean_store(store).figures
+    update = update_from_pages(store, searches, result_pages, offer_pages, layout, count=False)
+    figures = update.figures | clean_store(store, ordered=False).figures
     kept = ["url", "search_url", "title", "location"]
     rated = rate_active_offers(_with_is_new(store.read(), store), [*kept, "is_new"], pricing_year)
     shortlist = deals.good_deals(rated.where("is_new"))

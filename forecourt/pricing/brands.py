@@ -71,8 +71,8 @@ class BrandModels:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "BrandModels":
         saved = VersionedFolder(spark, location).current()
-        if not saved.number:
-            raise FileNotFoundError(f"{location} holds no price models")
+        if "models" not in saved.tables:
+            raise FileNotFoundError(f"{location} holds no price models per brand")
         return cls(saved.read("models"), saved.read("segments"), saved.note["pricing_year"])
 
     def save(self, location: str) -> None:

@@ -11,8 +11,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.pricing.features import CATEGORICAL_FEATURES
-from forecourt.pricing.model import require_fit
+from forecourt.pricing.features import CATEGORICAL_FEATURES, PRICING_YEAR
+from forecourt.pricing.model import require_fit, with_rating
 from forecourt.pricing.regression import Design, LeastSquares, LinearFit
 from forecourt.sources.versions import VersionedFolder
 
@@ -27,24 +27,33 @@ _LOG_RATIO_LIMIT = 3.0
 
 @dataclass(frozen=True)
 class CurvedPriceModel:
+    """A fit of the logarithm of ``price_ratio``."""
+
     fit: LinearFit
+    pricing_year: int = PRICING_YEAR
 
     @classmethod
-    def train(cls, training: DataFrame) -> "CurvedPriceModel":
+    def train(cls, training: DataFrame, pricing_year: int = PRICING_YEAR) -> "CurvedPriceModel":
         rows = training.withColumns({**_basis(), "log_ratio": F.log("price_ratio")})
         # The logarithm magnifies token prices, so they weigh as little as they are worth.
         weight = F.least("price_ratio", F.lit(1.0))
-        return cls(require_fit(LeastSquares(rows, _design(), weight).solve(_RIDGE_PENALTY)))
+        fit = LeastSquares(rows, _design(), weight).solve(_RIDGE_PENALTY)
+        return cls(require_fit(fit), pricing_year)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "CurvedPriceModel":
-        saved = VersionedFolder(spark, location).current()
-        if not saved.number:
-            raise FileNotFoundError(f"{location} holds no price model")
-        return cls(LinearFit(**saved.note["curved_fit"]))
+        note = VersionedFolder(spark, location).current().note
+        if "curved_fit" not in note:
+            raise FileNotFoundError(f"{location} holds no price model of the curved kind")
+        return cls(LinearFit(**note["curved_fit"]), note["pricing_year"])
 
     def save(self, spark: SparkSession, location: str) -> None:
-        VersionedFolder(spark, location).publish({"curved_fit": asdict(self.fit)})
+        note = {"curved_fit": asdict(self.fit), "pricing_year": self.pricing_year}
+        VersionedFolder(spark, location).publish(note)
+
+    def rate(self, targets: DataFrame) -> DataFrame:
+        """Rate the ``targets`` of any ``Market``, against that market's averages."""
+        return with_rating(self.predict(targets))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_ratio``, which is positive and finite for any valid offer."""

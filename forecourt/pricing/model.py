@@ -48,8 +48,8 @@ class PriceModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "PriceModel":
         saved = VersionedFolder(spark, location).current()
-        if not saved.number:
-            raise FileNotFoundError(f"{location} holds no price model")
+        if "fit" not in saved.note:
+            raise FileNotFoundError(f"{location} holds no price model of the linear kind")
         fit, bounds = LinearFit(**saved.note["fit"]), PriceBounds(**saved.note["bounds"])
         return cls(fit, bounds, saved.read("segments"), saved.note["pricing_year"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.distributed.keyed import attach
 from forecourt.distributed.neighbours import nearest_neighbours
 from forecourt.distributed.quantiles import quantiles_by, value_counts
+from forecourt.errors import ForecourtError
 from forecourt.functions.times import month_start
 from forecourt.pricing.encoding import learn_scaling, scale_features
 from forecourt.pricing.market import MIN_SEGMENT_OFFERS
@@ -70,6 +71,8 @@ def comparable_offers(training: DataFrame, count: int = COMPARABLES) -> DataFram
 
     Other rows of the same URL are no comparison. ``row_id`` must identify the rows.
     """
+    if not training.where(F.col("row_id").isNull()).isEmpty():
+        raise ForecourtError("Some offers have no row_id yet; run `save --number-rows` first.")
     scaled = scale_features(training, learn_scaling(training))
     axes = ("age_z", "mileage_z", "power_z")
     nearest = nearest_neighbours(scaled, "row_id", "brand_model", axes, "url", count)

@@ -1,7 +1,7 @@
 """Every job and report as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the input tables as ``<name>.parquet`` and is only read. Jobs that publish
-something do so in scratch space, so these functions suit trials and ad-hoc analysis. To keep the
+``data_dir`` holds the input tables, as ``Dataset`` describes, and is only read. Jobs that
+publish do so in scratch space, so these functions suit trials and ad-hoc analysis. To keep the
 output, call the same jobs in ``forecourt.plans`` or ``forecourt.streaming`` with locations of
 your own.
 

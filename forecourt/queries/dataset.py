@@ -9,6 +9,7 @@ from forecourt import schema
 from forecourt.operators.inventory import active_offers
 from forecourt.operators.snapshots import Snapshots
 from forecourt.pricing.market import Market
+from forecourt.sources.files import SharedPath
 from forecourt.sources.scratch import scratch_location
 from forecourt.sources.store import OfferStore
 from forecourt.sources.tables import read_table
@@ -27,6 +28,8 @@ TABLES: dict[str, StructType] = {
 
 
 class Dataset:
+    """Tables named ``<name>.parquet`` or just ``<name>``; ``offers`` may also be a store."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
@@ -58,4 +61,5 @@ class Dataset:
         return scratch_location(self.spark, name)
 
     def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        bare, suffixed = f"{self._data_dir}/{name}", f"{self._data_dir}/{name}.parquet"
+        return suffixed if SharedPath(self.spark, suffixed).exists() else bare

@@ -1,8 +1,10 @@
 """The offer store: one table of all offers ever seen, kept as numbered versions."""
 
+import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,16 @@ from forecourt.sources.versions import Version, VersionedFolder
 
 _OFFERS, _ADDED, _VERDICTS = "offers", "added", "verdicts"
 
+_log = logging.getLogger("forecourt")
+
 
 class OfferStore:
     """The store at ``location``.
 
     Until the first version is published the store shows ``seed``, a plain Parquet table of
-    offers that is never changed. ``location`` may itself be such a table, for jobs that only
-    read. An absent store is empty; one that cannot be read raises an error, since treating it
-    as empty would make the next version lose every offer.
+    offers or another store, which is only read. ``location`` may itself be a plain table, for
+    jobs that write nothing. An absent store is empty; one that cannot be read raises an error,
+    since treating it as empty would make the next version lose every offer.
     """
 
     def __init__(self, spark: SparkSession, location: str, seed: str | None = None):
@@ -51,14 +55,14 @@ class OfferStore:
         """The offers as last written in full, without rows added or restamped since."""
         if _OFFERS in version.tables:
             return version.read(_OFFERS).select(*schema.OFFERS.names)
-        seed = version.note.get("seed", self._seed)
-        return self._own_seed.offers if seed == self._seed else _Seed(self.spark, seed).offers
+        return self._seed_of(version).offers
 
     def missing_columns(self) -> set[str]:
         """Text columns that the stored table does not have; ``read`` shows them as nulls."""
-        if _OFFERS in self.versions.current().tables:
+        version = self.versions.current()
+        if _OFFERS in version.tables:
             return set()
-        return set(schema.TEXT_COLUMNS) - self._own_seed.columns
+        return set(schema.TEXT_COLUMNS).difference(self._seed_of(version).columns)
 
     def writable_location(self) -> str:
         if self._is_plain_table:
@@ -94,7 +98,7 @@ class OfferStore:
     def write_changes(self, draft: Version, added: DataFrame, verdicts: DataFrame) -> None:
         """Record all rows added and URLs restamped since the last full write."""
         if _OFFERS not in draft.tables:
-            draft.note.setdefault("seed", self._seed)
+            draft.note["seed"] = self._seed_of(draft).path
         draft.write_all(**{_ADDED: added, _VERDICTS: verdicts})
 
     def publish(self, offers: DataFrame, ordered: bool = False) -> DataFrame:
@@ -102,26 +106,38 @@ class OfferStore:
         with self.draft() as draft:
             return self.write_offers(draft, offers, ordered)
 
+    def _seed_of(self, version: Version) -> "_Seed":
+        """A version that builds on a seed names it, and is unreadable if that seed is gone."""
+        if "seed" in version.note:
+            return _read_seed(self.spark, version.note["seed"])
+        return self._own_seed
+
     @cached_property
     def _own_seed(self) -> "_Seed":
-        return _Seed(self.spark, self._seed)
-
-
-class _Seed:
-    """A plain Parquet table of offers, which may lack some of the store's columns."""
-
-    def __init__(self, spark: SparkSession, path: str | None):
-        if path is None or not SharedPath(spark, path).exists():
-            self.columns = set(schema.OFFERS.names)
-            self.offers = empty_table(spark, schema.OFFERS)
-            return
-        self.columns = set(spark.read.parquet(path).columns)
-        if self.columns.isdisjoint(schema.OFFERS.names):
-            raise MissingColumnsError(f"{path} has none of the columns of an offer store.")
-        now = utc_now()
-        defaults = {"is_active": F.lit(True), "first_seen": now, "last_seen": now}
-        self.offers = (
-            spark.read.schema(schema.OFFERS)
-            .parquet(path)
-            .withColumns({name: c for name, c in defaults.items() if name not in self.columns})
-        )
+        if self._seed and SharedPath(self.spark, self._seed).exists():
+            return _read_seed(self.spark, self._seed)
+        _log.warning("No offers at %s; starting with none.", self._seed or self.versions.location)
+        return _read_seed(self.spark, None)
+
+
+class _Seed(NamedTuple):
+    """The offers with which a store starts, and which of its columns they really have."""
+
+    path: str | None
+    offers: DataFrame
+    columns: Sequence[str] = schema.OFFERS.names
+
+
+def _read_seed(spark: SparkSession, path: str | None) -> _Seed:
+    if path is None:
+        return _Seed(path, empty_table(spark, schema.OFFERS))
+    if VersionedFolder(spark, path).current().number:
+        return _Seed(path, OfferStore(spark, path).read())
+    columns = spark.read.parquet(path).columns
+    if set(columns).isdisjoint(schema.OFFERS.names):
+        raise MissingColumnsError(f"{path} has none of the columns of an offer store.")
+    now = utc_now()
+    defaults = {"is_active": F.lit(True), "first_seen": now, "last_seen": now}
+    absent = {name: default for name, default in defaults.items() if name not in columns}
+    offers = spark.read.schema(schema.OFFERS).parquet(path).withColumns(absent)
+    return _Seed(path, offers, columns)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +28,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Spark would read an absent column as nulls. A feed without URLs would then look like empty
     result lists and deactivate every offer, so absent columns stop the job instead.
     """
-    require_columns(spark.read.parquet(path), schema.names, path)
+    try:
+        as_stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"{path} holds no Parquet table") from error
+    require_columns(as_stored, schema.names, path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -49,9 +49,29 @@ def test_updating_one_search_by_its_url(run, spark, tmp_path, data_root):
     assert OfferStore(spark, tmp_path / "store").read().select("last_seen").distinct().count() == 1
 
 
-def test_training_and_rating_apart(run):
-    assert "r2" in run(f"train {STORE} --model {{out}}/model")
-    assert "deal_category" in run(f"rate --model {{out}}/model {RECORDS} --output {{out}}/rated")
+@pytest.mark.parametrize("kind", ["linear", "curved", "per-brand"])
+def test_training_and_rating_apart(run, kind):
+    rate = f"rate --model {{out}}/model {RECORDS} --output {{out}}/rated --kind"
+    fit_figure = "curved_mae" if kind == "curved" else "r2"
+    assert fit_figure in run(f"train {STORE} --model {{out}}/model --kind {kind}")
+    assert "Excellent Deal" in run(f"{rate} {kind}")
+    other_kind = "curved" if kind == "linear" else "linear"
+    assert "holds no price model" in run(f"{rate} {other_kind}", status=1)
+
+
+def test_reports_run_on_a_live_store_once_its_new_rows_are_numbered(run, spark, tmp_path):
+    run(f"add --store {{out}}/offers --seed {{in}}/offers.parquet {RECORDS}")
+    stored = OfferStore(spark, tmp_path / "offers").read().count()
+    assert f"{stored}|" in run("query offer_stats --data {out}")
+    assert "--number-rows" in run("query comparable_offers --data {out}", status=1)
+    run("save --store {out}/offers --number-rows --show 0")
+    assert "other_price" in run("query comparable_offers --data {out}")
+
+
+def test_mistyped_paths_do_not_pass_unnoticed(run, caplog):
+    assert "holds no Parquet table" in run(f"refresh {STORE} --links {{out}}/typo", status=1)
+    run("verify --store {out}/typo")
+    assert "starting with none" in caplog.text
 
 
 @pytest.mark.parametrize(

@@ -163,9 +163,8 @@ class TestSavedModels:
         levels = VersionedFolder(spark, tmp_path).current().read("levels")
         later = frame(spark, [car(1, 1, brand="Unseen", fuel=None, gearbox=None, body="null")])
         row = encoding.encode_categories(later, levels).first()
-        assert (
-            row.brand_slot, row.fuel_slot, row.gearbox_slot, row.body_slot
-        ) == (None, 9, None, 14)
+        slots = row.brand_slot, row.fuel_slot, row.gearbox_slot, row.body_slot
+        assert slots == (None, 9, None, 14)
         assert row.slot_count == 15
 
     def test_saved_scaling_serves_later_batches(self, spark, tmp_path):
@@ -181,9 +180,8 @@ class TestSavedModels:
     @pytest.mark.parametrize("max_cells_per_task", [5, 1000])
     def test_each_brand_is_rated_by_its_own_model(self, spark, tmp_path, cars, max_cells_per_task):
         offers = frame(spark, cars)
-        BrandModels.train(
-            valid_offers(offers), max_cells_per_task=max_cells_per_task
-        ).save(tmp_path)
+        trained = BrandModels.train(valid_offers(offers), max_cells_per_task=max_cells_per_task)
+        trained.save(tmp_path)
         brands = [rows for rows in plain.grouped(cars, "brand").values() if len(rows) >= 30]
         expected = [row for rows in brands for row in plain.rate_store(rows)]
         rated = BrandModels.load(spark, tmp_path).rate(offers)
@@ -206,9 +204,8 @@ class TestJobs:
         assert [row.value_score for row in exported] == sorted(
             (r.value_score for r in exported), reverse=True
         )
-        assert [
-            row.url for row in result.reports["top_deals"].collect()
-        ] == [r.url for r in exported[:4]]
+        top = result.reports["top_deals"].collect()
+        assert [row.url for row in top] == [r.url for r in exported[:4]]
         assert result.reports["best_deal"].first().url == exported[0].url
         assert sum(values(result.reports["distribution"], "offer_count")) == len(exported)
         assert result.figures["n_samples"] == result.figures["total_offers"] == len(exported)

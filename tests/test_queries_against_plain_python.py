@@ -409,9 +409,8 @@ class TestPriceStatistics:
                 chosen = [places[other["other_row_id"]] for other in given]
                 assert len(set(chosen)) == len(chosen) == len(nearest)
                 assert np.allclose([column(given, "distance"), distances[chosen]], nearest)
-                assert [
-                    other["other_price"] for other in given
-                ] == [rows[j]["price"] for j in chosen]
+                other_prices = [other["other_price"] for other in given]
+                assert other_prices == [rows[j]["price"] for j in chosen]
 
     def test_running_segment_prices(self, spark, data_dir):
         records = plain.from_records(table(data_dir, "scraped_offers"))
@@ -426,8 +425,7 @@ class TestPriceStatistics:
 
     @staticmethod
     def _is_near(estimate, asked, probability, slack):
-        ranks = np.floor((probability - slack) * len(asked)), np.ceil(
-            (probability + slack) * len(asked)
-        ) + 1
+        count = len(asked)
+        ranks = np.floor((probability - slack) * count), np.ceil((probability + slack) * count) + 1
         low, high = np.sort(asked)[np.clip(ranks, 1, len(asked)).astype(int) - 1]
         return low <= estimate <= high

@@ -84,9 +84,8 @@ class TestLoading:
             OfferStore(spark, tmp_path / "offers.parquet").read()
 
     def test_missing_tracking_columns_get_defaults(self, spark, tmp_path):
-        frame(
-            spark, [offer(1, "a", title="t")]
-        ).select("url", "title").write.parquet(f"{tmp_path}/p")
+        sparse = frame(spark, [offer(1, "a", title="t")]).select("url", "title")
+        sparse.write.parquet(f"{tmp_path}/p")
         store = OfferStore(spark, tmp_path / "p")
         row = store.read().first()
         assert (row.title, row.is_active, row.search_url, row.brand) == ("t", True, None, None)
@@ -144,6 +143,11 @@ class TestUpkeep:
         preview = integrity.cleanup_preview(frame(spark, [offer(None, "a")] * 3))
         assert values(preview, "would_remove") == [False, True, True]
 
+    def test_new_rows_get_the_next_free_numbers(self, spark, many_partitions):
+        new = [offer(None, "b"), offer(None, "b"), offer(None, "z", first_seen=day(-20))]
+        numbered = integrity.number_new_rows(frame(spark, [offer(4, "a"), *new]))
+        assert values(numbered, "row_id", "url") == [(4, "a"), (5, "z"), (6, "b"), (7, "b")]
+
     def test_saved_files_are_ordered_by_name(self, store, many_partitions):
         saved = maintenance.save_store(store)
         assert len(store.read().inputFiles()) > 2

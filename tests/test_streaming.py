@@ -4,7 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from forecourt import schema
 from forecourt.plans.maintenance import clean_store
@@ -151,6 +151,14 @@ class TestStoreFollower:
         assert active == [["a"], ["a", "b"], ["a", "b", "c"]]
         assert store.read().where("url = 'c'").first().last_seen == day(-1)
 
+    def test_a_store_whose_seed_is_gone_is_not_taken_for_empty(self, spark, tmp_path):
+        store = seeded_store(spark, tmp_path, [offer(1, "a")])
+        inbox = Inbox(spark, tmp_path / "links", schema.SEARCH_LINKS).deliver([link("s", 1, "a")])
+        StoreFollower(store, frame(spark, [], schema.SCRAPED_OFFERS)).catch_up(inbox.stream)
+        (tmp_path / "seed.parquet").unlink()
+        with pytest.raises(AnalysisException, match="seed.parquet"):
+            OfferStore(spark, store.versions.location).read()
+
     def test_a_cleanup_between_batches_is_kept(self, spark, tmp_path):
         store = seeded_store(spark, tmp_path, [offer(1, "a"), offer(2, "a")])
         records = [scrape(1, "new", "s", 1, as_pairs(car(0, 1)))]
@@ -201,9 +209,8 @@ def test_rejected_records_and_bad_fetches_are_set_aside(spark, tmp_path):
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, files):
-    frame(
-        spark, link_feed(), schema.SEARCH_LINKS
-    ).repartition(files).write.parquet(f"{tmp_path}/in")
+    links = frame(spark, link_feed(), schema.SEARCH_LINKS)
+    links.repartition(files).write.parquet(f"{tmp_path}/in")
     job = SearchActivity(spark, f"{tmp_path}/out")
     weeks = job.catch_up(replay_table(spark, f"{tmp_path}/in", schema.SEARCH_LINKS))
     assert sum(values(weeks, "links")) == sum(row["url"] is not None for row in link_feed())
