@@ -69,7 +69,7 @@ _OPTIONS = {
     "--top": {"type": int, "default": deals.TOP_DEALS, "help": "number of top deals to show"},
     "--pricing-year": {"type": int, "default": PRICING_YEAR, "help": "year from which ages count"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
-    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of the queries below"},
     "--data": {"required": True, "help": "folder of input tables; 'offers' may be a store"},
     "--save": {"help": "new folder in which to save the result as Parquet"},
 }
@@ -334,6 +334,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--width", type=int, default=60, help="characters per cell; 0 for all")
         sub.add_argument("--master", help="Spark master, if spark-submit has not set one")
         sub.add_argument("--verbose", action="store_true", help="log each stage's figures")
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "queries:\n" + "\n".join(
+        f"  {name:24}{query.__doc__}" for name, query in all_queries().items()
+    )
     return parser
 
 
