@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach
 from forecourt.errors import ForecourtError, NoUsableOffersError
 from forecourt.operators.integrity import duplicate_count
@@ -50,7 +49,8 @@ def price_store(
     """Fit the price model, rate the active offers and export them as CSV, best deal first.
 
     The figures describe the fit and its data. The reports ``top_deals``, ``distribution`` and
-    ``best_deal`` come from the same fit. Without active offers nothing is written.
+    ``best_deal`` come from the same fit. All are kept with the export. Without active offers
+    nothing is written.
     """
     active = active_offers(store.read())
     stored = [name for name in deals.EXPORT_COLUMNS if name in active.columns]
@@ -61,18 +61,22 @@ def price_store(
     model = PriceModel.train(market)
     rated = model.rate(market.training)
     rows = deals.for_export(rated.drop(*store.missing_columns()))
-    export, metrics, summary = side_by_side(
-        store.spark,
-        lambda: CsvExport.write(rows, output),
-        lambda: figures_of(model.metrics(market.training)),
-        lambda: figures_of(deals.market_summary(market)),
+    export = CsvExport.write(
+        rows,
+        output,
+        metrics=model.metrics(market.training),
+        summary=deals.market_summary(market),
+        top_deals=deals.top_deals(rated, max(top, 1)),
+        distribution=deals.deal_distribution(rated),
     )
+    figures = figures_of(export.report("metrics")) | figures_of(export.report("summary"))
+    leaders, rank = export.report("top_deals"), F.col("deal_rank")
     reports = {
-        "top_deals": deals.top_deals(rated, top),
-        "distribution": deals.deal_distribution(rated),
-        "best_deal": deals.top_deals(rated, 1),
+        "top_deals": leaders.where(rank <= top),
+        "distribution": export.report("distribution"),
+        "best_deal": leaders.where(rank == 1),
     }
-    return JobResult("pricing", rows, metrics | summary, reports, export.path)
+    return JobResult("pricing", rows, figures, reports, export.path)
 
 
 def refresh_and_rate(

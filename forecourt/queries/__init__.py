@@ -5,6 +5,6 @@ publish do so in scratch space, so these functions suit trials and ad-hoc analys
 output, call the same jobs in ``forecourt.plans`` or ``forecourt.streaming`` with locations of
 your own.
 
-Beside most queries lies a ``.sql`` file that states its result in plain DuckDB SQL. The tests
+Beside many queries lies a ``.sql`` file that states its result in plain DuckDB SQL. The tests
 compare the two.
 """

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from forecourt.distributed.actions import side_by_side
 from forecourt.schema import TEXT
 from forecourt.sources.versions import Version, VersionedFolder
 
@@ -30,21 +31,32 @@ _DIALECT = {
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 
+_SHEETS = "sheets"
+
 
 class CsvExport:
     """One published export: CSV files with the same header, in order by file name."""
 
     def __init__(self, version: Version):
-        self._spark = version.spark
+        self._version = version
         self._schema = StructType.fromJson(version.note["columns"])
-        self.path = version.path
+        self.path = f"{version.path}/{_SHEETS}"
 
     @classmethod
-    def write(cls, rows: DataFrame, location: str) -> "CsvExport":
-        """Export ``rows`` under their column names, which may differ in case alone."""
+    def write(cls, rows: DataFrame, location: str, **reports: DataFrame) -> "CsvExport":
+        """Export ``rows`` under their column names, which may differ in case alone.
+
+        ``reports`` are small tables about the rows, published with them as Parquet.
+        """
         spark = rows.sparkSession
+        sheets = rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_SHEET_ROWS - 1)
         with VersionedFolder(spark, location).draft() as draft, _exact_names(rows):
-            rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_SHEET_ROWS - 1).csv(draft.path)
+            draft.tables.clear()
+            side_by_side(
+                spark,
+                lambda: sheets.csv(f"{draft.path}/{_SHEETS}"),
+                lambda: draft.write_all(**reports),
+            )
             draft.note["columns"] = rows.schema.jsonValue()
         return cls(draft)
 
@@ -55,6 +67,9 @@ class CsvExport:
             raise FileNotFoundError(f"{location} holds no export")
         return cls(version)
 
+    def report(self, name: str) -> DataFrame:
+        return self._version.read(name)
+
     def header(self) -> list[str]:
         """The column names as they stand in the files."""
         return list(self._scan([TEXT] * len(self._schema), header=False).first())
@@ -71,7 +86,7 @@ class CsvExport:
     def _scan(self, types: list[DataType], header: bool = True) -> DataFrame:
         numbered = StructType([StructField(f"c{i}", kind) for i, kind in enumerate(types)])
         options = {**_DIALECT, "header": header, "multiLine": True, "mode": "FAILFAST"}
-        return self._spark.read.options(**options).csv(self.path, numbered)
+        return self._version.spark.read.options(**options).csv(self.path, numbered)
 
 
 @contextmanager

@@ -36,7 +36,7 @@ def test_a_week_in_the_life_of_a_store(run, spark, tmp_path):
     assert "added" in run(f"diff {STORE} --old 0 --show 500")
     assert "deal_rank" in run("pricing --store {out}/store --output {out}/rated --top 3")
     run("export --store {out}/store --output {out}/csv --include-inactive")
-    run("import --store {out}/copy {out}/csv/v000001")
+    run("import --store {out}/copy {out}/csv/v000001/sheets")
     stored = OfferStore(spark, tmp_path / "store").read().count()
     assert CsvExport.latest(spark, f"{tmp_path}/csv").read().count() == stored
     assert OfferStore(spark, tmp_path / "copy").read().count() == pytest.approx(stored, abs=1)

@@ -20,6 +20,7 @@ from forecourt.pricing.robust import fit_huber
 from forecourt.pricing.trimming import trim_segments
 from forecourt.pricing.validation import backtest, cross_validate
 from forecourt.sources.exports import CsvExport
+from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.store import OfferStore
 from forecourt.sources.versions import VersionedFolder
 from tests.plain import prices as plain
@@ -210,6 +211,13 @@ class TestJobs:
         assert sum(values(result.reports["distribution"], "offer_count")) == len(exported)
         assert result.figures["n_samples"] == result.figures["total_offers"] == len(exported)
 
+    def test_the_reports_are_kept_with_the_export(self, spark, tmp_path, cars):
+        with scratch_scope(spark):
+            pricing.price_store(seeded_store(spark, tmp_path, cars), f"{tmp_path}/out")
+        export = CsvExport.latest(spark, f"{tmp_path}/out")
+        assert export.report("metrics").first().n_samples == export.read().count()
+        assert export.report("top_deals").first().url == export.read().first().url
+
     def test_pricing_skips_columns_that_the_store_lacks(self, spark, tmp_path, cars):
         frame(spark, cars).drop("gearbox").write.parquet(f"{tmp_path}/plain")
         result = pricing.price_store(OfferStore(spark, tmp_path / "plain"), f"{tmp_path}/out")
