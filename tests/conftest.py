@@ -12,7 +12,7 @@ def session(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny stages, on which the optimising compiler never pays off.
+        # Tests run thousands of tiny stages, on which the optimising compiler gains nothing.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),

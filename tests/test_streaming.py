@@ -44,7 +44,9 @@ class Inbox:
 
     def deliver(self, rows: list[dict]) -> "Inbox":
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow(rows, self._columns), self._folder / f"{number}.parquet")
+        unfinished = self._folder / f".{number}.parquet"
+        pq.write_table(arrow(rows, self._columns), unfinished)
+        unfinished.rename(self._folder / f"{number}.parquet")
         return self
 
 
@@ -170,6 +172,19 @@ class TestStoreFollower:
         assert values(after, "url", "is_active") == [("a", True), ("new", False)]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job = queue(spark, f"{tmp_path}/out")
+    inbox = Inbox(spark, tmp_path / "links", schema.SEARCH_LINKS)
+    running = job.start(inbox.stream, every="1 second")
+    try:
+        for listed, queued in (("ab", ["b"]), ("bc", ["b", "c"])):
+            inbox.deliver([link("s", 1, url) for url in listed])
+            running.processAllAvailable()
+            assert values(job.result(), "url") == queued
+    finally:
+        running.stop()
+
+
 def test_a_late_link_unites_two_sessions(spark, tmp_path):
     job = ListingSessions(spark, f"{tmp_path}/out")
     inbox = Inbox(spark, tmp_path / "links", schema.SEARCH_LINKS)
