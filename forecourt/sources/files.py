@@ -13,6 +13,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute form, with scheme and host, that means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

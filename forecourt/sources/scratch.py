@@ -21,11 +21,14 @@ _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` now and return them as a scratch table, without their lineage."""
+def materialize(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a scratch table, without their lineage.
+
+    ``compression`` names a Parquet codec other than the session's, for bulky tables.
+    """
     spark = rows.sparkSession
     location = scratch_location(spark, name)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)
 
 
