@@ -16,7 +16,9 @@ import numpy as np
 from forecourt.llm.arrays import bounds_of, ranges
 
 _BATCH = 1024
-_NOISE_POOL = 1024
+# The positions of a tile share their noise samples, which makes scoring those a matrix product.
+_TILE = 16
+_TILES_PER_STEP = 192
 
 
 @dataclass(frozen=True)
@@ -26,8 +28,12 @@ class Architecture:
     branching: int = 64
     context: int = 3
     dimensions: int = 16
-    noise_samples: int = 3
-    learning_rate: float = 0.2
+    noise_samples: int = 5
+    learning_rate: float = 0.15
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.branching <= 256 or self.dimensions % 2:
+            raise ValueError("branching must be from 2 to 256, and dimensions even")
 
     @property
     def symbols(self) -> int:
@@ -68,8 +74,10 @@ class LogBilinear:
         self._weights, self._squares = (self._tables(half) for half in np.split(state, 2))
         by_group = masses.reshape(shape.branching, -1)
         priors = np.vstack([by_group, by_group.sum(axis=1)])
-        self._priors = priors / priors.sum(axis=1, keepdims=True)
-        self._log_priors = np.log(self._priors).astype(np.float32)
+        priors /= priors.sum(axis=1, keepdims=True)
+        self._log_priors = np.log(priors).astype(np.float32)
+        self._noise_edges = np.cumsum(priors)[:-1]
+        self._cell_pairs = np.arange(priors.size * shape.dimensions // 2).reshape(priors.size, -1)
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of each symbol, given those before it in its text."""
@@ -91,36 +99,51 @@ class LogBilinear:
     def train(self, symbols: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> None:
         """One pass of mini-batch Adagrad over these texts, in random order."""
         shape = self._shape
-        contexts, noise = self._contexts(symbols, bounds), self._noise_pool(random)
-        order = random.permutation(len(symbols))
-        for start in range(0, len(order), _BATCH):
-            batch = order[start : start + _BATCH]
-            symbol = symbols[batch].astype(np.int64)
-            true_rows = np.column_stack([symbol, shape.symbols + symbol // shape.branching])
-            choices = np.repeat(true_rows // shape.branching, shape.noise_samples, axis=1)
-            draws = choices * _NOISE_POOL + random.integers(_NOISE_POOL, size=choices.shape)
-            self._step(contexts.take(batch, axis=0), np.hstack([true_rows, noise.take(draws)]))
-
-    def _step(self, contexts: np.ndarray, rows: np.ndarray) -> None:
-        """Tell the true output rows, the first two of each position, from the noise rows."""
+        tiles = _tiles(symbols // shape.branching, random)
+        group = (symbols[tiles[:, 0]] // shape.branching).astype(np.int64)
+        choices = np.column_stack([group, np.full_like(group, shape.branching)])
+        choices = np.repeat(choices, shape.noise_samples, axis=1)
+        noise = np.searchsorted(self._noise_edges, choices + random.random(choices.shape))
+        shared = np.column_stack([shape.symbols + group, noise])
+        contexts = self._contexts(symbols, bounds)
+        for start in range(0, len(tiles), _TILES_PER_STEP):
+            places, rows = (table[start : start + _TILES_PER_STEP] for table in (tiles, shared))
+            self._step(contexts.take(places, axis=0), symbols[places], rows, places >= 0)
+
+    def _step(
+        self, contexts: np.ndarray, symbols: np.ndarray, shared: np.ndarray, is_real: np.ndarray
+    ) -> None:
+        """Tell data from noise. ``shared`` has each tile's true group and then its noise rows."""
         inputs, context_map, outputs = self._weights
-        seen = inputs.take(contexts, axis=0).reshape(len(rows), -1)
-        predicted, candidates = seen @ context_map, outputs.take(rows, axis=0)
-        # The noise is the prior, which therefore cancels out of the log odds of data against noise.
-        log_odds = np.einsum("nkd,nd->nk", candidates, predicted)
-        log_odds -= math.log(self._shape.noise_samples)
-        errors = 0.5 + 0.5 * np.tanh(log_odds / 2)
-        errors[:, :2] -= 1
-        back = np.einsum("nk,nkd->nd", errors, candidates)
-        gradients = [
-            _sum_by_row(contexts, back @ context_map.T, inputs),
-            seen.T @ back,
-            _sum_by_row(rows, np.einsum("nk,nd->nkd", errors, predicted), outputs),
-        ]
+        seen = inputs.take(contexts, axis=0).reshape(symbols.size, -1)
+        predicted = (seen @ context_map).reshape(*symbols.shape, -1)
+        own, others = outputs.take(symbols, axis=0), outputs.take(shared, axis=0)
+        own_errors = (self._is_data(np.einsum("tpd,tpd->tp", predicted, own)) - 1) * is_real
+        errors = self._is_data(others @ predicted.mT)
+        errors[:, 0] -= 1
+        errors *= is_real[:, None]
+
+        own_errors = np.repeat(own_errors, own.shape[-1]).reshape(own.shape)
+        own *= own_errors
+        back = np.add(errors.mT @ others, own, out=own).reshape(len(seen), -1)
+        gradients = [np.zeros_like(inputs), seen.T @ back, np.zeros_like(outputs)]
+        self._add_rows(gradients[0], contexts, np.matmul(back, context_map.T, out=seen))
+        self._add_rows(gradients[2], shared, errors @ predicted)
+        self._add_rows(gradients[2], symbols, np.multiply(predicted, own_errors, out=predicted))
         for weights, squares, gradient in zip(self._weights, self._squares, gradients, strict=True):
             squares += np.square(gradient)
             gradient /= np.sqrt(squares)
-            weights -= self._shape.learning_rate * gradient
+            gradient *= self._shape.learning_rate
+            weights -= gradient
+
+    def _is_data(self, products: np.ndarray) -> np.ndarray:
+        """The probability of being data. Noise follows the prior, which so cancels from the odds."""
+        return 0.5 + 0.5 * np.tanh((products - math.log(self._shape.noise_samples)) / 2)
+
+    def _add_rows(self, table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+        """Add each vector to its row of the table; as complex numbers, two cells at a time."""
+        cells = self._cell_pairs.take(rows, axis=0)
+        np.add.at(table.ravel().view("c8"), cells.ravel(), vectors.ravel().view("c8"))
 
     def _log_softmax(self, choice: int, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         first = choice * self._shape.branching
@@ -138,20 +161,15 @@ class LogBilinear:
             contexts[too_early, back - 1] = self._shape.symbols
         return contexts
 
-    def _noise_pool(self, random: np.random.Generator) -> np.ndarray:
-        """For each choice in turn, ``_NOISE_POOL`` output rows drawn from its prior."""
-        counts = random.multinomial(_NOISE_POOL, self._priors)
-        return np.repeat(np.arange(counts.size), counts.ravel())
-
     def _tables(self, values: np.ndarray) -> list[np.ndarray]:
         shapes = self._shape.shapes
         parts = np.split(values, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
 
-def _sum_by_row(rows: np.ndarray, vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Add each vector to its row of a zero table of the same shape."""
-    sums, width = np.zeros_like(table), table.shape[1]
-    cells = rows.reshape(-1, 1) * width + np.arange(width)
-    np.add.at(sums.ravel(), cells.ravel(), vectors.ravel())
-    return sums
+def _tiles(groups: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """All positions in shuffled rows of one group each; -1 fills up a group's last row."""
+    order = random.permutation(len(groups))
+    order, counts = order[np.argsort(groups[order], kind="stable")], np.bincount(groups)
+    tiles = np.insert(order, np.repeat(np.cumsum(counts), -counts % _TILE), -1).reshape(-1, _TILE)
+    return tiles[random.permutation(len(tiles))]

@@ -88,8 +88,6 @@ def score_documents(
     broadcast. The others are joined in, so this bound does not affect the result.
     """
     shape, training = architecture or Architecture(), training or Training()
-    if shape.symbols > 2**16:
-        raise ValueError("branching must be at most 256")
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = keyed_texts(docs, is_held_out.alias("held_out"))
     vocabulary = _vocabulary(texts.where(~F.col("held_out")), shape, broadcast_tokens)
@@ -196,7 +194,7 @@ def _fit(
 
 def _ending_symbols(shape: Architecture) -> int:
     """How many symbols, the first ones, stand for word endings."""
-    return max(shape.symbols // 4, 1)
+    return shape.symbols // 4
 
 
 def _tokens(texts: pa.Array, shape: Architecture) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
