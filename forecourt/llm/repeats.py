@@ -3,7 +3,8 @@
 No task could index the corpus, so it is dealt out by content. Each window of ``min_length`` bytes
 has an *anchor*, the least hash among its substrings of a fixed length, and consecutive windows
 with the same anchor form a *segment*. Equal windows have equal anchors. It is therefore enough to
-index together the segments of each anchor, and a segment alone with its anchor is never moved.
+index together the segments of each anchor, and a segment alone with its anchor is never moved,
+unless it may repeat within itself.
 
 A passage that many documents share in different surroundings gives one anchor more segments than
 an index holds. Those segments are cut again by longer anchors, which tell the surroundings apart,
@@ -76,12 +77,13 @@ def _repeated_spans(texts: DataFrame, window: int, choices: int) -> DataFrame:
         map_batches(
             texts,
             partial(_segments, window, choices),
-            f"{KEY_COLUMNS}, start int, size int, anchor long, digest long",
+            f"{KEY_COLUMNS}, start int, size int, anchor long, digest long, periodic boolean",
         ),
         "segments",
     )
-    anchors = segments.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    anchors = materialize(anchors, "shared-anchors")
+    may_repeat = ((F.count("*") > 1) | F.bool_or("periodic")).alias("may_repeat")
+    anchors = segments.groupBy("anchor").agg(may_repeat).where("may_repeat")
+    anchors = materialize(anchors.select("anchor"), "shared-anchors")
     shared = attach(sift(segments, anchors, ["anchor"]), anchors, ["anchor"], "left_semi")
     shared = materialize(shared, "shared-segments")
     contents = materialize(_distinct_contents(shared, texts), "contents", compression="zstd")
@@ -141,18 +143,25 @@ def _segments(window: int, choices: int, batches: Batches) -> Iterator[list]:
         run = np.repeat(np.arange(len(starts)), parts)
         starts, text = starts[run] + ranges(0, parts) * choices, text[run]
         stops = np.minimum(starts + choices, ends[run]) + window - 1
-        view = memoryview(data)
-        spans = zip(starts.tolist(), stops.tolist(), strict=True)
-        digests = np.array([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans], np.uint64)
+        content = data.tobytes()
+        segments = [content[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+        digests = np.array(list(map(xxhash.xxh3_64_intdigest, segments)), np.uint64)
         yield [
             *[chunk[name].take(text) for name in KEY],
             starts - bounds[text],
             stops - starts,
             anchors[np.searchsorted(changes, starts, "right") - 1],
             digests.view(np.int64),
+            [_may_overlap_itself(segment, window) for segment in segments],
         ]
 
 
+def _may_overlap_itself(segment: bytes, window: int) -> bool:
+    """If two of its windows are equal, the part that all of them cover occurs again further on."""
+    last_start = len(segment) - window
+    return segment.find(segment[last_start:window], last_start + 1) >= 0
+
+
 def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor differs from that of the one before, and their anchors."""
     places, anchors = [], []
