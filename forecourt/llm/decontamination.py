@@ -184,6 +184,6 @@ def _findings(chunk: pa.RecordBatch, windows: dict) -> Iterator[dict]:
             "n_words": n_words[text],
             "n_hit": int((ends - starts).sum()),
             "item_ids": sorted({*found["item_ids"], *items}),
-            "hit_words": list(zip(starts.tolist(), ends.tolist(), strict=True)),
+            "hit_words": [{"start": a, "end": b} for a, b in zip(starts, ends, strict=True)],
             "cleaned": cleaned.decode(errors="replace"),
         }
