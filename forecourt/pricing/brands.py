@@ -1,7 +1,7 @@
 """One price model per brand, each trained as if the brand had a store of its own.
 
 All brands go through each step together, keyed by brand. A brand's offers are never gathered in
-one place: only its sums per combination of fuel, gearbox and body reach the task that solves it.
+one place: one row per combination of fuel, gearbox and body reaches the task that solves it.
 """
 
 import json
@@ -16,22 +16,12 @@ from forecourt.distributed.quantiles import value_counts
 from forecourt.pricing.features import PRICING_YEAR, valid_offers
 from forecourt.pricing.market import bounds_by, segment_stats, with_price_ratio, with_target
 from forecourt.pricing.model import PRICE_DESIGN, fit_errors, with_rating
-from forecourt.pricing.regression import (
-    FIT_TYPE,
-    MAX_LEVELS,
-    LeastSquares,
-    LinearFit,
-    cell_moments,
-    solve_cells,
-)
+from forecourt.pricing.regression import FIT_TYPE, regression_cells, solve_cells
 from forecourt.sources.scratch import materialize
 from forecourt.sources.versions import VersionedFolder
 
 MIN_TRAINING_ROWS = 30
 
-# A combination brings at most one new level each of fuel, gearbox and body.
-MAX_CELLS_PER_TASK = MAX_LEVELS // 3
-
 _BRAND = ["brand"]
 _SEGMENT = ["brand", "brand_model"]
 _SOLVED = "brand string, fit string, n_features long"
@@ -46,12 +36,7 @@ class BrandModels:
     pricing_year: int = PRICING_YEAR
 
     @classmethod
-    def train(
-        cls,
-        valid: DataFrame,
-        pricing_year: int = PRICING_YEAR,
-        max_cells_per_task: int = MAX_CELLS_PER_TASK,
-    ) -> "BrandModels":
+    def train(cls, valid: DataFrame, pricing_year: int = PRICING_YEAR) -> "BrandModels":
         """Train on ``valid_offers``. Brands with too few training rows get no model."""
         branded = valid.dropna(subset=_BRAND)
         bounds = materialize(bounds_by(value_counts(branded, _BRAND, "price"), _BRAND), "bounds")
@@ -65,7 +50,7 @@ class BrandModels:
             .drop("training_rows")
         )
         targets = with_price_ratio(kept, segments, _SEGMENT)
-        fits = _solve_each(targets, eligible, max_cells_per_task)
+        fits = _solve_each(targets, eligible)
         return cls(fits.join(eligible, _BRAND).join(bounds, _BRAND), segments, pricing_year)
 
     @classmethod
@@ -105,25 +90,15 @@ def _within_bounds(offers: DataFrame, brands: DataFrame) -> DataFrame:
     return attach(offers, brands, _BRAND, "inner").where(is_within)
 
 
-def _solve_each(targets: DataFrame, brands: DataFrame, max_cells_per_task: int) -> DataFrame:
-    """Each brand's ``fit``. One with too many levels for a task gets its own distributed fit."""
-    cells = attach(cell_moments(targets, PRICE_DESIGN), brands, _BRAND, "left_semi")
-    cells = materialize(cells, "cells")
-    wide = cells.groupBy(*_BRAND).count().where(F.col("count") > max_cells_per_task)
-    narrow = attach(cells, wide, _BRAND, "left_anti")
-    solved = narrow.groupBy(*_BRAND).applyInArrow(_solve_brand, _SOLVED)
-    for brand, _ in wide.toLocalIterator():
-        fit = LeastSquares(targets.where(F.col("brand") == brand), PRICE_DESIGN).solve()
-        solved = solved.union(targets.sparkSession.createDataFrame(_as_row(brand, fit)))
+def _solve_each(targets: DataFrame, brands: DataFrame) -> DataFrame:
+    cells = attach(regression_cells(targets, PRICE_DESIGN, by=_BRAND), brands, _BRAND, "left_semi")
+    solved = cells.groupBy(*_BRAND).applyInArrow(_solve_brand, _SOLVED)
     return solved.withColumns(
         {"fit": F.from_json("fit", FIT_TYPE), "n_features": F.col("n_features").cast("int")}
     )
 
 
 def _solve_brand(cells: pa.Table) -> pa.Table:
-    return _as_row(cells["brand"][0].as_py(), solve_cells(cells, PRICE_DESIGN))
-
-
-def _as_row(brand: str, fit: LinearFit) -> pa.Table:
+    brand, fit = cells["brand"][0].as_py(), solve_cells(cells, PRICE_DESIGN)
     row = {"brand": brand, "fit": json.dumps(asdict(fit)), "n_features": fit.feature_count}
     return pa.Table.from_pylist([row])

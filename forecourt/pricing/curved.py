@@ -21,46 +21,57 @@ AGE_KNOTS = (3, 7, 12, 20)
 
 _RIDGE_PENALTY = 1e-4
 
-# Absurd features must not predict more than about 20 times, or less than a twentieth of, average.
-_LOG_RATIO_LIMIT = 3.0
+MAX_RATIO = 20.0
 
 
 @dataclass(frozen=True)
 class CurvedPriceModel:
-    """A fit of the logarithm of ``price_ratio``."""
+    """A fit of the logarithm of ``price_ratio``.
+
+    Absurd features would give absurd predictions, so these are held between ``1 / max_ratio`` and
+    ``max_ratio`` times the segment's average. None leaves them as they are.
+    """
 
     fit: LinearFit
     pricing_year: int = PRICING_YEAR
+    max_ratio: float | None = MAX_RATIO
 
     @classmethod
-    def train(cls, training: DataFrame, pricing_year: int = PRICING_YEAR) -> "CurvedPriceModel":
+    def train(
+        cls,
+        training: DataFrame,
+        pricing_year: int = PRICING_YEAR,
+        max_ratio: float | None = MAX_RATIO,
+    ) -> "CurvedPriceModel":
         rows = training.withColumns({**_basis(), "log_ratio": F.log("price_ratio")})
         # The logarithm magnifies token prices, so they weigh as little as they are worth.
         weight = F.least("price_ratio", F.lit(1.0))
         fit = LeastSquares(rows, _design(), weight).solve(_RIDGE_PENALTY)
-        return cls(require_fit(fit), pricing_year)
+        return cls(require_fit(fit), pricing_year, max_ratio)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "CurvedPriceModel":
         note = VersionedFolder(spark, location).current().note
         if "curved_fit" not in note:
             raise FileNotFoundError(f"{location} holds no price model of the curved kind")
-        return cls(LinearFit(**note["curved_fit"]), note["pricing_year"])
+        fit = LinearFit(**note["curved_fit"])
+        return cls(fit, note["pricing_year"], note.get("max_ratio", MAX_RATIO))
 
     def save(self, spark: SparkSession, location: str) -> None:
         note = {"curved_fit": asdict(self.fit), "pricing_year": self.pricing_year}
-        VersionedFolder(spark, location).publish(note)
+        VersionedFolder(spark, location).publish(note | {"max_ratio": self.max_ratio})
 
     def rate(self, targets: DataFrame) -> DataFrame:
         """Rate the ``targets`` of any ``Market``, against that market's averages."""
         return with_rating(self.predict(targets))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_ratio``, which is positive and finite for any valid offer."""
+        """Add ``predicted_ratio``."""
         predicted = _design().predict(rows.withColumns(_basis()), self.fit, "log_ratio")
-        limit = F.lit(_LOG_RATIO_LIMIT)
-        limited = F.greatest(F.least("log_ratio", limit), -limit)
-        return predicted.select(*rows.columns, F.exp(limited).alias("predicted_ratio"))
+        ratio = F.exp("log_ratio")
+        if self.max_ratio is not None:
+            ratio = F.greatest(F.least(ratio, F.lit(self.max_ratio)), F.lit(1 / self.max_ratio))
+        return predicted.select(*rows.columns, ratio.alias("predicted_ratio"))
 
 
 def _basis() -> dict[str, Column]:

@@ -117,14 +117,18 @@ def with_rating(predicted: DataFrame) -> DataFrame:
     """Turn ``predicted_ratio`` into an expected price, savings, a score and a deal category.
 
     ``value_score`` is by how much the price undercuts the expected one, in percent of the
-    segment's average.
+    segment's average. ``ratio_difference`` is ``actual_ratio`` less the predicted one.
     """
     expected = F.col("avg_price") * F.col("predicted_ratio")
-    score = 100 * (F.col("predicted_ratio") - F.col("price_ratio"))
-    savings = expected - F.col("price")
-    return predicted.withColumns(
-        {"predicted_price": expected, "savings_pln": savings, "value_score": score}
-    ).withColumn("deal_category", deal_category(F.col("value_score")))
+    rating = {
+        "predicted_price": expected,
+        "savings_pln": expected - F.col("price"),
+        "actual_ratio": F.col("price_ratio"),
+        "ratio_difference": F.col("price_ratio") - F.col("predicted_ratio"),
+        "value_score": 100 * prediction_error(),
+    }
+    rated = predicted.withColumns(rating)
+    return rated.withColumn("deal_category", deal_category(F.col("value_score")))
 
 
 def rate_by_average(targets: DataFrame) -> DataFrame:

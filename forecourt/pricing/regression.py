@@ -2,31 +2,29 @@
 
 A full set of indicators is collinear, so many weight vectors fit equally well, and they disagree
 on rows with an unseen level. The fit returned is always the one with the smallest weights on
-z-scored features. It is found from the normal equations, which one aggregate per combination of
-levels yields in a single pass. Only where the levels are too many for that does MLlib's iterative
-solver take over.
+z-scored features.
+
+One pass condenses the rows to their ``cells``. Conjugate gradients then take out of every numeric
+column what the indicators explain, in time linear in the number of cells, and a singular value
+decomposition fits what is left. No step forms normal equations, and none depends on size.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The normal equations are collected and solved directly only up to these sizes.
-MAX_CELLS = 200_000
-MAX_LEVELS = 3_000
+from forecourt.errors import ForecourtError
+from forecourt.pricing.cells import condensed, level_numbers, value_matrix
 
-# Directions with a smaller share of the largest variance are rounding noise.
+# On z-scores: the gradient at which a fit of the indicators is done, and the singular value below
+# which a direction is only the rounding noise of such fits.
+_GRADIENT_TOLERANCE = 1e-13
 _RANK_TOLERANCE = 1e-11
 
 FIT_TYPE = (
@@ -103,153 +101,110 @@ class LeastSquares:
         design: Design,
         weight: Column | None = None,
         fold: str | None = None,
-        max_cells: int = MAX_CELLS,
     ):
-        self._rows, self._design, self._weight, self._fold = rows, design, weight, fold
-        cells = cell_moments(rows, design, weight, [fold] if fold else [])
-        cells = cells.limit(max_cells + 1).toArrow()
-        self._cells = cells if is_small(cells, design, max_cells) else None
+        self._design, self._fold = design, fold
+        self._cells = regression_cells(rows, design, weight, [fold] if fold else []).toArrow()
 
     def solve(self, penalty: float = 0.0, leave_out: int | None = None) -> LinearFit | None:
         """Minimise the mean squared error plus ``penalty`` times the squared z-score weights.
 
         ``leave_out`` is a fold to ignore. Returns None if there is no row to learn from.
         """
-        cells, rows = self._cells, self._rows
-        if cells is not None:
-            if leave_out is not None:
-                cells = cells.filter(pc.field(self._fold) != leave_out)
-            return solve_cells(cells, self._design, penalty)
+        cells = self._cells
         if leave_out is not None:
-            rows = rows.where(F.col(self._fold) != leave_out)
-        weighted = _weighted(rows, self._design, self._weight)
-        return _solve_iteratively(weighted, self._design, penalty)
+            cells = cells.filter(pc.field(self._fold) != leave_out)
+        return solve_cells(cells, self._design, penalty)
 
 
-def cell_moments(
+def regression_cells(
     rows: DataFrame, design: Design, weight: Column | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per combination of levels: the sums, products and ranges of numeric features and target."""
-    names = [*design.numeric, design.target]
-
-    def each(template: str, arguments) -> Column:
-        return F.expr(f"array({', '.join(template.format(*a) for a in arguments)})")
-
-    singles = [(name,) for name in names]
-    return (
-        _weighted(rows, design, weight)
-        .groupBy(*by, *design.categorical)
-        .agg(
-            F.sum("_weight").alias("weight"),
-            each("sum(_weight * `{}`)", singles).alias("sums"),
-            each("sum(_weight * `{}` * `{}`)", combinations_with_replacement(names, 2)).alias(
-                "products"
-            ),
-            each("min(`{}`) FILTER (WHERE _weight > 0)", singles).alias("lows"),
-            each("max(`{}`) FILTER (WHERE _weight > 0)", singles).alias("highs"),
-        )
-    )
-
-
-def is_small(cells: pa.Table, design: Design, max_cells: int = MAX_CELLS) -> bool:
-    levels = sum(len(cells[name].unique()) for name in design.categorical)
-    return cells.num_rows <= max_cells and levels <= MAX_LEVELS
+    """The ``condensed`` rows of one problem for each group ``by``."""
+    weight = F.when(F.col(design.target).isNotNull(), F.lit(1.0) if weight is None else weight)
+    return condensed(rows, design.categorical, [*design.numeric, design.target], weight, by)
 
 
-def solve_cells(cells: pa.Table, design: Design, penalty: float = 0.0) -> LinearFit | None:
-    """Solve the normal equations that ``cell_moments`` describes."""
-    weights = np.nan_to_num(cells["weight"].to_numpy())
+def solve_cells(rows: pa.Table, design: Design, penalty: float = 0.0) -> LinearFit | None:
+    """Solve the problem that ``regression_cells`` describes."""
+    cells, width = rows.filter(pc.field("weight").is_valid()), len(design.numeric) + 1
+    weights = cells["weight"].to_numpy()
     if not weights.any():
         return None
-
-    def matrix(name: str) -> np.ndarray:
-        values = cells[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return values.reshape(cells.num_rows, -1)
-
-    # The variables are the numeric features, then the target, then all indicators.
-    target = len(design.numeric)
-    encoded = [cells[c].combine_chunks().dictionary_encode("encode") for c in design.categorical]
-    starts = np.cumsum([target + 1, *(len(column.dictionary) for column in encoded)])
-    slots = [column.indices.to_numpy() + start for column, start in zip(encoded, starts)]
-
-    sums = np.nan_to_num(matrix("sums"))
-    moments = np.zeros((starts[-1], starts[-1]))
-    upper = np.triu_indices(target + 1)
-    moments[upper] = moments[upper[::-1]] = np.nansum(matrix("products"), axis=0)
-    for slot in slots:
-        np.add.at(moments[:, : target + 1], slot, sums)
-        for other in slots:
-            np.add.at(moments, (slot, other), weights)
-    moments[: target + 1] = moments[:, : target + 1].T
-    means = np.concatenate([sums.sum(axis=0), moments.diagonal()[target + 1 :]]) / weights.sum()
-    covariance = moments / weights.sum() - np.outer(means, means)
-
-    # Rounding can leave a constant a tiny variance, so constants are recognised exactly.
-    varies = covariance.diagonal() > 0
-    varies[: target + 1] &= np.nanmin(matrix("lows"), axis=0) < np.nanmax(matrix("highs"), axis=0)
-    for start, end in zip(starts, starts[1:]):
-        varies[start:end] &= np.count_nonzero(means[start:end]) > 1
-    deviations = np.sqrt(np.where(varies, covariance.diagonal(), 0.0))
-
-    used = np.flatnonzero(varies & (np.arange(len(varies)) != target))
-    slopes = np.zeros(len(means))
-    if varies[target] and used.size:
-        scale = deviations[used]
-        correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
-        system = correlation + penalty * np.eye(used.size)
-        inverse = np.linalg.pinv(system, rcond=_RANK_TOLERANCE, hermitian=True)
-        slopes[used] = inverse @ (covariance[used, target] / scale) / scale
-
-    features = [np.delete(values, target) for values in (means, deviations, slopes)]
-    levels = [column.dictionary.to_pylist() for column in encoded]
-    return _centred_fit(design, levels, means[target], *features)
-
-
-def _solve_iteratively(rows: DataFrame, design: Design, penalty: float) -> LinearFit | None:
-    """L-BFGS on standardised features. Starting from zero, it also ends at the smallest weights."""
-    texts, indexes, indicators = (
-        [f"_{name}_{stage}" for name in design.categorical] for stage in ("text", "index", "hot")
-    )
-    # The indexer takes neither nulls nor empty strings for levels.
-    spelled = [F.coalesce(F.concat(F.lit("="), name), F.lit("null")) for name in design.categorical]
-    rows = rows.withColumns(dict(zip(texts, spelled, strict=True)))
-    training = rows.where(F.col("_weight") > 0)
-    if training.isEmpty():
-        return None
-    encoder = Pipeline(
-        stages=[
-            StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators),
-            VectorAssembler(inputCols=[*design.numeric, *indicators], outputCol="features"),
-            VectorAssembler(inputCols=["features", design.target], outputCol="variables"),
-        ]
-    ).fit(rows)
-    training = encoder.transform(training)
-    metrics = Summarizer.metrics("mean", "std", "count")
-    summary = metrics.summary(F.col("variables"), F.col("_weight"))
-    means, deviations, count = training.select(summary).first()[0]
-    # MLlib penalises weights on sample z-scores, relative to the target's deviation.
-    population = np.sqrt((count - 1) / count)
-    means, deviations = means.toArray(), deviations.toArray()
-    regression = LinearRegression(
-        labelCol=design.target,
-        weightCol="_weight",
-        regParam=penalty * deviations[-1] * population**2,
-        solver="l-bfgs",
-        maxIter=1000,
-        tol=1e-15,
+    shares, values = weights / weights.sum(), value_matrix(cells, width)
+    origin = values[shares.argmax()]
+    means = origin + shares @ (values - origin)
+    between = np.sqrt(shares)[:, None] * (values - means)
+    within = value_matrix(rows.filter(pc.field("weight").is_null()), width) / np.sqrt(weights.sum())
+    deviations = np.hypot.reduce(np.vstack([between, within]), axis=0, initial=0)
+    scale = np.where(deviations > 0, deviations, np.inf)
+
+    indicators = _Indicators([cells[name] for name in design.categorical], shares, penalty)
+    numeric = _numeric_weights(between / scale, within / scale, indicators, penalty)
+    categorical, _ = indicators.fit(between / scale @ np.append(-numeric, 1))
+    return _centred_fit(
+        design,
+        indicators.levels,
+        means[-1],
+        np.concatenate([means[:-1], indicators.shares]),
+        deviations[:-1],
+        np.concatenate([numeric / scale[:-1], categorical / indicators.scale]) * deviations[-1],
     )
-    slopes = regression.fit(training).coefficients.toArray()
-    levels = [
-        [None if text == "null" else text[1:] for text in labels]
-        for labels in encoder.stages[0].labelsArray
-    ]
-    return _centred_fit(design, levels, means[-1], means[:-1], deviations[:-1] * population, slopes)
 
 
-def _weighted(rows: DataFrame, design: Design, weight: Column | None) -> DataFrame:
-    weight = F.lit(1.0) if weight is None else weight
-    return rows.withColumn("_weight", F.when(F.col(design.target).isNotNull(), weight))
+class _Indicators:
+    """The z-scored indicators of weighted cells, as a matrix that is never written out."""
+
+    def __init__(self, columns: list[pa.ChunkedArray], shares: np.ndarray, penalty: float):
+        self._roots, self._penalty = np.sqrt(shares), penalty
+        self.levels, self._slots, by_level, varies = [], [], [], []
+        for numbers, levels in map(level_numbers, columns):
+            self._slots.append(numbers + sum(map(len, self.levels)))
+            self.levels.append(levels.to_pylist())
+            by_level.append(np.bincount(numbers, shares))
+            varies.append((by_level[-1] > 0) & (np.count_nonzero(by_level[-1]) > 1))
+        self.shares = np.concatenate(by_level)
+        variances = np.where(np.concatenate(varies), self.shares * (1 - self.shares), np.inf)
+        self.scale = np.sqrt(variances)
+
+    def fit(self, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest weights that best give ``column``, and the residual with their penalty."""
+        weights, residual = np.zeros(len(self.shares)), column.copy()
+        direction = gradient = self._correlations(residual)
+        for _ in range(100 + 10 * len(weights)):
+            if (steepness := gradient @ gradient) <= _GRADIENT_TOLERANCE**2:
+                return weights, np.concatenate([residual, np.sqrt(self._penalty) * weights])
+            change = self._predictions(direction)
+            step = steepness / (change @ change + self._penalty * direction @ direction)
+            weights += step * direction
+            residual -= step * change
+            gradient = self._correlations(residual) - self._penalty * weights
+            direction = gradient + gradient @ gradient / steepness * direction
+        raise ForecourtError("The least-squares fit does not converge; is a feature infinite?")
+
+    def _predictions(self, weights: np.ndarray) -> np.ndarray:
+        steps = weights / self.scale
+        return self._roots * (sum(steps[slot] for slot in self._slots) - self.shares @ steps)
+
+    def _correlations(self, residual: np.ndarray) -> np.ndarray:
+        weighted = self._roots * residual
+        sums = sum(np.bincount(slot, weighted, len(self.shares)) for slot in self._slots)
+        return (sums - self.shares * weighted.sum()) / self.scale
+
+
+def _numeric_weights(
+    between: np.ndarray, within: np.ndarray, indicators: _Indicators, penalty: float
+) -> np.ndarray:
+    """The weights of the z-scored numeric features. The last column is the target."""
+    count = between.shape[1] - 1
+    absorbed, left = map(np.column_stack, zip(*map(indicators.fit, between.T), strict=True))
+    system = np.vstack([left, within, np.sqrt(penalty) * np.eye(count, count + 1)])
+    images, sizes, directions = np.linalg.svd(system[:, :-1], full_matrices=False)
+    firm = sizes > _RANK_TOLERANCE
+    weights = directions[firm].T @ (images[:, firm].T @ system[:, -1] / sizes[firm])
+    # The other directions leave the fit as it is, and are used to make all weights smallest.
+    free, effects = directions[~firm].T, np.vstack([np.eye(count), absorbed[:, :-1]])
+    surplus = np.concatenate([np.zeros(count), absorbed[:, -1]]) - effects @ weights
+    return weights + free @ np.linalg.lstsq(effects @ free, surplus)[0]
 
 
 def _centred_fit(

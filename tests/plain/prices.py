@@ -115,7 +115,7 @@ class Model:
         self.base = ratios.mean()
         ridge = np.sqrt(penalty * len(ratios)) * np.eye(len(self.names))
         goal = np.concatenate([ratios - self.base, np.zeros(len(ridge))])
-        self.weights = np.linalg.lstsq(np.vstack([self.scores(training), ridge]), goal, 1e-9)[0]
+        self.weights = np.linalg.lstsq(np.vstack([self.scores(training), ridge]), goal, 1e-12)[0]
 
     def scores(self, rows: list[dict]) -> np.ndarray:
         return (self._matrix(rows) - self.means) / self.deviations

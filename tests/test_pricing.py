@@ -1,5 +1,6 @@
 """The market, the price models and the pricing jobs, on small made-up stores."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -27,6 +28,9 @@ from tests.plain import prices as plain
 from tests.samples import market_of, varied_cars
 from tests.support import as_pairs, assert_rows, car, frame, link, scrape, seeded_store, values
 
+# With its made-up telephone number this reads as a mileage of fifteen digits.
+ABSURD_MILEAGE = "174 000 km, tel. 600 700 800"
+
 
 @pytest.fixture(scope="module")
 def cars():
@@ -92,20 +96,60 @@ class TestMarket:
 
 
 class TestRegression:
-    @pytest.mark.parametrize("max_cells", [10_000, 1], ids=["direct", "iterative"])
     @pytest.mark.parametrize("penalty", [0.0, 0.1])
-    def test_both_solvers_find_the_smallest_weights(
-        self, spark, cars, strangers, max_cells, penalty
-    ):
+    def test_the_fit_has_the_smallest_weights(self, spark, cars, strangers, penalty):
         expected_market = plain.Market(cars)
         fitting = [row for row in expected_market.training if row["row_id"] % 2]
         expected = plain.Model(fitting, penalty).predict(plain.valid(strangers))
         targets = market_of(spark, cars).targets.withColumn("fold", F.col("row_id") % 2)
-        problem = LeastSquares(targets, PRICE_DESIGN, fold="fold", max_cells=max_cells)
+        problem = LeastSquares(targets, PRICE_DESIGN, fold="fold")
         fit = problem.solve(penalty, leave_out=0)
         predicted = PRICE_DESIGN.predict(valid_offers(frame(spark, strangers)), fit, "ratio")
         assert [row.ratio for row in predicted.collect()] == pytest.approx(expected, abs=1e-6)
 
+    def test_one_absurd_mileage_spoils_no_rating(self, spark, many_partitions, cars, strangers):
+        dirty = [cars[0] | {"mileage_raw": ABSURD_MILEAGE}, *cars[1:]]
+        market, expected = market_of(spark, dirty), plain.Market(dirty).training
+        assert max(row["mileage"] for row in expected) > 1e14
+        model, dense = PriceModel.train(market), plain.Model(expected)
+        rated = [
+            row | {"actual_ratio": row["price_ratio"], "ratio_difference": -row["value_score"] / 100}
+            for row in dense.rate(expected)
+        ]
+        ratios = ("url", "predicted_ratio", "actual_ratio", "ratio_difference")
+        assert_rows(model.rate(market.training).select(*ratios), rated, 1e-6)
+        assert_rows(model.explain(market.training).select(*ratios[:2]), rated, 1e-6)
+
+        # On unseen levels a plain SVD is itself off, since it mixes the weak numeric direction
+        # with the free ones of the indicators. Orthonormal numeric columns prevent that.
+        later = plain.Market(strangers).targets
+        scores, later_scores = dense.scores(expected), dense.scores(later)
+        whitening = np.linalg.inv(np.linalg.qr(scores[:, :5], mode="r"))
+        for matrix in (scores, later_scores):
+            matrix[:, :5] = matrix[:, :5] @ whitening
+        weights = np.linalg.lstsq(scores, plain.column(expected, "price_ratio") - dense.base, 1e-9)[0]
+        batch = pricing.rate_batch(model, frame(spark, strangers), ["row_id"]).orderBy("row_id")
+        found = [row.predicted_ratio for row in batch.collect()]
+        assert found == pytest.approx(dense.base + later_scores @ weights, abs=1e-6)
+
+    def test_thousands_of_levels_are_fitted_as_exactly(self, spark):
+        """Checked against taking each level's means out first, as a dense fit would be too slow."""
+        rows = [row | {"body": f"b{row['row_id'] % 3500}"} for row in varied_cars(9000)]
+        rows[0]["mileage_raw"] = ABSURD_MILEAGE
+        training = plain.Market(rows).training
+        others = plain.Model([row | {"body": ""} for row in training]).scores(training)
+        table = np.column_stack([others, plain.column(training, "price_ratio")])
+        _, level = np.unique([row["body"] for row in training], return_inverse=True)
+        means = np.column_stack([np.bincount(level, c) / np.bincount(level) for c in table.T])
+        rest = table - means[level]
+        errors = rest[:, -1] - rest[:, :-1] @ np.linalg.lstsq(rest[:, :-1], rest[:, -1], 1e-11)[0]
+
+        market = market_of(spark, rows)
+        model = PriceModel.train(market)
+        assert model.fit.feature_count > 3000
+        found = model.rate(market.training).orderBy("row_id").select("predicted_ratio").collect()
+        assert [row[0] for row in found] == pytest.approx(table[:, -1] - errors, abs=1e-6)
+
     @pytest.mark.parametrize("count", [3, 5, 9])
     def test_fewer_rows_than_features(self, spark, strangers, count):
         few = [row | {"brand": "Alfa", "model": "One"} for row in varied_cars(count)]
@@ -178,11 +222,10 @@ class TestSavedModels:
         row = encoding.scale_features(later, scaling).first()
         assert (row.power_z, row.age_z) == (3, 0)
 
-    @pytest.mark.parametrize("max_cells_per_task", [5, 1000])
-    def test_each_brand_is_rated_by_its_own_model(self, spark, tmp_path, cars, max_cells_per_task):
+    def test_each_brand_is_rated_by_its_own_model(self, spark, tmp_path, cars):
+        cars = [cars[0] | {"mileage_raw": ABSURD_MILEAGE[:-4]}, *cars[1:]]
         offers = frame(spark, cars)
-        trained = BrandModels.train(valid_offers(offers), max_cells_per_task=max_cells_per_task)
-        trained.save(tmp_path)
+        BrandModels.train(valid_offers(offers)).save(tmp_path)
         brands = [rows for rows in plain.grouped(cars, "brand").values() if len(rows) >= 30]
         expected = [row for rows in brands for row in plain.rate_store(rows)]
         rated = BrandModels.load(spark, tmp_path).rate(offers)
@@ -196,6 +239,8 @@ class TestSavedModels:
             valid_offers(frame(spark, absurd))
         )
         assert 0 < predicted.first().predicted_ratio < np.inf
+        tight = replace(CurvedPriceModel.load(spark, tmp_path), max_ratio=2.0)
+        assert tight.predict(valid_offers(frame(spark, absurd))).first().predicted_ratio in (0.5, 2)
 
 
 class TestJobs:
