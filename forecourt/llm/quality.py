@@ -16,15 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach
-from forecourt.llm.arrays import (
-    Batches,
-    binary_column,
-    chunks,
-    flat_values,
-    map_batches,
-    owners,
-    scramble,
-)
+from forecourt.llm.arrays import Batches, binary_column, chunks, map_batches, owners, scramble
 from forecourt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, whole_text
 from forecourt.llm.words import Words
 from forecourt.sources.scratch import materialize
@@ -96,17 +88,18 @@ def fit_quality_model(
         _example_rows,
         f"{KEY_COLUMNS}, label double, terms binary",
     )
-    table = examples.distinct().toArrow().sort_by([(name, "ascending") for name in KEY])
-    frequencies = flat_values(table["terms"].combine_chunks(), "<f2")[0].reshape(-1, _TERMS)
-    usable = frequencies.any(axis=1)
+    examples = examples.distinct().select("terms", "label").collect()
+    examples = sorted(example for example in examples if any(example.terms))
 
     weights = _inverse_document_frequencies(texts)
-    matrix = _unit_rows(frequencies[usable] * weights.astype(np.float32))
-    basis = _leading_directions(matrix, dimensions)
+    matrix = np.empty((len(examples), _TERMS), np.float32)
+    for row, example in zip(matrix, examples, strict=True):
+        row[:] = np.frombuffer(example.terms, "<f2") * weights
+    basis = _leading_directions(_unit_rows(matrix), dimensions)
     return QualityModel(
         projection=weights[:, None] * basis,
         examples=_unit_rows((matrix @ basis).astype(np.float64)),
-        labels=table["label"].to_numpy()[usable],
+        labels=np.array([example.label for example in examples]),
         neighbours=neighbours,
     )
 
@@ -167,6 +160,7 @@ def _recurrences(words: np.ndarray) -> np.ndarray:
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scales the rows in place; a row of zeros stays."""
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
     return np.divide(matrix, norms, out=matrix, where=norms > 0)
 
