@@ -8,24 +8,31 @@ from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach
 
-# The filter has at most this many 64-bit words, however many keys go into it.
-_WORDS = 2**20
+# The filter has at most this many 64-bit words, however many keys go into it. A broadcast takes
+# about 100 bytes for each, so a cluster with large executors can afford a higher setting.
+WORDS_SETTING = "spark.forecourt.sieveWords"
+_DEFAULT_WORDS = 2**20
 _BIT_SELECTORS = (40, 46, 52, 58)
 
 
 def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and some others, without shuffling ``rows``.
 
-    The keys are broadcast as a Bloom filter of bounded size. It lets through about one stranger
+    The keys are broadcast as a Bloom filter of bounded size. By default it passes one stranger
     in a hundred at five million keys and gradually more beyond, so an exact step must follow.
     The key columns must have the same types on both sides; null is a key like any other.
     """
-    digest = F.xxhash64(*on)
-    word = F.pmod(digest, F.lit(_WORDS))
-    bits = reduce(Column.bitwiseOR, [_bit(digest, shift) for shift in _BIT_SELECTORS])
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(*_filter(wanted, on), "left_semi")
+
+
+def sift_out(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``sift`` does not return; none of their keys occurs in ``wanted``."""
+    return rows.join(*_filter(wanted, on), "left_anti")
+
+
+def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key occurs in ``wanted``, which is read twice."""
+    return attach(sift(rows, wanted, on), wanted.select(*on).distinct(), on, "left_semi")
 
 
 def look_up(wanted: DataFrame, wide: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,6 +43,15 @@ def look_up(wanted: DataFrame, wide: DataFrame, on: Sequence[str], how: str = "i
     return attach(wanted, sift(wide, wanted, on), on, how)
 
 
+def _filter(wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    size = int(wanted.sparkSession.conf.get(WORDS_SETTING, str(_DEFAULT_WORDS)))
+    digest = F.xxhash64(*on)
+    word = F.pmod(digest, F.lit(size))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [_bit(digest, shift) for shift in _BIT_SELECTORS])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
 def _bit(digest: Column, shift: int) -> Column:
     place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

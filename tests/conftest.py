@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from forecourt.session import build_session
 from forecourt.sources.scratch import scratch_scope
@@ -39,12 +40,15 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -59,8 +63,28 @@ def many_partitions(settings):
     )
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A function that gives a result's physical plan and those of all tables written so far."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def plans(result: DataFrame) -> str:
+        steps = [rows._jdf.queryExecution().executedPlan() for rows in (*written, result)]
+        return "\n".join(step.toString() for step in steps)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(message, pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.distributed import keyed, ordered
+from forecourt.distributed import keyed, ordered, sieve
 from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.components import connected_components
 from forecourt.distributed.neighbours import nearest_neighbours
@@ -195,3 +195,14 @@ def test_nearest_neighbours_are_exact_however_the_groups_are_cut(spark, tile_poi
         nearest = pytest.approx(sorted(allowed.values())[:5])
         assert [row["distance"] for row in found[i]] == nearest
         assert [allowed.pop(row["neighbour"]) for row in found[i]] == nearest
+
+
+@pytest.mark.parametrize(("words", "most_sifted"), [("1048576", 101), ("2", 5001)])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, settings, words, most_sifted):
+    settings({sieve.WORDS_SETTING: words})
+    rows = spark.range(5001).select(F.nullif("id", F.lit(5000)).alias("key"))
+    wanted = rows.where(F.col("key").isNull() | (F.col("key") % 50 == 0))
+    sifted = set(values(sieve.sift(rows, wanted, ["key"]), "key"))
+    rest = set(values(sieve.sift_out(rows, wanted, ["key"]), "key"))
+    assert len(sifted) <= most_sifted and len(sifted) + len(rest) == len(sifted | rest) == 5001
+    assert values(sieve.among(rows, wanted, ["key"]), "key") == values(wanted, "key")
