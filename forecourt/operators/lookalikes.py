@@ -1,9 +1,10 @@
 """Reposts that no vehicle number or plate gives away.
 
 A reposted car keeps its specifications and its town, has been driven a little further and asks
-a similar price. So each URL is compared with its *predecessors*: for each nearby mileage, the
-most recent earlier URL with the same fingerprint. Those are as-of lookups, and no pairs are
-formed within a group of lookalikes, however large.
+a similar price. Listings with one fingerprint and mileage fall into a few *kinds*, by their other
+details and their price band. Each URL picks the kinds that it is compatible with and looks up the
+most recent earlier URL of each, its *predecessors*. Those are as-of lookups, so no pairs are
+formed within a group of lookalikes, however large, and no other car can hide a predecessor.
 """
 
 from dataclasses import dataclass
@@ -28,10 +29,15 @@ _TRAITS = ("year", "engine_capacity", "power", "location")
 # Sellers often leave these out, so all may be missing on one side. They must not disagree.
 _DETAILS = ("fuel", "gearbox", "body")
 
+_PRICE_BANDS_PER_FACTOR = 32
+
 
 @dataclass(frozen=True)
 class RepostRules:
-    """How far a repost may differ from its predecessor. Mileages count in whole thousands."""
+    """How far a repost may differ from its predecessor.
+
+    Mileages count in whole thousands, and prices in bands of which 32 make up the greatest factor.
+    """
 
     least_mileage_gain: int = -1
     most_mileage_gain: int = 2
@@ -49,11 +55,6 @@ def unmarked_reposts(offers: DataFrame, rules: RepostRules = RepostRules()) -> D
     this, previous = F.col("listing"), F.col("previous")
     days = whole_days(previous["first_seen"], this["first_seen"])
     factor = this["price"] / previous["price"]
-    objections = [
-        days > rules.most_days,
-        ~factor.between(1 / rules.most_price_factor, rules.most_price_factor),
-        *[this[name] != previous[name] for name in (*_TRAITS, *_DETAILS)],
-    ]
     compared, cars = side_by_side(
         offers.sparkSession,
         lambda: _with_predecessors(_with_lookalikes(_listings(offers)), rules),
@@ -62,7 +63,7 @@ def unmarked_reposts(offers: DataFrame, rules: RepostRules = RepostRules()) -> D
     both_marked = F.greatest(F.lit(False), *[this[name] & previous[name] for name in MARK_LABELS])
     same_search = F.coalesce(this["search_url"] == previous["search_url"], F.lit(False))
     likeliest = [same_search.desc(), F.desc("previous.first_seen"), F.desc("previous.url")]
-    matches = first_per_key(compared.where(~F.greatest(*objections)), ["url"], likeliest)
+    matches = first_per_key(compared.where(days <= rules.most_days), ["url"], likeliest)
     return _across_cars(matches.withColumn("previous_url", previous["url"]), cars).select(
         "url",
         "previous_url",
@@ -134,18 +135,36 @@ def _fingerprint(without: str | None) -> Column:
 def _with_predecessors(candidates: DataFrame, rules: RepostRules) -> DataFrame:
     """One row for each listing and predecessor, ``previous``.
 
-    A listing is entered once under its own mileage, and asks once under each mileage that a
-    predecessor may have had. At equal times it asks before anything is entered.
+    A listing is entered once, under its own mileage and kind. It asks under each mileage that a
+    predecessor may have had, for each compatible kind there. At equal times it asks first.
     """
-    gains = [None, *range(rules.least_mileage_gain, rules.most_mileage_gain + 1)]
-    thousands = F.round(F.col("listing.mileage") / 1000) - F.zeroifnull("gain")
-    events = candidates.withColumn("gain", F.explode(F.lit(gains))).withColumns(
-        {"thousands": thousands, "enters": F.isnull("gain"), "url": F.col("listing.url")}
+    listing, place = F.col("listing"), ["fingerprint", "thousands"]
+    band_factor = rules.most_price_factor ** (1 / _PRICE_BANDS_PER_FACTOR)
+    band = F.floor(F.log(band_factor, listing["price"]))
+    described = (*_TRAITS, *_DETAILS)
+    entries = candidates.select(
+        "fingerprint",
+        F.round(listing["mileage"] / 1000).alias("thousands"),
+        F.struct(*[listing[n].alias(n) for n in described], band.alias("band")).alias("kind"),
+        "listing",
     )
+    entries = materialize(entries, "lookalikes")
+
+    gains = F.lit(list(range(rules.least_mileage_gain, rules.most_mileage_gain + 1)))
+    own, kind = F.col("own"), F.col("kind")
+    askers = entries.withColumnRenamed("kind", "own").withColumn("gain", F.explode(gains))
+    askers = askers.withColumn("thousands", F.col("thousands") - F.col("gain"))
+    objections = [
+        F.abs(own["band"] - kind["band"]) >= _PRICE_BANDS_PER_FACTOR,
+        *[own[name] != kind[name] for name in described],
+    ]
+    questions = attach(askers, entries.drop("listing").distinct(), place, "inner")
+    questions = questions.where(~F.greatest(*objections)).select(*entries.columns, F.lit(False))
+    events = entries.withColumn("enters", F.lit(True)).union(questions)
     return greatest_before(
-        events,
-        ["fingerprint", "thousands"],
+        events.withColumns({"shelf": F.to_json("kind"), "url": listing["url"]}).drop("kind"),
+        [*place, "shelf"],
         ["listing.first_seen", "enters", "url"],
-        F.when(F.col("enters"), F.col("listing")),
+        F.when(F.col("enters"), listing),
         "previous",
     ).where(~F.col("enters") & F.col("previous").isNotNull())

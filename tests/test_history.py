@@ -11,8 +11,9 @@ from forecourt.operators import history, reposts
 from forecourt.operators.lookalikes import RepostRules, unmarked_reposts
 from forecourt.operators.overlap import search_overlap
 from forecourt.operators.snapshots import Snapshots
+from forecourt.queries.history import match_unmarked_reposts
 from tests.plain.prices import grouped
-from tests.support import car, day, frame, link, offer, pairs, rows_of, values
+from tests.support import car, day, frame, link, offer, pairs, rows_of, values, write_dataset
 
 
 def links_of(spark, links):
@@ -120,6 +121,16 @@ class TestUnmarkedReposts:
         ]
         assert values(found.where("marks_differ"), "url") == ["another number"]
 
+    def test_another_car_in_between_hides_no_repost(self, spark, tmp_path):
+        between = [{"gearbox": "Automatyczna"}, {"price_raw": "300"}, {"body": "SUV"}]
+        rows = [
+            car(0, 100),
+            *(car(n, 100, first_seen=day(n)) | other for n, other in enumerate(between, 1)),
+            car(9, 95, first_seen=day(20)),
+        ]
+        found = match_unmarked_reposts(spark, write_dataset(tmp_path, offers=rows))
+        assert values(found, "url", "previous_url") == [("u9", "u0")]
+
     def test_accuracy_on_reposts_whose_marks_are_hidden(self, spark, data_root):
         offers = spark.read.parquet(str(data_root / "sf0.1" / "offers.parquet"))
         numbered = reposts.vehicle_marks(offers).where("label = 'VIN'").select("url").distinct()
