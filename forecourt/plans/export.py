@@ -9,7 +9,7 @@ from forecourt.functions.pairs import winning_pairs
 from forecourt.operators.inventory import active_offers
 from forecourt.plans.result import JobResult
 from forecourt.schema import INT, LONG, SOURCE_LABELS, TEXT, TRACKING_COLUMNS, record
-from forecourt.sources.exports import MAX_SHEET_COLUMNS, CsvExport
+from forecourt.sources.exports import CsvExport
 from forecourt.sources.store import OfferStore
 from forecourt.sources.tables import empty_table, spread
 
@@ -22,41 +22,44 @@ def export_offers(store: OfferStore, output: str, include_inactive: bool = False
     The other attributes go into one JSON cell. Nothing is written if there is nothing to export.
     """
     offers = store.read() if include_inactive else active_offers(store.read())
-    if offers.isEmpty():
-        return JobResult("export", offers)
+    figures = {"exported_rows": offers.count()}
+    if not figures["exported_rows"]:
+        return JobResult("export", offers, figures)
     sheet = offers.withColumn("attributes", F.to_json("attributes"))
     export = CsvExport.write(sheet.withColumnsRenamed(SOURCE_LABELS), output)
     read_back = export.read(schema.OFFERS.names)
     read_back = read_back.withColumn("attributes", F.from_json("attributes", schema.PAIRS))
-    return JobResult("export", read_back, written_to=export.path)
+    return JobResult("export", read_back, figures, written_to=export.path)
 
 
-def export_wide_sheet(store: OfferStore, output: str) -> JobResult:
-    """Export every offer with one column per attribute label; return the files' manifest."""
+def export_wide_sheet(store: OfferStore, output: str, max_columns: int | None = None) -> JobResult:
+    """Export every offer with one column per attribute label; return the files' manifest.
+
+    With ``max_columns``, such as a spreadsheet program's limit, a wider sheet is refused.
+    """
     offers = store.read()
-    if offers.isEmpty():
-        return JobResult("wide export", empty_table(store.spark, _MANIFEST))
+    figures = {"exported_rows": offers.count()}
+    if not figures["exported_rows"]:
+        return JobResult("wide export", empty_table(store.spark, _MANIFEST), figures)
     fixed = [*TRACKING_COLUMNS, *SOURCE_LABELS.values()]
     labels = _other_labels(offers, fixed)
+    if max_columns is not None and len(fixed) + len(labels) > max_columns:
+        raise ForecourtError(
+            f"The store has more attribute labels than a sheet of {max_columns} columns can hold. "
+            "The plain export keeps them all, in one JSON column."
+        )
     by_label = F.map_from_entries(winning_pairs(F.col("attributes")))
     sheet = spread(offers).withColumn("by_label", by_label).select(
         *TRACKING_COLUMNS, *SOURCE_LABELS, *[F.col("by_label")[label] for label in labels]
     )
     export = CsvExport.write(sheet.toDF(*fixed, *labels), output)
-    return JobResult("wide export", _manifest(export), written_to=export.path)
+    return JobResult("wide export", _manifest(export), figures, written_to=export.path)
 
 
 def _other_labels(offers: DataFrame, fixed: list[str]) -> list[str]:
-    room = MAX_SHEET_COLUMNS - len(fixed)
     labels = offers.select(F.explode("attributes.label").alias("label"))
     others = labels.where(~F.col("label").isin("", *fixed)).distinct()
-    found = others.orderBy("label").take(room + 1)
-    if len(found) > room:
-        raise ForecourtError(
-            f"The store has more attribute labels than a sheet of {MAX_SHEET_COLUMNS} columns can "
-            "hold. The plain export keeps them all, in one JSON column."
-        )
-    return [row["label"] for row in found]
+    return sorted(row["label"] for row in others.collect())
 
 
 def _manifest(export: CsvExport) -> DataFrame:

@@ -1,17 +1,18 @@
 """CSV exports for spreadsheet users.
 
 An export folder holds numbered versions like the store does. A new export supersedes the one
-before it only when it is complete, and no file in a caller's folder is ever deleted.
+before it only when it is complete, and no file in a caller's folder is ever deleted. For people,
+``CURRENT_EXPORT.txt`` at the top of the folder names the subfolder with the current files.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from forecourt.distributed.actions import side_by_side
 from forecourt.schema import TEXT
+from forecourt.sources.files import SharedPath
 from forecourt.sources.versions import Version, VersionedFolder
 
 # RFC 4180 with nothing trimmed, so that every text comes back as it was written.
@@ -31,6 +32,8 @@ _DIALECT = {
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 
+POINTER = "CURRENT_EXPORT.txt"
+
 _SHEETS = "sheets"
 
 
@@ -49,15 +52,16 @@ class CsvExport:
         ``reports`` are small tables about the rows, published with them as Parquet.
         """
         spark = rows.sparkSession
-        sheets = rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_SHEET_ROWS - 1)
-        with VersionedFolder(spark, location).draft() as draft, _exact_names(rows):
+        with VersionedFolder(spark, location).draft() as draft:
             draft.tables.clear()
             side_by_side(
                 spark,
-                lambda: sheets.csv(f"{draft.path}/{_SHEETS}"),
+                lambda: _write_sheets(rows, f"{draft.path}/{_SHEETS}"),
                 lambda: draft.write_all(**reports),
             )
             draft.note["columns"] = rows.schema.jsonValue()
+        current = f"{draft.path}/{_SHEETS}".removeprefix(f"{draft.location}/")
+        SharedPath(spark, f"{draft.location}/{POINTER}").set_text(f"{current}\n")
         return cls(draft)
 
     @classmethod
@@ -86,19 +90,24 @@ class CsvExport:
     def _scan(self, types: list[DataType], header: bool = True) -> DataFrame:
         numbered = StructType([StructField(f"c{i}", kind) for i, kind in enumerate(types)])
         options = {**_DIALECT, "header": header, "multiLine": True, "mode": "FAILFAST"}
-        return self._version.spark.read.options(**options).csv(self.path, numbered)
+        reader = self._version.spark.read.options(**options, maxColumns=len(types) + 1)
+        return reader.csv(self.path, numbered)
 
 
-@contextmanager
-def _exact_names(rows: DataFrame) -> Iterator[None]:
-    """Spark writes names that differ in case alone only while the session is case-sensitive."""
-    if len({name.lower() for name in rows.columns}) == len(rows.columns):
-        yield
+def _write_sheets(rows: DataFrame, path: str) -> None:
+    options = {**_DIALECT, "maxRecordsPerFile": MAX_SHEET_ROWS - 1}
+    names = rows.columns
+    if len({name.lower() for name in names}) == len(names):
+        rows.write.options(**options).csv(path)
         return
-    spark, setting = rows.sparkSession, "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    # Only a case-sensitive session writes names that differ in case alone. It is a session of its
+    # own, so that jobs running beside this one are not affected.
+    spark, view = rows.sparkSession, f"export_{uuid.uuid4().hex}"
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    rows.toDF(*[f"c{place}" for place in range(len(names))]).createGlobalTempView(view)
     try:
-        yield
+        shared = exact.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        shared.toDF(*names).write.options(**options).csv(path)
     finally:
-        spark.conf.set(setting, before)
+        spark.catalog.dropGlobalTempView(view)

@@ -40,13 +40,20 @@ class SharedPath:
     def create_with_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         partial = self._path.suffix(f".{uuid.uuid4().hex}")
-        stream = self._fs.create(partial, False)
+        self._write(partial, text, overwrite=False)
+        if self.exists() or not self._fs.rename(partial, self._path):
+            raise FileExistsError(self._path.toString())
+
+    def set_text(self, text: str) -> None:
+        """Create this file or replace its text."""
+        self._write(self._path, text, overwrite=True)
+
+    def _write(self, path, text: str, overwrite: bool) -> None:
+        stream = self._fs.create(path, overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(partial, self._path):
-            raise FileExistsError(self._path.toString())
 
 
 class TemporaryFolder(SharedPath):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from forecourt import schema
+from forecourt.errors import ForecourtError
 from forecourt.plans import export, maintenance
 from forecourt.sources.exports import CsvExport
 from forecourt.sources.sheets import read_sheet_files, sheet_offers
@@ -117,7 +118,9 @@ class TestExport:
         )
         output = f"{tmp_path}/out"
         assert export.export_offers(store, output, include_inactive=True).rows.count() == 2
-        export.export_offers(store, output)
+        assert export.export_offers(store, output).figures == {"exported_rows": 1}
+        current = Path(output, Path(output, "CURRENT_EXPORT.txt").read_text().strip())
+        assert [len(table) for table in read_files(current)] == [2]
         assert values(CsvExport.latest(spark, output).read(), "url", "Tytuł") == [("a", None)]
 
     def test_nothing_is_written_without_offers(self, spark, tmp_path):
@@ -127,6 +130,13 @@ class TestExport:
         assert export.export_wide_sheet(absent, f"{tmp_path}/out").rows.isEmpty()
         assert not (tmp_path / "out").exists()
 
+    def test_a_limit_on_columns_is_the_callers_choice(self, spark, tmp_path):
+        labels = pairs(*[(f"label {n}", "v") for n in range(5)])
+        store = seeded_store(spark, tmp_path, [offer(1, "a", attributes=labels)])
+        with pytest.raises(ForecourtError, match="24 columns"):
+            export.export_wide_sheet(store, f"{tmp_path}/out", max_columns=24)
+        assert export.export_wide_sheet(store, f"{tmp_path}/out").rows.count() == 25
+
     def test_any_label_becomes_a_column_of_every_file(self, spark, tmp_path):
         labels = sorted(
             ["Kolor", "kolor", " Kolor", "URL", "a.b", "`", 'x,"y"', "two\nlines", "title"]
