@@ -5,15 +5,15 @@ active after each listing, and perhaps at the start. It stays so until the next
 its owners, which deactivates it unless it lists it again. That sweep is looked up on a
 *timeline*: the sweeps of one search, known by the turn of the first of them.
 
-Runs and URLs are numbered at the outset, so the large steps hash and sort only integers.
+Runs and URLs are numbered at the outset, so the large steps hash and sort only integers. Windows
+see one row per run of a search, which the calendar bounds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach
-from forecourt.distributed.ordered import least_before, total_before
 from forecourt.operators.inventory import with_url
 from forecourt.operators.snapshots import Snapshots
 from forecourt.sources.scratch import materialize
@@ -50,11 +50,8 @@ def run_counters(
         lambda: materialize(_listings(attach(snapshots.sightings, runs, key), urls), "listings"),
         lambda: materialize(_co_owners(holdings, urls), "co-owners"),
     )
-    listed, checks = side_by_side(
-        spark,
-        lambda: _listing_counts(runs, listings, holdings),
-        lambda: _sweep_checks(listings, urls, co_owners, runs, few_owners),
-    )
+    listed = _listing_counts(runs, listings, holdings)
+    checks = _sweep_checks(listings, urls, co_owners, runs, few_owners)
     swept = checks.groupBy("turn").agg(
         F.count_if("listed").alias("own_urls_listed"),
         F.count_if(~F.col("listed")).alias("newly_inactive"),
@@ -72,9 +69,9 @@ def run_counters(
 def _numbered_runs(snapshots: Snapshots) -> DataFrame:
     """Each run with its ``turn``, a number that rises from run to run, and its ``timeline``."""
     in_order = snapshots.runs.orderBy(*snapshots.run_key)
-    runs = materialize(in_order.withColumn("turn", F.monotonically_increasing_id()), "turns")
-    first_sweeps = runs.where("is_complete").groupBy("search_url").agg(F.min("turn"))
-    return attach(runs, first_sweeps.toDF("search_url", "timeline"), ["search_url"])
+    sweep = F.when(F.col("is_complete"), F.col("turn"))
+    numbered = in_order.withColumn("turn", F.monotonically_increasing_id())
+    return numbered.withColumn("timeline", F.min(sweep).over(Window.partitionBy("search_url")))
 
 
 def _holdings(offers: DataFrame, admitted: DataFrame, runs: DataFrame) -> DataFrame:
@@ -135,10 +132,10 @@ def _listing_counts(runs: DataFrame, listings: DataFrame, holdings: DataFrame) -
         F.sum(F.when(is_stored, F.col("rows"))).alias("updated_offers"),
         F.count_if(inserts).alias("gained"),
     )
-    counted = runs.join(counts, "turn", "left")
-    counted = total_before(counted, ["timeline"], ["turn"], F.col("gained"), "gained_before")
+    gained = F.sum("gained").over(Window.partitionBy("search_url").orderBy("turn"))
+    counted = runs.join(counts, "turn", "left").withColumn("gained", gained)
     at_start = holdings.where(F.col("since").isNull()).groupBy("timeline").count()
-    own_urls = F.zeroifnull("count") + F.col("gained_before") + F.zeroifnull("gained")
+    own_urls = F.zeroifnull("count") + F.zeroifnull("gained")
     return attach(counted, at_start, ["timeline"]).withColumn("own_urls", own_urls)
 
 
@@ -180,5 +177,6 @@ def _with_sweeps(probes: DataFrame, sweeps: DataFrame) -> DataFrame:
         .groupBy(*moment)
         .agg(F.max("sweep").alias("sweep"))
     )
-    moments = least_before(moments, ["timeline"], [F.desc("turn")], F.col("sweep"), "next_sweep")
-    return attach(probes, moments, moment)
+    later = Window.partitionBy("timeline").orderBy(F.desc("turn"))
+    next_sweep = F.min("sweep").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return attach(probes, moments.withColumn("next_sweep", next_sweep), moment)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach, first_per_key
 from forecourt.distributed.ordered import total_before
+from forecourt.distributed.sieve import sift, sift_out
 from forecourt.functions.display import shortened
 from forecourt.operators.inventory import with_url
 from forecourt.sources.scratch import materialize
@@ -61,10 +62,21 @@ def dedupe_offers(offers: DataFrame, ties: Sequence[Column] | None = None) -> Da
     return first_per_key(offers, ["url"], [*order, *(ties or [F.asc_nulls_last("row_id")])])
 
 
+def repeated_urls(offers: DataFrame) -> DataFrame:
+    """Each URL, null included, that has several rows, with the number of ``copies``."""
+    return _copies_per_url(offers).where(F.col("copies") > 1)
+
+
+def without_surplus(offers: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Like ``dedupe_offers`` where the ``repeated_urls`` are known; others are not shuffled."""
+    best = dedupe_offers(sift(offers, repeated, ["url"]))
+    return sift_out(offers, repeated, ["url"]).unionByName(best)
+
+
 def cleanup_preview(offers: DataFrame) -> DataFrame:
     """Every row of a repeated URL, with ``copies`` and whether a cleanup ``would_remove`` it."""
     rows = offers.select("row_id", "url", "is_active", "last_seen")
-    repeated = attach(rows, _copies_per_url(rows).where(F.col("copies") > 1), ["url"], "inner")
+    repeated = attach(rows, repeated_urls(rows), ["url"], "inner")
     # Rows inserted by one run have no row_id and may be identical, yet only one of them stays.
     numbered = materialize(repeated.withColumn("copy", F.monotonically_increasing_id()), "copies")
     winners = dedupe_offers(numbered).select("url", F.col("copy").alias("winner"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach
 from forecourt.distributed.ordered import total_before
 from forecourt.operators import integrity, inventory
 from forecourt.plans.result import JobResult, figures_of
 from forecourt.schema import LONG
+from forecourt.sources.scratch import materialize
 from forecourt.sources.sheets import sheet_offers, unreadable_sheets
 from forecourt.sources.store import OfferStore
 from forecourt.sources.tables import spread
@@ -43,11 +43,13 @@ def clean_store(store: OfferStore, ordered: bool = True) -> JobResult:
     Without ``ordered`` the kept rows are not sorted by ``last_seen``, which saves a shuffle.
     """
     offers = store.read()
-    figures = {"removed_rows": integrity.duplicate_count(offers).first()[0]}
+    repeated = materialize(integrity.repeated_urls(offers), "repeated-urls")
+    surplus = F.zeroifnull(F.sum(F.col("copies") - 1))
+    figures = figures_of(repeated.agg(surplus.alias("removed_rows")))
     if not figures["removed_rows"]:
         return JobResult("cleanup", offers, figures)
     with store.draft() as draft:
-        kept = store.write_offers(draft, integrity.dedupe_offers(offers), ordered)
+        kept = store.write_offers(draft, integrity.without_surplus(offers, repeated), ordered)
     return JobResult("cleanup", kept, figures, written_to=draft.path)
 
 
@@ -70,11 +72,10 @@ def save_store(store: OfferStore, offers: DataFrame | None = None) -> JobResult:
 def load_sheets(sheets: DataFrame, output: str) -> JobResult:
     """Write the sheets' rows as a table in the store's schema; report the unreadable sheets."""
     sheets = spread(sheets)
-    rows = sheet_offers(sheets).select(F.lit(None).cast(LONG).alias("row_id"), "*")
+    no_row_id = F.lit(None).cast(LONG).alias("row_id")
     with VersionedFolder(sheets.sparkSession, output).draft() as draft:
-        loaded, unreadable = draft.write_all(
-            offers=rows, unreadable_sheets=unreadable_sheets(sheets)
-        )
+        unreadable = draft.write("unreadable_sheets", unreadable_sheets(sheets))
+        loaded = draft.write("offers", sheet_offers(sheets, unreadable).select(no_row_id, "*"))
     figures = {"unreadable_sheets": unreadable.count()}
     return JobResult("load sheets", loaded, figures, {"unreadable_sheets": unreadable}, draft.path)
 
@@ -85,15 +86,13 @@ def merge_sheets(store: OfferStore, sheets: DataFrame) -> JobResult:
     The returned rows tell by ``sheet_id`` and ``record_no`` which came from a sheet.
     """
     sheets = spread(sheets)
-    pool = store.read().unionByName(sheet_offers(sheets), allowMissingColumns=True)
+    offers = store.read()
     ties = [F.asc_nulls_first("sheet_id"), F.asc("record_no"), F.asc_nulls_last("row_id")]
-    best = integrity.dedupe_offers(pool, ties)
     with store.draft() as draft:
-        merged, unreadable = side_by_side(
-            store.spark,
-            lambda: store.write_offers(draft, best, extra=("sheet_id", "record_no")),
-            lambda: draft.write("unreadable_sheets", unreadable_sheets(sheets)),
-        )
+        unreadable = draft.write("unreadable_sheets", unreadable_sheets(sheets))
+        pool = offers.unionByName(sheet_offers(sheets, unreadable), allowMissingColumns=True)
+        best = integrity.dedupe_offers(pool, ties)
+        merged = store.write_offers(draft, best, extra=("sheet_id", "record_no"))
     figures = {"unreadable_sheets": unreadable.count()}
     return JobResult("merge sheets", merged, figures, {"unreadable_sheets": unreadable}, draft.path)
 

@@ -42,17 +42,20 @@ def unreadable_sheets(sheets: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def sheet_offers(sheets: DataFrame) -> DataFrame:
+def sheet_offers(sheets: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:
     """The records of all readable sheets in the offer schema, with ``sheet_id`` and ``record_no``.
 
     Columns are matched by tracking name or source label; the filled cells of all others become
     ``attributes``. Defaults apply only to columns that the header lacks, never to empty cells.
+    Where the ``unreadable`` sheets are known already, the others are not checked again.
     """
+    if unreadable is None:
+        readable = _split(sheets).where(_defect().isNull())
+    else:
+        readable = _split(sheets.join(unreadable.select("sheet_id"), "sheet_id", "left_anti"))
     lines = F.posexplode("records").alias("record_no", "line")
     records = (
-        _split(sheets)
-        .where(_defect().isNull())
-        .withColumn("header", _cells(F.get("records", 0)))
+        readable.withColumn("header", _cells(F.get("records", 0)))
         .select("sheet_id", "loaded_at", "header", lines)
         .where(F.col("record_no") > 0)
         .withColumn("cells", _cells(F.col("line")))
