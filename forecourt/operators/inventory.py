@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.distributed.keyed import attach
+from forecourt.distributed.keyed import attach, matching
 
 
 def with_url(rows: DataFrame) -> DataFrame:
@@ -58,6 +58,16 @@ def search_stats(offers: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """All rows of ``after`` for each URL whose rows differ from ``before`` in number or content."""
+    # A hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*after.columns, *map(F.isnull, after.columns)).alias("content")
+    signed = after.select("url", content, F.lit(1).alias("sign"))
+    signed = signed.union(before.select("url", content, F.lit(-1)))
+    uneven = signed.groupBy("url", "content").agg(F.sum("sign").alias("surplus"))
+    return matching(after, uneven.where(F.col("surplus") != 0), ["url"])
+
+
 def version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The URLs that were added, deactivated, reactivated or merely restamped.
 

@@ -11,7 +11,7 @@ Replaying thousands of runs would rewrite the store thousands of times. It is no
 Both are aggregates per URL, so the cost does not depend on the number of runs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach, first_per_key, numbered_copies
+from forecourt.distributed.sieve import look_up
 from forecourt.operators.counters import run_counters
 from forecourt.operators.inventory import with_url
 from forecourt.operators.merge import append_offers, new_links, restamp, stamp_as_new
@@ -46,7 +47,7 @@ class Reconciliation:
     ) -> "Reconciliation":
         """A run can insert only what was scraped during that run."""
         unstored = materialize(unstored_sightings(snapshots, offers), "unstored")
-        admitted = _admit_from_records(unstored, scraped)
+        admitted = admissions(unstored, scraped)
         return cls(offers, snapshots, unstored, materialize(admitted, "admitted"))
 
     @classmethod
@@ -64,10 +65,12 @@ class Reconciliation:
         """Written down to make their size known: a small update never shuffles the store."""
         return materialize(final_verdicts(self.offers, self.admitted, self.snapshots), "verdicts")
 
+    def added_rows(self) -> DataFrame:
+        return inserted_rows(promote_attributes(self.admitted))
+
     def final_store(self) -> DataFrame:
         """Every row of the store after all the runs."""
-        added = inserted_rows(promote_attributes(self.admitted))
-        return restamp(append_offers(self.offers, added), self.verdicts)
+        return restamp(append_offers(self.offers, self.added_rows()), self.verdicts)
 
     def failed_links(self) -> DataFrame:
         """The sightings of URLs that were neither stored at their turn nor inserted by it."""
@@ -86,12 +89,11 @@ def unstored_sightings(snapshots: Snapshots, offers: DataFrame) -> DataFrame:
     return snapshots.tally(new_links(snapshots.sightings, offers))
 
 
-def _admit_from_records(unstored: DataFrame, scraped: DataFrame) -> DataFrame:
-    """The inserting sighting of each URL, with ``attributes`` from that run's first usable try."""
+def admissions(unstored: DataFrame, scraped: DataFrame) -> DataFrame:
+    """The inserting sighting of each URL, with that run's first usable try for it."""
     key = ["url", *FEED_RUN_KEY]
     tries = usable_records(scraped).select(*key, "scrape_id", "attributes")
-    readable = attach(tries, unstored, key, "inner")
-    return first_per_key(readable, ["url"], [*FEED_RUN_KEY, "scrape_id"]).drop("scrape_id")
+    return first_per_key(look_up(unstored, tries, key), ["url"], [*FEED_RUN_KEY, "scrape_id"])
 
 
 def inserted_rows(admitted: DataFrame) -> DataFrame:
@@ -103,15 +105,21 @@ def inserted_rows(admitted: DataFrame) -> DataFrame:
 def final_verdicts(offers: DataFrame, admitted: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The state in which the runs leave each URL that any of them touches."""
     owned = append_offers(with_url(offers).select("url", "search_url"), admitted)
-    last_sweeps = snapshots.latest(complete_only=True).runs
-    sweeps = attach(owned, last_sweeps, ["search_url"], "inner")
+    listings = snapshots.sightings.withColumn("is_active", F.lit(True))
+    return last_verdicts(owned, snapshots.runs, listings, snapshots.run_key)
 
-    def touches(rows: DataFrame, listed: bool) -> DataFrame:
-        return rows.select("url", *snapshots.run_key, F.lit(listed).alias("is_active"))
 
+def last_verdicts(
+    owned: DataFrame, runs: DataFrame, touches: DataFrame, run_key: Sequence[str]
+) -> DataFrame:
+    """Each URL's state after its ``touches`` and after the complete runs of its owners."""
+    last_first = [F.desc(name) for name in run_key]
+    last_sweeps = first_per_key(runs.where("is_complete"), ["search_url"], last_first)
+    sweeps = attach(owned, last_sweeps, ["search_url"], "inner")
+    events = touches.select("url", *run_key, "is_active").union(
+        sweeps.select("url", *run_key, F.lit(False))
+    )
     # Within one run a listing outranks the sweep.
-    last_first = [F.desc(name) for name in (*snapshots.run_key, "is_active")]
-    events = touches(snapshots.sightings, True).unionByName(touches(sweeps, False))
-    return first_per_key(events, ["url"], last_first).select(
+    return first_per_key(events, ["url"], [*last_first, F.desc("is_active")]).select(
         "url", "is_active", F.col("run_ts").alias("last_seen")
     )

@@ -28,10 +28,16 @@ class Snapshots:
     run_key: tuple[str, ...] = FEED_RUN_KEY
 
     @classmethod
-    def from_feed(cls, links: DataFrame) -> "Snapshots":
-        """The runs in a feed of links. A run is complete if none of its pages failed."""
+    def from_feed(cls, links: DataFrame, checksums: bool = False) -> "Snapshots":
+        """The runs in a feed of links. A run is complete if none of its pages failed.
+
+        With ``checksums``, each run has a ``checksum`` that changes when it gains a row.
+        """
         require_columns(links, ["url", "page_ok", *FEED_RUN_KEY], "the search links")
-        runs = links.groupBy(*FEED_RUN_KEY).agg(F.bool_and("page_ok").alias("is_complete"))
+        facts = [F.bool_and("page_ok").alias("is_complete")]
+        if checksums:
+            facts.append(F.xxhash64(F.count("*"), F.sum(F.hash("url"))).alias("checksum"))
+        runs = links.groupBy(*FEED_RUN_KEY).agg(*facts)
         one = F.lit(1).cast("long").alias("links")
         return cls(runs, with_url(links).select(*FEED_RUN_KEY, "url", one))
 
@@ -53,7 +59,11 @@ class Snapshots:
     def latest(self, complete_only: bool = False) -> "Snapshots":
         """Just the latest run, or the latest complete run, of each search."""
         candidates = self.complete_runs() if complete_only else self.runs
-        runs = first_per_key(candidates, ["search_url"], [F.desc(c) for c in self.run_key])
+        last_first = [F.desc(name) for name in self.run_key]
+        return self.only(first_per_key(candidates, ["search_url"], last_first))
+
+    def only(self, runs: DataFrame) -> "Snapshots":
+        """Just the given rows of ``runs``."""
         sightings = attach(self.sightings, runs, self.run_key, "left_semi")
         return replace(self, runs=runs, sightings=sightings)
 

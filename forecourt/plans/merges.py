@@ -7,6 +7,7 @@ from forecourt.distributed.actions import side_by_side
 from forecourt.operators import merge
 from forecourt.operators.records import offers_from_records, rejected_records
 from forecourt.operators.snapshots import Snapshots
+from forecourt.plans.ledger import note_verdicts
 from forecourt.plans.result import JobResult, figures_of
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import OfferStore
@@ -34,8 +35,10 @@ def add_new_offers(store: OfferStore, scraped: DataFrame) -> JobResult:
 
 def update_existing(store: OfferStore, links: DataFrame) -> JobResult:
     """Mark the stored offers that ``links`` lists as active and seen; ``updated`` flags them."""
-    refreshed = merge.restamp(store.read(), merge.listed_verdicts(links), flag="updated")
+    verdicts = materialize(merge.listed_verdicts(links), "verdicts")
+    refreshed = merge.restamp(store.read(), verdicts, flag="updated")
     with store.draft() as draft:
+        note_verdicts(draft, verdicts)
         saved = store.write_offers(draft, refreshed, extra=["updated"])
     figures = {"updated_rows": saved.where("updated").count()}
     return JobResult("refresh offers", saved, figures, written_to=draft.path)
@@ -50,6 +53,7 @@ def mark_inactive(store: OfferStore, links: DataFrame) -> JobResult:
     if not figures["missed_urls"]:
         return JobResult("deactivate offers", marked, figures)
     with store.draft() as draft:
+        note_verdicts(draft, verdicts)
         saved = store.write_offers(draft, marked, extra=["marked"])
     return JobResult("deactivate offers", saved, figures, written_to=draft.path)
 
@@ -62,10 +66,11 @@ def apply_latest_batch(store: OfferStore, links: DataFrame, scraped: DataFrame)
     added = materialize(merge.batch_insertions(outcomes, scraped), "added")
     upserted = merge.append_offers(merge.restamp(offers, outcomes), added)
     with store.draft() as draft:
-        saved, figures = side_by_side(
+        saved, figures, _ = side_by_side(
             store.spark,
             lambda: store.write_offers(draft, upserted),
             lambda: _batch_figures(outcomes, added.count()),
+            lambda: note_verdicts(draft, outcomes),
         )
     return JobResult("latest batch", saved, figures, written_to=draft.path)
 

@@ -91,7 +91,7 @@ def refresh_and_rate(
     Each stage does nothing when its work is already published, so after a stop the routine is
     simply started again. ``is_new`` marks the offers that the latest backlog inserted.
     """
-    update = apply_backlog(store, links, scraped)
+    update = apply_backlog(store, links, scraped, count=False)
     figures = update.figures | clean_store(store, ordered=False).figures
     offers = store.read()
     if duplicate_count(offers).first()[0]:

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schema
+from forecourt.distributed.actions import side_by_side
 from forecourt.errors import ForecourtError, MissingColumnsError
 from forecourt.functions.times import utc_now
 from forecourt.operators.merge import append_offers, restamp
 from forecourt.sources.files import SharedPath
 from forecourt.sources.tables import conform, empty_table
+from forecourt.sources.upserts import KeyedTable
 from forecourt.sources.versions import Version, VersionedFolder
 
-_OFFERS, _ADDED, _VERDICTS = "offers", "added", "verdicts"
+# The offers as last written in full, and the rows added and the URLs restamped since.
+_OFFERS = "offers"
+_ADDED = KeyedTable("added", ("url",))
+_VERDICTS = KeyedTable("verdicts", ("url",))
+_ADDED_COLUMNS = StructType([*schema.OFFERS, *schema.record(scrape_id=schema.LONG)])
 
 _log = logging.getLogger("forecourt")
 
@@ -39,30 +45,38 @@ class OfferStore:
         self._seed = self.versions.location if self._is_plain_table else seed and str(seed)
         self._version_read: int | None = None
 
+    def current(self) -> Version:
+        """The current version, which the next ``draft`` must follow directly."""
+        version = self.versions.current()
+        self._version_read = version.number
+        return version
+
     def read(self, number: int | None = None) -> DataFrame:
         """All offers of the current version, or of version ``number`` (0 is the seed)."""
-        if number is None:
-            version = self.versions.current()
-            self._version_read = version.number
-        else:
-            version = self.versions.version(number)
-        offers = self.base(version)
-        if _VERDICTS in version.tables:
-            offers = restamp(append_offers(offers, version.read(_ADDED)), version.read(_VERDICTS))
-        return offers
-
-    def base(self, version: Version) -> DataFrame:
-        """The offers as last written in full, without rows added or restamped since."""
-        if _OFFERS in version.tables:
-            return version.read(_OFFERS).select(*schema.OFFERS.names)
-        return self._seed_of(version).offers
+        version = self.current() if number is None else self.versions.version(number)
+        offers = self.unjudged(version)
+        return restamp(offers, _VERDICTS.read(version)) if _VERDICTS.exists(version) else offers
+
+    def unjudged(self, version: Version) -> DataFrame:
+        """All offers, for readers that need neither ``is_active`` nor ``last_seen``."""
+        offers = self._base(version)
+        return append_offers(offers, self._added(version)) if _ADDED.exists(version) else offers
+
+    def revisable(self, version: Version) -> DataFrame:
+        """The rows that a feed added since the last full write; its late rows may replace them."""
+        return self._added(version).where(F.col("scrape_id").isNotNull())
+
+    def settled(self, version: Version) -> DataFrame:
+        """The ``unjudged`` offers that are not ``revisable``."""
+        final = self._added(version).where(F.col("scrape_id").isNull())
+        return append_offers(self._base(version), final)
 
     def missing_columns(self) -> set[str]:
         """Text columns that the stored table does not have; ``read`` shows them as nulls."""
         version = self.versions.current()
         if _OFFERS in version.tables:
             return set()
-        return set(schema.TEXT_COLUMNS).difference(self._seed_of(version).columns)
+        return set(schema.TEXT_COLUMNS).difference(self._own_seed.columns)
 
     def writable_location(self) -> str:
         if self._is_plain_table:
@@ -91,26 +105,38 @@ class OfferStore:
             offers = offers.orderBy(
                 F.desc_nulls_last("last_seen"), F.asc_nulls_last("url"), F.asc_nulls_last("row_id")
             )
-        for name in (_ADDED, _VERDICTS):
-            draft.tables.pop(name, None)
+        for table in (_ADDED, _VERDICTS):
+            draft.tables.pop(table.name, None)
         return draft.write(_OFFERS, offers)
 
-    def write_changes(self, draft: Version, added: DataFrame, verdicts: DataFrame) -> None:
-        """Record all rows added and URLs restamped since the last full write."""
+    def write_added(self, draft: Version, added: DataFrame) -> None:
+        """Add rows without rewriting the store; they replace the ``revisable`` rows of their URLs.
+
+        A first version also takes in the seed, so that the store no longer depends on it.
+        """
+        steps = [lambda: _ADDED.upsert(draft, conform(added, _ADDED_COLUMNS))]
         if _OFFERS not in draft.tables:
-            draft.note["seed"] = self._seed_of(draft).path
-        draft.write_all(**{_ADDED: added, _VERDICTS: verdicts})
+            steps.append(lambda: draft.write(_OFFERS, self._own_seed.offers))
+        side_by_side(self.spark, *steps)
+
+    def write_verdicts(self, draft: Version, verdicts: DataFrame) -> None:
+        """Restamp URLs without rewriting the store. A verdict of nulls withdraws earlier ones."""
+        _VERDICTS.upsert(draft, verdicts.select("url", "is_active", "last_seen"))
 
     def publish(self, offers: DataFrame, ordered: bool = False) -> DataFrame:
         """Make ``offers`` the next version and return them as read back."""
         with self.draft() as draft:
             return self.write_offers(draft, offers, ordered)
 
-    def _seed_of(self, version: Version) -> "_Seed":
-        """A version that builds on a seed names it, and is unreadable if that seed is gone."""
-        if "seed" in version.note:
-            return _read_seed(self.spark, version.note["seed"])
-        return self._own_seed
+    def _base(self, version: Version) -> DataFrame:
+        if _OFFERS in version.tables:
+            return version.read(_OFFERS).select(*schema.OFFERS.names)
+        return self._own_seed.offers
+
+    def _added(self, version: Version) -> DataFrame:
+        if _ADDED.exists(version):
+            return _ADDED.read(version)
+        return empty_table(self.spark, _ADDED_COLUMNS).limit(0)
 
     @cached_property
     def _own_seed(self) -> "_Seed":
@@ -123,16 +149,15 @@ class OfferStore:
 class _Seed(NamedTuple):
     """The offers with which a store starts, and which of its columns they really have."""
 
-    path: str | None
     offers: DataFrame
     columns: Sequence[str] = schema.OFFERS.names
 
 
 def _read_seed(spark: SparkSession, path: str | None) -> _Seed:
     if path is None:
-        return _Seed(path, empty_table(spark, schema.OFFERS))
+        return _Seed(empty_table(spark, schema.OFFERS))
     if VersionedFolder(spark, path).current().number:
-        return _Seed(path, OfferStore(spark, path).read())
+        return _Seed(OfferStore(spark, path).read())
     columns = spark.read.parquet(path).columns
     if set(columns).isdisjoint(schema.OFFERS.names):
         raise MissingColumnsError(f"{path} has none of the columns of an offer store.")
@@ -140,4 +165,4 @@ def _read_seed(spark: SparkSession, path: str | None) -> _Seed:
     defaults = {"is_active": F.lit(True), "first_seen": now, "last_seen": now}
     absent = {name: default for name, default in defaults.items() if name not in columns}
     offers = spark.read.schema(schema.OFFERS).parquet(path).withColumns(absent)
-    return _Seed(path, offers, columns)
+    return _Seed(offers, columns)

@@ -8,7 +8,7 @@ overwritten or deleted: a job may safely read the version that it is about to su
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -21,6 +21,9 @@ from forecourt.distributed.actions import side_by_side
 from forecourt.errors import ConcurrentUpdateError
 from forecourt.sources.files import SharedPath
 
+# So many appended parts of like size are merged into one.
+MERGE_AFTER = 8
+
 _MARKER = "_PUBLISHED"
 _FOLDER_NAME = re.compile(r"v([0-9]{6,})")
 
@@ -43,31 +46,47 @@ class Version:
         """The versions in whose folders the files of a table lie."""
         return self.tables[name]["parts"] if name in self.tables else []
 
-    def read(self, name: str, own_part_only: bool = False) -> DataFrame:
-        """A whole table, or only the rows that this version appended to it."""
+    def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise FileNotFoundError(f"No table {name} has been published at {self.location}")
-        parts = [self.number] if own_part_only else self.parts(name)
-        paths = [f"{_folder(self.location, part)}/{name}" for part in parts]
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read_parts(name, self.parts(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        self._write_part(name, rows, earlier=[])
+        self._write_part(name, rows, earlier=[], writes=1)
         return self.read(name)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Like ``write``, for several tables at the same time."""
         return side_by_side(self.spark, *[partial(self.write, *named) for named in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table without rewriting it."""
-        self._write_part(name, rows, earlier=self.parts(name))
+    def append(
+        self, name: str, rows: DataFrame, tidy: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add ``rows`` to the table without rewriting it.
+
+        The latest parts are merged like the digits of a counter that carries, so their number
+        grows only with the logarithm of the appends. ``tidy`` may thin out what is merged.
+        """
+        parts = self.parts(name)
+        writes = self.tables.get(name, {}).get("writes", len(parts)) + 1
+        kept, carries = len(parts), writes
+        while carries % MERGE_AFTER == 0:
+            kept, carries = kept - (MERGE_AFTER - 1), carries // MERGE_AFTER
+        if parts[kept:]:
+            rows = rows.unionByName(self._read_parts(name, parts[kept:]))
+            rows = tidy(rows) if tidy else rows
+        self._write_part(name, rows, parts[:kept], writes)
+
+    def _read_parts(self, name: str, parts: list[int]) -> DataFrame:
+        paths = [f"{_folder(self.location, part)}/{name}" for part in parts]
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write_part(self, name: str, rows: DataFrame, earlier: list[int]) -> None:
+    def _write_part(self, name: str, rows: DataFrame, earlier: list[int], writes: int) -> None:
         rows.write.parquet(f"{self.path}/{name}")
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, self.number]}
+        parts = [*earlier, self.number]
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts, "writes": writes}
 
 
 class VersionedFolder:

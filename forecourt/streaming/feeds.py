@@ -1,7 +1,10 @@
 """Parquet folders as streams."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,3 +42,16 @@ def replay_table(
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+
+
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """Any one row for each key, in the first batch that brings it, remembered in Spark's state.
+
+    Each task first thins out its own copies, so that a hot key cannot swamp one state partition.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])

@@ -1,8 +1,6 @@
 """What all continuous jobs share: each batch becomes one version of the output, exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.versions import Version, VersionedFolder
 
-# A keyed table is rewritten as a whole once it is spread over this many batches.
-COMPACT_AFTER = 16
-
 
 class StreamJob(ABC):
     """A job that follows a stream and keeps tables at ``location`` up to date.
@@ -69,33 +64,3 @@ class StreamJob(ABC):
 
     def table(self, name: str) -> DataFrame:
         return self.versions.current().read(name)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table that batches upsert into by appending; ``resolve`` drops the superseded rows.
-
-    A batch thus writes only its own rows. Now and then the table is compacted.
-    """
-
-    name: str
-    resolve: Callable[[DataFrame], DataFrame]
-
-    def read(self, version: Version) -> DataFrame:
-        return self.resolve(version.read(self.name))
-
-    def upsert(self, draft: Version, rows: DataFrame) -> None:
-        if len(draft.parts(self.name)) < COMPACT_AFTER:
-            draft.append(self.name, rows)
-        else:
-            draft.write(self.name, self.resolve(draft.read(self.name).unionByName(rows)))
-
-
-def stored_so_far(draft: Version, name: str, like: DataFrame) -> DataFrame:
-    """What earlier batches left in a table; before the first, no rows in the shape of ``like``."""
-    return draft.read(name) if name in draft.tables else like.limit(0)
-
-
-def with_earlier(rows: DataFrame, draft: Version, name: str) -> DataFrame:
-    """``rows`` together with what earlier batches left in a table."""
-    return rows.unionByName(stored_so_far(draft, name, rows))

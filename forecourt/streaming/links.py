@@ -1,63 +1,43 @@
 """Jobs that follow the feed of search links."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.distributed.keyed import (
-    DIGEST,
-    attach,
-    first_per_key,
-    lacking,
-    matching,
-    with_digest,
-)
+from forecourt.distributed.keyed import lacking
 from forecourt.functions.times import hours, week_start
 from forecourt.operators.history import links_as_sessions, merge_sessions
 from forecourt.operators.inventory import with_url
-from forecourt.operators.snapshots import FEED_RUN_KEY
-from forecourt.sources.scratch import materialize
-from forecourt.sources.versions import Version
-from forecourt.streaming.job import KeyedTable, StreamJob, stored_so_far
+from forecourt.sources.upserts import KeyedTable
+from forecourt.sources.versions import Version, VersionedFolder
+from forecourt.streaming.feeds import once_per_key
+from forecourt.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 24
 
 
-def _from_latest_batch(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """Resolves a keyed table to the rows that the last batch to touch each key wrote for it."""
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        recency = F.rank().over(Window.partitionBy(DIGEST, *keys).orderBy(F.desc("batch_id")))
-        ranked = with_digest(rows, keys).withColumn("recency", recency)
-        return ranked.where(F.col("recency") == 1).select(*rows.columns)
-
-    return resolve
-
-
-def _with_batch_id(rows: DataFrame, draft: Version) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(draft.note["batch_id"]).cast("long"))
-
-
 class FetchQueue(StreamJob):
     """Appends each URL that ``offers`` lacks to the table ``queue``, once, when first listed.
 
-    The queue itself is the memory of what was queued; the stream keeps no state of its own.
+    The stored URLs are noted on the very first start and enter Spark's state with the first
+    batch. A later batch looks up only its own URLs there and reads neither store nor queue.
     """
 
     def __init__(self, spark: SparkSession, location: str, offers: DataFrame):
         super().__init__(spark, location)
-        self._stored = offers.select("url")
+        folder = VersionedFolder(spark, f"{self.versions.location}/_stored")
+        if not folder.current().number:
+            folder.publish(urls=with_url(offers).select("url"))
+        self._stored = folder.current()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_url(stream).select("url", "search_url", "run_ts")
+        stored = self.spark.readStream.schema("url string").parquet(f"{self._stored.path}/urls")
+        listed = with_url(stream).select("url", "search_url", "run_ts")
+        return once_per_key(listed.unionByName(stored, allowMissingColumns=True), "url")
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
-        listed = materialize(first_per_key(batch, ["url"], FEED_RUN_KEY), "listed")
-        known = self._stored.union(stored_so_far(draft, "queue", listed).select("url"))
-        # Narrowing the known URLs to those of the batch spares them a shuffle.
-        listed_again = attach(known, listed, ["url"], "left_semi")
-        draft.append("queue", lacking(listed, listed_again, ["url"]))
+        if "queue" not in draft.tables:
+            batch = lacking(batch, self._stored.read("urls"), ["url"])
+        draft.append("queue", batch)
 
     def result(self) -> DataFrame:
         return self.table("queue")
@@ -67,7 +47,7 @@ class SearchActivity(StreamJob):
     """Keeps weekly counts per search of links, empty pages, failed pages and late rows."""
 
     output_mode = "update"
-    _weeks = KeyedTable("weeks", _from_latest_batch("search_url", "week_start"))
+    _weeks = KeyedTable("weeks", ("search_url", "week_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_at") - F.col("run_ts") > hours(LATE_AFTER_HOURS)
@@ -80,10 +60,10 @@ class SearchActivity(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
-        self._weeks.upsert(draft, _with_batch_id(batch, draft))
+        self._weeks.upsert(draft, batch)
 
     def result(self) -> DataFrame:
-        return self._weeks.read(self.versions.current()).drop("batch_id")
+        return self._weeks.read(self.versions.current())
 
 
 class ListingSessions(StreamJob):
@@ -93,16 +73,15 @@ class ListingSessions(StreamJob):
     Here a batch is merged with the sessions of just its own URLs, and a late link may unite two.
     """
 
-    _sessions = KeyedTable("sessions", _from_latest_batch("url"))
+    _sessions = KeyedTable("sessions", ("url",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return links_as_sessions(stream)
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
-        stored = stored_so_far(draft, self._sessions.name, _with_batch_id(batch, draft))
-        affected = self._sessions.resolve(matching(stored, batch, ["url"])).drop("batch_id")
-        merged = merge_sessions(batch.unionByName(affected))
-        self._sessions.upsert(draft, _with_batch_id(merged, draft))
+        if self._sessions.exists(draft):
+            batch = batch.unionByName(self._sessions.read(draft, wanted=batch))
+        self._sessions.upsert(draft, merge_sessions(batch))
 
     def result(self) -> DataFrame:
-        return self._sessions.read(self.versions.current()).drop("batch_id")
+        return self._sessions.read(self.versions.current())

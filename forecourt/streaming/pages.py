@@ -7,8 +7,9 @@ from forecourt.operators.records import promote_attributes
 from forecourt.pages.fetches import good_fetches, is_good, latest_per_url
 from forecourt.pages.layout import DEFAULT_LAYOUT, SiteLayout
 from forecourt.pages.offers import FIELDS, parse_offer_pages
+from forecourt.sources.upserts import KeyedTable
 from forecourt.sources.versions import Version
-from forecourt.streaming.job import KeyedTable, StreamJob
+from forecourt.streaming.job import StreamJob
 
 
 class OfferDetails(StreamJob):
@@ -17,7 +18,7 @@ class OfferDetails(StreamJob):
     Rows compete by the time of their fetch, not of their arrival, so a straggler replaces nothing.
     """
 
-    _details = KeyedTable("details", latest_per_url)
+    _details = KeyedTable("details", ("url",), latest_per_url)
 
     def __init__(self, spark: SparkSession, location: str, layout: SiteLayout = DEFAULT_LAYOUT):
         super().__init__(spark, location)
@@ -27,7 +28,7 @@ class OfferDetails(StreamJob):
         parsed = parse_offer_pages(good_fetches(batch), self._layout).drop(*FIELDS)
         side_by_side(
             self.spark,
-            lambda: self._details.upsert(draft, promote_attributes(parsed)),
+            lambda: self._details.upsert(draft, latest_per_url(promote_attributes(parsed))),
             lambda: draft.append("bad_fetches", batch.where(~is_good()).drop("html")),
         )
 

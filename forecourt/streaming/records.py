@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.distributed.actions import side_by_side
-from forecourt.distributed.keyed import first_per_key, matching
+from forecourt.distributed.keyed import first_per_key
 from forecourt.operators.records import (
     RECORD_COLUMNS,
     promote_attributes,
@@ -18,15 +18,17 @@ from forecourt.pricing.features import PRICING_YEAR, is_valid, with_features
 from forecourt.pricing.market import MIN_SEGMENT_OFFERS
 from forecourt.pricing.model import RATING_COLUMNS, PriceModel
 from forecourt.sources.scratch import materialize
+from forecourt.sources.upserts import KeyedTable
 from forecourt.sources.versions import Version, VersionedFolder
-from forecourt.streaming.job import KeyedTable, StreamJob, stored_so_far, with_earlier
+from forecourt.streaming.feeds import once_per_key
+from forecourt.streaming.job import StreamJob
 
 
 class RecordLanding(StreamJob):
     """Lands each try once in the offer schema: in ``accepted``, or else in ``quarantine``."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        fresh = stream.dropDuplicates(["scrape_id"])
+        fresh = once_per_key(stream.select(*RECORD_COLUMNS, "attributes"), "scrape_id")
         return promote_attributes(
             fresh.select(*RECORD_COLUMNS, record_status().alias("status"), "attributes")
         )
@@ -62,7 +64,7 @@ class DealAlerts(StreamJob):
         deals = good_deals(self.model.rate_frozen(promote_attributes(usable_records(stream))))
         columns = ["scrape_id", "url", "search_url", "brand_model", "price", *RATING_COLUMNS]
         # Copies rate alike, so the state has to remember only the tries that raised an alert.
-        return deals.select(*columns).dropDuplicates(["scrape_id"])
+        return once_per_key(deals.select(*columns), "scrape_id")
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
         draft.append("alerts", batch)
@@ -71,16 +73,25 @@ class DealAlerts(StreamJob):
         return self.table("alerts")
 
 
+def _newest_per_url(records: DataFrame) -> DataFrame:
+    return first_per_key(records, ["url"], [F.desc("run_ts"), F.desc("scrape_id")])
+
+
+def _net_counts(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("brand_model", "price").agg(F.sum("offers").alias("offers"))
+    return totals.where(F.col("offers") != 0)
+
+
 class SegmentPrices(StreamJob):
-    """Keeps the table ``segments``: price statistics over the newest record of every URL.
+    """Keeps price statistics per segment over the newest record of every URL.
 
     A newer record withdraws its URL's old price, and a minimum cannot be un-aggregated. So the
     job keeps a count for each segment and price, which a batch adjusts by what it changes.
     """
 
-    _newest = KeyedTable(
-        "newest", lambda rows: first_per_key(rows, ["url"], [F.desc("run_ts"), F.desc("scrape_id")])
-    )
+    _newest = KeyedTable("newest", ("url",), _newest_per_url)
+    _price_counts = KeyedTable("price_counts", ("brand_model", "price"), _net_counts)
+    _segments = KeyedTable("segments", ("brand_model",))
 
     def __init__(self, spark: SparkSession, location: str, pricing_year: int = PRICING_YEAR):
         super().__init__(spark, location)
@@ -93,29 +104,27 @@ class SegmentPrices(StreamJob):
         return records.select("url", "run_ts", "scrape_id", segment, "price")
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
-        arrived = materialize(self._newest.resolve(batch), "arrived")
-        stored = stored_so_far(draft, self._newest.name, arrived)
-        before = self._newest.resolve(matching(stored, arrived, ["url"]))
-        after = self._newest.resolve(before.unionByName(arrived))
-        changes = _counted(after, 1).union(_counted(before, -1))
+        arrived = materialize(_newest_per_url(batch), "arrived")
+        changes = _counted(arrived, 1)
+        if self._newest.exists(draft):
+            before = self._newest.read(draft, wanted=arrived)
+            after = _newest_per_url(before.unionByName(arrived))
+            changes = _counted(after, 1).union(_counted(before, -1))
         side_by_side(
             self.spark,
             lambda: self._newest.upsert(draft, arrived),
-            lambda: self._adjust_segments(changes, draft),
+            lambda: self._adjust_segments(materialize(_net_counts(changes), "changes"), draft),
         )
 
     def result(self) -> DataFrame:
-        return self.table("segments")
+        segments = self._segments.read(self.versions.current())
+        return segments.where(F.col("offer_count") >= MIN_SEGMENT_OFFERS)
 
     def _adjust_segments(self, changes: DataFrame, draft: Version) -> None:
-        price_counts = (
-            with_earlier(changes, draft, "price_counts")
-            .groupBy("brand_model", "price")
-            .agg(F.sum("offers").alias("offers"))
-            .where(F.col("offers") > 0)
-        )
+        self._price_counts.upsert(draft, changes)
+        touched = changes.select("brand_model").distinct()
         segments = (
-            draft.write("price_counts", price_counts)
+            self._price_counts.read(draft, wanted=touched)
             .groupBy("brand_model")
             .agg(
                 F.sum("offers").alias("offer_count"),
@@ -124,7 +133,8 @@ class SegmentPrices(StreamJob):
                 F.max("price").alias("max_price"),
             )
         )
-        draft.write("segments", segments.where(F.col("offer_count") >= MIN_SEGMENT_OFFERS))
+        # A segment that has lost its last offer is overwritten with nulls.
+        self._segments.upsert(draft, touched.join(segments, "brand_model", "left"))
 
 
 def _counted(records: DataFrame, sign: int) -> DataFrame:

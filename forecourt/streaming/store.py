@@ -1,69 +1,35 @@
 """The job that keeps the offer store in step with the feed of search links."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.distributed.actions import side_by_side
-from forecourt.distributed.keyed import attach, first_per_key
-from forecourt.operators import reconcile
-from forecourt.operators.merge import new_links
-from forecourt.operators.records import promote_attributes, usable_records
 from forecourt.operators.snapshots import FEED_RUN_KEY, Snapshots
-from forecourt.sources.scratch import materialize
+from forecourt.plans.ledger import FeedUpdate
 from forecourt.sources.store import OfferStore
 from forecourt.sources.versions import Version
-from forecourt.streaming.job import StreamJob, with_earlier
-
-_RUNS, _LAST_LISTINGS, _INSERTIONS = "feed_runs", "feed_last_listings", "feed_insertions"
-_SIGHTING_KEY = ["url", *FEED_RUN_KEY]
+from forecourt.streaming.job import StreamJob
 
 
 class StoreFollower(StreamJob):
     """Publishes a store version after each batch, equal to reconciling all links so far at once.
 
-    A late page can undo what an earlier batch concluded: it may list an offer that seemed gone,
-    or show that its run was incomplete. So a batch is first folded into three tables that late
-    rows can only improve: the runs, each URL's last listing, and each new URL's first listing
-    that has a record. The changes follow from these. They are published beside the store's
-    offers, which are not rewritten.
-
-    ``scraped`` is read once, at the start: a run inserts only what has a record by then.
+    A batch writes only the URLs that it lists or that its searches own. ``scraped`` is a fixed
+    table of records, or a function that reads them anew for each batch; a link whose record comes
+    late is then inserted by the next batch.
     """
 
-    def __init__(self, store: OfferStore, scraped: DataFrame):
+    def __init__(self, store: OfferStore, scraped: DataFrame | Callable[[], DataFrame]):
         super().__init__(store.spark, store.writable_location())
         self._store = store
-        tries = usable_records(scraped).select(*_SIGHTING_KEY, "scrape_id", "attributes")
-        first_tries = first_per_key(tries, _SIGHTING_KEY, ["scrape_id"]).drop("scrape_id")
-        self._records = materialize(promote_attributes(first_tries), "records")
+        self._read_records = scraped if callable(scraped) else lambda: scraped
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*FEED_RUN_KEY, "url", "page_ok")
 
     def write_batch(self, batch: DataFrame, draft: Version) -> None:
-        arrived, offers = Snapshots.from_feed(batch), self._store.base(draft)
-        runs, last_listings, insertions = side_by_side(
-            self.spark,
-            lambda: draft.write(_RUNS, self._all_runs(arrived, draft)),
-            lambda: draft.write(_LAST_LISTINGS, self._last_listings(arrived, draft)),
-            lambda: draft.write(_INSERTIONS, self._insertions(arrived, offers, draft)),
-        )
-        added = reconcile.inserted_rows(attach(self._records, insertions, _SIGHTING_KEY, "inner"))
-        verdicts = reconcile.final_verdicts(offers, insertions, Snapshots(runs, last_listings))
-        self._store.write_changes(draft, added, verdicts)
+        arrived = Snapshots.from_feed(batch, checksums=True).materialized()
+        FeedUpdate(self._store, draft, arrived, self._read_records(), streamed=True).write(draft)
 
     def result(self) -> DataFrame:
         return self._store.read()
-
-    def _all_runs(self, arrived: Snapshots, draft: Version) -> DataFrame:
-        runs = with_earlier(arrived.runs, draft, _RUNS)
-        return runs.groupBy(*FEED_RUN_KEY).agg(F.bool_and("is_complete").alias("is_complete"))
-
-    def _last_listings(self, arrived: Snapshots, draft: Version) -> DataFrame:
-        sightings = with_earlier(arrived.sightings, draft, _LAST_LISTINGS)
-        return first_per_key(sightings, ["url"], [F.desc(name) for name in FEED_RUN_KEY])
-
-    def _insertions(self, arrived: Snapshots, offers: DataFrame, draft: Version) -> DataFrame:
-        readable = attach(arrived.sightings, self._records, _SIGHTING_KEY, "left_semi")
-        unstored = new_links(with_earlier(readable, draft, _INSERTIONS), offers)
-        return first_per_key(arrived.tally(unstored), ["url"], FEED_RUN_KEY)

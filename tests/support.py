@@ -1,8 +1,10 @@
 """Building small tables and comparing results. All offers, URLs and numbers are made up."""
 
 import math
+import re
 from datetime import datetime, timedelta
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -132,6 +134,34 @@ def assert_rows(result: DataFrame, expected: list[dict], tolerance: float = 1e-9
                 assert got[name] == wanted[name], (name, got, wanted)
 
 
+@cache
+def promised_columns() -> dict[str, list[tuple[str, str]]]:
+    """Each query's column names and types."""
+    texts = ", ".join(f"{name} string" for name in schema.TEXT_COLUMNS)
+    listing = Path(__file__).with_name("query_columns.txt").read_text().replace("\n    ", " ")
+    return {
+        name: [tuple(column.split()) for column in columns.replace("TEXTS", texts).split(", ")]
+        for name, columns in re.findall(r"(?m)^(\w+): (.*)", listing)
+    }
+
+
+def with_promised_columns(query):
+    """``query``, checking its columns whenever it is run."""
+
+    def checked(spark, data_dir: str) -> DataFrame:
+        result = query(spark, data_dir)
+        assert result.dtypes == promised_columns()[query.__name__]
+        return result
+
+    return checked
+
+
+def rows_written(version) -> dict[str, int]:
+    """How many rows a version wrote for each table, rather than taking them over."""
+    folders = [folder for folder in Path(version.path).iterdir() if folder.is_dir()]
+    return {folder.name: pq.read_table(folder).num_rows for folder in folders}
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was really run."""
     result.collect()

@@ -12,6 +12,7 @@ from forecourt import schema
 from forecourt.errors import ConcurrentUpdateError, ForecourtError, MissingColumnsError
 from forecourt.operators import integrity, inventory
 from forecourt.plans import maintenance
+from forecourt.sources import versions
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import OfferStore
 from forecourt.sources.tables import read_table
@@ -46,6 +47,15 @@ class TestVersions:
         listed = values(maintenance.list_obsolete(spark, tmp_path).rows, "path")
         assert listed == [f"{tmp_path}/v000001", f"{tmp_path}/v000002/big"]
 
+    def test_appended_tables_keep_few_parts(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versions, "MERGE_AFTER", 4)
+        folder = VersionedFolder(spark, tmp_path)
+        for number in range(50):
+            with folder.draft() as draft:
+                draft.append("log", spark.range(number, number + 1, numPartitions=1))
+            assert len(draft.parts("log")) <= 8
+        assert sorted(values(folder.current().read("log"), "id")) == list(range(50))
+
     def test_a_failed_side_table_publishes_nothing(self, spark, tmp_path):
         folder = VersionedFolder(spark, tmp_path)
         with pytest.raises(PySparkException, match="made-up failure"):

@@ -4,13 +4,14 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from forecourt import schema
 from forecourt.plans.maintenance import clean_store
+from forecourt.plans.update import apply_backlog
 from forecourt.pricing.model import PriceModel
+from forecourt.sources import versions
 from forecourt.sources.store import OfferStore
-from forecourt.streaming import job as job_module
 from forecourt.streaming.feeds import replay_table, watch_folder
 from forecourt.streaming.links import FetchQueue, ListingSessions, SearchActivity
 from forecourt.streaming.pages import OfferDetails
@@ -28,6 +29,7 @@ from tests.support import (
     link,
     offer,
     rows_of,
+    rows_written,
     scrape,
     seeded_store,
     values,
@@ -123,7 +125,7 @@ def run_with_crashes(make_job, inbox: Inbox, rows: list[dict]):
     ],
 )
 def test_crashes_and_cuts_change_nothing(spark, tmp_path, monkeypatch, make_job, feed, columns):
-    monkeypatch.setattr(job_module, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(versions, "MERGE_AFTER", 2)
     at_once = Inbox(spark, tmp_path / "whole", columns).deliver(feed())
     expected = rows_of(make_job(spark, f"{tmp_path}/calm").catch_up(at_once.stream))
     inbox = Inbox(spark, tmp_path / "parts", columns)
@@ -133,7 +135,8 @@ def test_crashes_and_cuts_change_nothing(spark, tmp_path, monkeypatch, make_job,
 
 
 class TestStoreFollower:
-    def test_crashes_and_shuffled_links_change_nothing(self, spark, tmp_path):
+    def test_crashes_and_shuffled_links_change_nothing(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versions, "MERGE_AFTER", 3)
         offers, links, records = tangled_history(12)
         store, scraped = seeded_store(spark, tmp_path, offers), frame(
             spark, records, schema.SCRAPED_OFFERS
@@ -158,8 +161,21 @@ class TestStoreFollower:
         inbox = Inbox(spark, tmp_path / "links", schema.SEARCH_LINKS).deliver([link("s", 1, "a")])
         StoreFollower(store, frame(spark, [], schema.SCRAPED_OFFERS)).catch_up(inbox.stream)
         (tmp_path / "seed.parquet").unlink()
-        with pytest.raises(AnalysisException, match="seed.parquet"):
-            OfferStore(spark, store.versions.location).read()
+        assert values(OfferStore(spark, store.versions.location).read(), "row_id") == [1]
+
+    def test_a_batch_writes_only_its_own_urls_and_keeps_newer_states(self, spark, tmp_path):
+        offers = [*(offer(n, f"u{n}") for n in range(200)), offer(200, "other", search_url="t")]
+        store, records = seeded_store(spark, tmp_path, offers), []
+        job = StoreFollower(store, lambda: frame(spark, records, schema.SCRAPED_OFFERS))
+        inbox = Inbox(spark, tmp_path / "links", schema.SEARCH_LINKS)
+        job.catch_up(inbox.deliver([link("s", 1, "u0"), link("v", 1, "late")]).stream)
+        newer = frame(spark, [link("s", 5, "u1")], schema.SEARCH_LINKS)
+        apply_backlog(store, newer, frame(spark, [], schema.SCRAPED_OFFERS), count=False)
+        records.append(scrape(1, "late", "v", 1, as_pairs(car(0, 1))))
+        after = job.catch_up(inbox.deliver([link("t", 2, "other")]).stream)
+        assert values(after.where("is_active"), "url") == ["late", "other", "u1"]
+        ledger = {"feed_runs": 1, "last_touches": 1, "unstored_links": 0}
+        assert rows_written(store.versions.current()) == ledger | {"added": 1, "verdicts": 2}
 
     def test_a_cleanup_between_batches_is_kept(self, spark, tmp_path):
         store = seeded_store(spark, tmp_path, [offer(1, "a"), offer(2, "a")])
@@ -203,6 +219,7 @@ def test_a_newer_invalid_record_withdraws_its_price(spark, tmp_path):
     )
     (segment,) = job.catch_up(inbox.deliver([newer, older]).stream).collect()
     assert tuple(segment) == ("Alfa_One", 3, 30, 20, 40)
+    assert rows_written(job.versions.current()) == {"newest": 2, "price_counts": 1, "segments": 1}
 
 
 def test_alerts_keep_their_first_model(spark, tmp_path):
