@@ -1,10 +1,12 @@
 """Track and price used-car offers with Apache Spark."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +15,10 @@ from forecourt.errors import ForecourtError
 from forecourt.operators.integrity import number_new_rows
 from forecourt.operators.inventory import active_offers
 from forecourt.operators.records import offers_from_records
+from forecourt.pages import audit
+from forecourt.pages.layout import DEFAULT_LAYOUT, SiteLayout
 from forecourt.pages.results import request_now
-from forecourt.plans import export, maintenance, merges, modelling, pricing, update
+from forecourt.plans import backfill, export, maintenance, merges, modelling, pricing, update
 from forecourt.plans.result import JobResult
 from forecourt.pricing import deals
 from forecourt.pricing.brands import BrandModels
@@ -24,7 +28,7 @@ from forecourt.pricing.market import Market
 from forecourt.pricing.model import RATING_COLUMNS, PriceModel
 from forecourt.queries.catalog import all_queries
 from forecourt.session import build_session
-from forecourt.sources.exports import CsvExport
+from forecourt.sources.exports import MAX_SHEET_COLUMNS, CsvExport
 from forecourt.sources.sheets import read_sheet_files
 from forecourt.sources.store import OfferStore
 from forecourt.sources.tables import read_table
@@ -58,6 +62,11 @@ _OPTIONS = {
     "--offer-pages": {"required": True, "help": "Parquet table of fetched offer pages"},
     "search_urls": {"nargs": "*", "help": "the searches to update now"},
     "--searches": {"help": "Parquet table of timed search requests, instead of search URLs"},
+    "--layout": {"help": 'JSON file of changed selectors, such as {"title": {"tag": "h2"}}'},
+    "--map-links": {"help": "how the address of the link that names an offer's town begins"},
+    "--workers": {"type": int, "default": audit.WORKERS, "help": "fetches allowed at a time"},
+    "--pause": {"type": float, "default": audit.PAUSE_SECONDS, "help": "seconds between fetches"},
+    "--max-columns": {"type": int, "help": f"refuse wider sheets; Excel opens {MAX_SHEET_COLUMNS}"},
     "files": {"help": "CSV file, folder or pattern, or a file or pattern ending in .xlsx"},
     "location": {"help": "a store or output folder"},
     "--dry-run": {"action": "store_true", "help": "only show what would be removed"},
@@ -74,7 +83,8 @@ _OPTIONS = {
     "--save": {"help": "new folder in which to save the result as Parquet"},
 }
 _STORE = ("--store", "--seed")
-_PAGES = ("search_urls", "--searches", "--result-pages", "--offer-pages")
+_LAYOUT = ("--layout", "--map-links")
+_PAGES = ("search_urls", "--searches", "--result-pages", "--offer-pages", *_LAYOUT)
 
 
 class Invocation:
@@ -87,6 +97,16 @@ class Invocation:
     def store(self) -> OfferStore:
         return OfferStore(self.spark, self.args.store, self.args.seed)
 
+    @cached_property
+    def layout(self) -> SiteLayout:
+        layout, prefix = DEFAULT_LAYOUT, self.args.map_links
+        if self.args.layout:
+            try:
+                layout = layout.changed(**json.loads(Path(self.args.layout).read_text("utf-8")))
+            except (AttributeError, TypeError, ValueError) as error:
+                raise ForecourtError(f"{self.args.layout} is no valid layout: {error}") from error
+        return layout.changed(location={"text": prefix}) if prefix else layout
+
     def table(self, option: str) -> DataFrame:
         return read_table(self.spark, getattr(self.args, option), _INPUT_SCHEMAS[option])
 
@@ -123,7 +143,21 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 @_command("update", *_STORE, *_PAGES)
 def _update(run: Invocation) -> JobResult:
     """Update the store from the stored pages of some searches."""
-    return update.update_from_pages(run.store, *run.crawl())
+    return update.update_from_pages(run.store, *run.crawl(), run.layout)
+
+
+@_command("backfill", *_STORE, "--offer-pages", *_LAYOUT)
+def _backfill(run: Invocation) -> JobResult:
+    """Fill the store's missing texts by reading its pages again."""
+    return backfill.backfill_store(run.store, run.table("offer_pages"), run.layout)
+
+
+@_command("audit", *_STORE, "--result-pages", "--offer-pages", "--workers", "--pause")
+def _audit(run: Invocation) -> JobResult:
+    """Check the fetch log for needless fetches and too high a request rate."""
+    pages, limits = map(run.table, ("result_pages", "offer_pages")), run.args
+    hours = audit.audit_fetches(run.store.read(), *pages, limits.workers, limits.pause)
+    return JobResult("audit", hours.orderBy("hour_start"))
 
 
 @_command("reconcile", *_STORE, "--links", "--records", "--latest-only")
@@ -202,10 +236,10 @@ def _export(run: Invocation) -> JobResult:
     return export.export_offers(run.store, run.args.output, run.args.include_inactive)
 
 
-@_command("export-wide", *_STORE, "--output")
+@_command("export-wide", *_STORE, "--output", "--max-columns")
 def _export_wide(run: Invocation) -> JobResult:
     """Export all offers as CSV, with one column per attribute."""
-    return export.export_wide_sheet(run.store, run.args.output)
+    return export.export_wide_sheet(run.store, run.args.output, run.args.max_columns)
 
 
 @_command("pricing", *_STORE, "--output", "--top", "--pricing-year")
@@ -246,14 +280,14 @@ def _routine(run: Invocation) -> JobResult:
 @_command("shortlist", *_STORE, *_PAGES, "--output", "--pricing-year")
 def _shortlist(run: Invocation) -> JobResult:
     """Update from pages and export the good deals among the new offers."""
-    year = run.args.pricing_year
-    return pricing.shortlist_new_deals(run.store, *run.crawl(), run.args.output, pricing_year=year)
+    output, year = run.args.output, run.args.pricing_year
+    return pricing.shortlist_new_deals(run.store, *run.crawl(), output, run.layout, year)
 
 
 @_command("follow-store", *_STORE, "--links", "--records", "--every")
 def _follow_store(run: Invocation) -> JobResult:
     """Keep the store in step with a folder of links."""
-    return run.follow(StoreFollower(run.store, run.table("records")), "links")
+    return run.follow(StoreFollower(run.store, lambda: run.table("records")), "links")
 
 
 @_command("follow-queue", *_STORE, "--links", "--output", "--every")
@@ -293,10 +327,10 @@ def _follow_deals(run: Invocation) -> JobResult:
     return run.follow(job, "records")
 
 
-@_command("follow-pages", "--offer-pages", "--output", "--every")
+@_command("follow-pages", "--offer-pages", "--output", "--every", *_LAYOUT)
 def _follow_pages(run: Invocation) -> JobResult:
     """Keep the details of each offer's newest page."""
-    return run.follow(OfferDetails(run.spark, run.args.output), "offer_pages")
+    return run.follow(OfferDetails(run.spark, run.args.output, run.layout), "offer_pages")
 
 
 @_command("query", "name", "--data", "--save")

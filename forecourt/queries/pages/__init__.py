@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.counters import COUNTERS
-from forecourt.pages import mapping, offers, results
+from forecourt.pages import audit, mapping, offers, results
 from forecourt.pages.fetches import good_fetches
-from forecourt.pages.layout import read_title_and_links
-from forecourt.plans import update
+from forecourt.pages.layout import RENAMED_PRICE_LAYOUT, read_title_and_links
+from forecourt.plans import backfill, update
 from forecourt.plans.result import JobResult
 from forecourt.queries.dataset import Dataset
 from forecourt.sources.tables import spread
@@ -85,6 +85,19 @@ def update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.select("crawl_id", "search_url", "run_ts", *COUNTERS)
 
 
+def backfill_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the updated store lacks and that its pages give under a wider layout."""
+    data = Dataset(spark, data_dir)
+    _update(data, count=False)
+    return backfill.backfill_store(data.store, data.table("offer_pages"), RENAMED_PRICE_LAYOUT).rows
+
+
+def audit_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the crawler's retries, needless fetches and bursts above its request rate."""
+    data = Dataset(spark, data_dir)
+    return audit.audit_fetches(data.offers, data.table("result_pages"), data.table("offer_pages"))
+
+
 def _result_pages(data: Dataset) -> DataFrame:
     return results.parse_result_pages(spread(good_fetches(data.table("result_pages"))))
 
@@ -98,6 +111,6 @@ def _crawls(data: Dataset) -> results.Crawls:
     return results.Crawls(data.table("crawl_searches"), data.table("result_pages"))
 
 
-def _update(data: Dataset) -> JobResult:
+def _update(data: Dataset, count: bool = True) -> JobResult:
     tables = map(data.table, ("crawl_searches", "result_pages", "offer_pages"))
-    return update.update_from_pages(data.store, *tables)
+    return update.update_from_pages(data.store, *tables, count=count)

@@ -72,7 +72,14 @@ def reconcile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after applying every run of the feed in turn."""
     data = Dataset(spark, data_dir)
     links, scraped = data.table("search_links"), data.table("scraped_offers")
-    return update.apply_backlog(data.store, links, scraped).rows.drop("attributes")
+    return update.apply_backlog(data.store, links, scraped, count=False).rows.drop("attributes")
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that change as each month's delivery of the feed, late rows included, is applied."""
+    data = Dataset(spark, data_dir)
+    links, scraped = data.table("search_links"), data.table("scraped_offers")
+    return update.apply_by_month(data.store, links, scraped).rows
 
 
 def reconcile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,8 @@ def store_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     data.store.publish(data.offers)
     before = data.store.versions.current().number
-    update.apply_backlog(data.store, data.table("search_links"), data.table("scraped_offers"))
+    links, scraped = data.table("search_links"), data.table("scraped_offers")
+    update.apply_backlog(data.store, links, scraped, count=False)
     return maintenance.compare_versions(data.store, before).rows
 
 

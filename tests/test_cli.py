@@ -3,6 +3,7 @@
 import pytest
 
 from forecourt.cli import main
+from forecourt.operators.counters import COUNTERS
 from forecourt.sources.exports import CsvExport
 from forecourt.sources.store import OfferStore
 
@@ -28,16 +29,18 @@ PAGES = "--result-pages {in}/result_pages.parquet --offer-pages {in}/offer_pages
 
 def test_a_week_in_the_life_of_a_store(run, spark, tmp_path):
     assert "total_offers" in run("stats --store {in}/offers.parquet")
-    assert "applied_runs" in run(f"reconcile {STORE} {LINKS} {RECORDS}")
+    reported = run(f"reconcile {STORE} {LINKS} {RECORDS}")
+    assert all(f"{name}: " in reported for name in ("applied_runs", *COUNTERS))
     assert "duplicated_urls: 0" not in run("verify --store {out}/store")
     assert "written to" not in run("cleanup --store {out}/store --dry-run")
     assert "v000002" in run("cleanup --store {out}/store")
     assert "duplicated_urls: 0" in run("verify --store {out}/store")
     assert "added" in run(f"diff {STORE} --old 0 --show 500")
     assert "deal_rank" in run("pricing --store {out}/store --output {out}/rated --top 3")
-    run("export --store {out}/store --output {out}/csv --include-inactive")
+    exported = run("export --store {out}/store --output {out}/csv --include-inactive")
     run("import --store {out}/copy {out}/csv/v000001/sheets")
     stored = OfferStore(spark, tmp_path / "store").read().count()
+    assert f"exported_rows: {stored}" in exported
     assert CsvExport.latest(spark, f"{tmp_path}/csv").read().count() == stored
     assert OfferStore(spark, tmp_path / "copy").read().count() == pytest.approx(stored, abs=1)
 
@@ -45,8 +48,15 @@ def test_a_week_in_the_life_of_a_store(run, spark, tmp_path):
 def test_updating_one_search_by_its_url(run, spark, tmp_path, data_root):
     searches = spark.read.parquet(str(data_root / "sf0.001" / "crawl_searches.parquet")).collect()
     urls = " ".join(row.search_url for row in searches)
-    assert "duration_seconds" in run(f"update {urls} --store {{out}}/store {PAGES} --show 0")
-    assert OfferStore(spark, tmp_path / "store").read().select("last_seen").distinct().count() == 1
+    (tmp_path / "layout.json").write_text('{"title": {"tag": "h6"}}')
+    wrong = "--layout {out}/layout.json --map-links https://elsewhere.example/"
+    reported = run(f"update {urls} --store {{out}}/store {PAGES} {wrong} --show 0")
+    assert "duration_seconds" in reported
+    store = OfferStore(spark, tmp_path / "store")
+    assert store.read().select("last_seen", "title", "location").distinct().count() == 1
+    run("backfill --store {out}/store --offer-pages {in}/offer_pages.parquet --show 0")
+    assert store.read().select("title", "location").distinct().count() > 9
+    assert "over_limit" in run(f"audit --store {{out}}/store {PAGES} --workers 1 --pause 0.5")
 
 
 @pytest.mark.parametrize("kind", ["linear", "curved", "per-brand"])
