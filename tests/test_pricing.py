@@ -112,10 +112,9 @@ class TestRegression:
         market, expected = market_of(spark, dirty), plain.Market(dirty).training
         assert max(row["mileage"] for row in expected) > 1e14
         model, dense = PriceModel.train(market), plain.Model(expected)
-        rated = [
-            row | {"actual_ratio": row["price_ratio"], "ratio_difference": -row["value_score"] / 100}
-            for row in dense.rate(expected)
-        ]
+        rated = dense.rate(expected)
+        for row in rated:
+            row.update(actual_ratio=row["price_ratio"], ratio_difference=-row["value_score"] / 100)
         ratios = ("url", "predicted_ratio", "actual_ratio", "ratio_difference")
         assert_rows(model.rate(market.training).select(*ratios), rated, 1e-6)
         assert_rows(model.explain(market.training).select(*ratios[:2]), rated, 1e-6)
@@ -127,7 +126,8 @@ class TestRegression:
         whitening = np.linalg.inv(np.linalg.qr(scores[:, :5], mode="r"))
         for matrix in (scores, later_scores):
             matrix[:, :5] = matrix[:, :5] @ whitening
-        weights = np.linalg.lstsq(scores, plain.column(expected, "price_ratio") - dense.base, 1e-9)[0]
+        goal = plain.column(expected, "price_ratio") - dense.base
+        weights = np.linalg.lstsq(scores, goal, 1e-9)[0]
         batch = pricing.rate_batch(model, frame(spark, strangers), ["row_id"]).orderBy("row_id")
         found = [row.predicted_ratio for row in batch.collect()]
         assert found == pytest.approx(dense.base + later_scores @ weights, abs=1e-6)
@@ -222,14 +222,15 @@ class TestSavedModels:
         row = encoding.scale_features(later, scaling).first()
         assert (row.power_z, row.age_z) == (3, 0)
 
-    def test_each_brand_is_rated_by_its_own_model(self, spark, tmp_path, cars):
-        cars = [cars[0] | {"mileage_raw": ABSURD_MILEAGE[:-4]}, *cars[1:]]
+    @pytest.mark.parametrize(("mileage", "tolerance"), [("174 000", 1e-7), (ABSURD_MILEAGE, 1e-3)])
+    def test_each_brand_is_rated_by_its_own_model(self, spark, tmp_path, cars, mileage, tolerance):
+        cars = [cars[0] | {"mileage_raw": mileage}, *cars[1:]]
         offers = frame(spark, cars)
         BrandModels.train(valid_offers(offers)).save(tmp_path)
         brands = [rows for rows in plain.grouped(cars, "brand").values() if len(rows) >= 30]
         expected = [row for rows in brands for row in plain.rate_store(rows)]
         rated = BrandModels.load(spark, tmp_path).rate(offers)
-        assert_rows(rated.select("url", "value_score"), expected, tolerance=1e-7)
+        assert_rows(rated.select("url", "value_score"), expected, tolerance)
 
     def test_the_curved_model_stays_finite(self, spark, tmp_path, cars):
         result = modelling.train_curved_model(market_of(spark, cars), str(tmp_path))

@@ -1,18 +1,28 @@
 """The queries that SQL cannot state give the same rows as their plain Python versions."""
 
+import sys
+from bisect import bisect_right
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from forecourt.queries import history, models, pages, prices, store, streams, updates
+from forecourt.queries.catalog import all_queries
 from forecourt.schema import SOURCE_LABELS
 from tests.plain import pages as plain_pages
 from tests.plain import prices as plain
 from tests.plain import sheets as plain_sheets
 from tests.plain import store as plain_store
 from tests.plain.prices import column, grouped
-from tests.support import assert_rows, rows_of, table
+from tests.support import STORE_COLUMNS, assert_rows, rows_of, table, with_promised_columns
+
+
+@pytest.fixture(autouse=True)
+def checked_columns(monkeypatch):
+    for name, query in all_queries().items():
+        monkeypatch.setattr(sys.modules[query.__module__], name, with_promised_columns(query))
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +66,25 @@ class TestFeed:
     def test_counters(self, spark, data_dir, replayed):
         assert_rows(updates.reconcile_stats(spark, data_dir), replayed[1])
 
+    def test_monthly_deliveries(self, spark, data_dir):
+        def contents(rows):
+            return Counter(tuple(row[name] for name in STORE_COLUMNS) for row in rows)
+
+        def month(row):
+            return row["received_at"].date().replace(day=1)
+
+        offers = table(data_dir, "offers")
+        feeds = [table(data_dir, name) for name in ("search_links", "scraped_offers")]
+        before, expected = grouped(offers, "url"), []
+        for first_day in sorted({month(row) for feed in feeds for row in feed}):
+            delivered = [[row for row in feed if month(row) <= first_day] for feed in feeds]
+            after = grouped(plain_store.replay_feed(offers, *delivered)[0], "url")
+            for url, rows in after.items():
+                if contents(rows) != contents(before.get(url, [])):
+                    expected += [row | {"month_start": first_day} for row in rows]
+            before = after
+        assert_rows(updates.reconcile_deliveries(spark, data_dir), expected)
+
     def test_fetch_queue(self, spark, data_dir):
         stored = {row["url"] for row in table(data_dir, "offers")} | {None}
         links = grouped(table(data_dir, "search_links"), "url", "search_url", "run_ts")
@@ -195,6 +224,42 @@ class TestOfferPages:
         assert_rows(result.drop("error_text"), expected)
         assert all(bool(row.error_text) == row.failed for row in result.collect())
 
+    def test_backfill(self, spark, data_dir, fetches, updated):
+        def is_missing(name, value):
+            return not value or (name, value) == ("location", "Nieznana")
+
+        by_url, expected = grouped(updated[0], "url"), []
+        for url, fetch in plain_pages.latest(fetches).items():
+            read = plain_pages.record(fetch["html"].replace("price-box__", "offer-price__"))
+            for name, label in SOURCE_LABELS.items():
+                gaps = sum(is_missing(name, row[name]) for row in by_url.get(url, []))
+                if gaps and not is_missing(name, read[name]):
+                    filled = {"label": label, "value": read[name], "filled_rows": gaps}
+                    expected.append(fetch | filled)
+        assert expected
+        assert_rows(pages.backfill_offers(spark, data_dir), expected)
+
+    def test_fetch_audit(self, spark, data_dir):
+        known, judged = {row["url"] for row in table(data_dir, "offers")}, []
+        for name in ("result_pages", "offer_pages"):
+            was_good, log = {}, table(data_dir, name)
+            for fetch in sorted(log, key=lambda f: (f["fetched_at"], f["fetch_id"])):
+                url, time = fetch["url"], fetch["fetched_at"]
+                is_good = bool(plain_pages.good([fetch]))
+                is_needless = name == "offer_pages" and url in known
+                judged.append((time, is_good, not was_good.get(url, True), is_needless))
+                was_good[url] = is_good
+                known.update([url] * (is_good and name == "offer_pages"))
+        times, hours = sorted(time for time, *_ in judged), {}
+        for time, *flags in judged:
+            burst = bisect_right(times, time) - bisect_right(times, time - timedelta(seconds=2))
+            hour = time.replace(minute=0, second=0, microsecond=0)
+            hours.setdefault(hour, []).append([1, *flags, burst, burst > 4])
+        assert sorted(map(tuple, pages.audit_fetches(spark, data_dir).collect())) == sorted(
+            (hour, *np.sum(rows, axis=0)[:4], np.max(rows, axis=0)[4], np.sum(rows, axis=0)[5])
+            for hour, rows in hours.items()
+        )
+
     def test_updated_store(self, spark, data_dir, updated):
         assert_rows(pages.update_offers(spark, data_dir), updated[0])
 
