@@ -137,7 +137,7 @@ class LogBilinear:
             weights -= gradient
 
     def _is_data(self, products: np.ndarray) -> np.ndarray:
-        """The probability of being data. Noise follows the prior, which so cancels from the odds."""
+        """The probability of being data. The prior cancels out, because the noise follows it."""
         return 0.5 + 0.5 * np.tanh((products - math.log(self._shape.noise_samples)) / 2)
 
     def _add_rows(self, table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:

@@ -73,7 +73,7 @@ def decontaminate(
     window: int = DEFAULT_WINDOW,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """``docs`` with all columns, without the contaminated ``"documents"`` or just the ``"spans"``."""
+    """``docs`` with all columns, without the contaminated ``"documents"`` or only ``"spans"``."""
     if remove not in ("documents", "spans"):
         raise ValueError('remove must be "documents" or "spans"')
     scanned = _scanned(docs, benchmark, window, broadcast_bytes)

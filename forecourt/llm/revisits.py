@@ -51,7 +51,8 @@ def canonical_url(url: Column) -> Column:
     scheme, host, path, query = (F.regexp_extract(url, _URL_PARTS, part) for part in range(1, 5))
     origin = F.lower(F.concat(scheme, host))
     origin = F.regexp_replace(origin, "^(http://.*):80$|^(https://.*):443$", "$1$2")
-    wanted = F.filter(F.split(query, "&"), lambda one: (one != "") & ~one.rlike(_TRACKING_PARAMETER))
+    parameters = F.array_remove(F.split(query, "&"), "")
+    wanted = F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
     resource = F.concat(origin, F.when(path == "", "/").otherwise(path))
     return F.when(scheme != "", F.concat_ws("?", resource, query)).otherwise(url)
@@ -68,7 +69,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``validated``: the payload digests agree, or without those the entity tags, or without those
       the modification times;
     - ``unvalidated``: the two have no validator in common, and the response is restored on trust;
-    - ``validator_mismatch``: the crawler knew a version that the archive lacks; nothing is restored;
+    - ``validator_mismatch``: the archive lacks the crawler's version, so nothing is restored;
     - ``no_earlier_response``, also for a revisit without URL or date.
 
     A repeated revisit gives repeated rows, and other columns are ignored.

@@ -77,7 +77,7 @@ def score_documents(
     training: Training | None = None,
     broadcast_tokens: int = 2**20,
 ) -> DataFrame:
-    """One row per document: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
+    """Per document: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     The model learns from the rows where ``held_out`` is not true, repeated rows as often as they
     occur, and scores all rows. ``score`` is the log10 probability of the text. ``base_score`` is

@@ -6,5 +6,5 @@ from pyarrow.fs import FileSystem
 
 
 def file_system(uri: str) -> tuple[FileSystem, str]:
-    """The file system of an absolute URI, and the path on it. Hadoop's ``s3a`` is Arrow's ``s3``."""
+    """The file system of an absolute URI and the path on it. Hadoop's ``s3a`` is Arrow's ``s3``."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

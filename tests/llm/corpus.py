@@ -21,7 +21,8 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = ["ka", "to", "mi", "re", "żu", "Lo", "nei", "sta", "ö"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def odd_rows() -> Rows:

@@ -5,7 +5,12 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm import queries
-from forecourt.llm.quality import drop_low_quality, fit_quality_model, score_quality, term_frequencies
+from forecourt.llm.quality import (
+    drop_low_quality,
+    fit_quality_model,
+    score_quality,
+    term_frequencies,
+)
 from tests.llm.corpus import assert_columns_pass_through, documents, odd_rows, prose
 from tests.support import table
 
@@ -43,7 +48,8 @@ def test_odd_rows_and_odd_labels(spark):
     docs = documents(spark, [*ROWS, *odd_rows()])
     odd_labels = [(None, 1), (901, 1), (904, 1), (904, 1), (903, None), (1, 0), (10**6, 0)]
     labels = labels_of(spark, [(n, int(n % 4 > 0)) for n in range(80)] + odd_labels)
-    kept = assert_columns_pass_through(drop_low_quality(docs, fit_quality_model(docs, labels)), docs)
+    model = fit_quality_model(docs, labels)
+    kept = assert_columns_pass_through(drop_low_quality(docs, model), docs)
     assert {row for row in ROWS if row in kept} == {row for row in ROWS if row[0] % 4}
     assert kept.count(odd_rows()[6]) == 3 and {odd_rows()[0], odd_rows()[-1]} < set(kept)
     assert all(text and text.strip() for _, text in kept)

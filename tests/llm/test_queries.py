@@ -19,7 +19,11 @@ from tests.support import assert_rows, table
             sql.EXACT_COPIES,
             "keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",
         ),
-        (queries.near_copies, sql.NEAR_COPIES, "n_shingles:bigint,component_id:bigint,kept:boolean"),
+        (
+            queries.near_copies,
+            sql.NEAR_COPIES,
+            "n_shingles:bigint,component_id:bigint,kept:boolean",
+        ),
         (
             queries.benchmark_overlap,
             sql.BENCHMARK_OVERLAP,

@@ -45,24 +45,21 @@ def tokens_of(text: str | None) -> list[bytes]:
 def test_counts_are_exact_and_an_untrained_model_is_the_smoothed_counts(spark, many_partitions):
     rows = [*odd_rows(), *[(n, prose(n, 60) + f" only{n}") for n in range(40)]]
     held_out = [doc_id is not None and doc_id >= 0 and doc_id % 4 == 1 for doc_id, _ in rows]
-    counts = Counter(
-        token for row, out in zip(rows, held_out, strict=True) if not out for token in tokens_of(row[1])
-    )
+    training = [text for (_, text), out in zip(rows, held_out, strict=True) if not out]
+    counts = Counter(token for text in training for token in tokens_of(text))
+    # The counts alone keep a half for unseen words once, the model once for each ending.
+    masses = [counts.total() + 0.5 * (len(counts) + unseen) for unseen in (1, 4)]
     expected = []
     for (doc_id, text), out in zip(rows, held_out, strict=True):
         seen = [counts[token] for token in tokens_of(text)]
-        # The counts alone keep a half for unseen words once, the model once for each ending.
-        scores = [
-            sum(math.log10((c + 0.5) / (counts.total() + 0.5 * (len(counts) + unseen))) for c in seen)
-            for unseen in (1, 4)
-        ]
+        scores = [sum(math.log10((count + 0.5) / mass) for count in seen) for mass in masses]
         expected.append((doc_id, out, len(seen), np.count_nonzero(seen), counts.total(), *scores))
 
     docs, is_held_out = documents(spark, rows), F.col("doc_id") % 4 == 1
     result = score_documents(docs, is_held_out, SMALL, Training(epochs=0), broadcast_tokens=100)
-    found, expected = (
-        sorted(side, key=lambda row: (id_order(row[0]), row[5])) for side in (result.collect(), expected)
-    )
+    found = result.collect()
+    for side in (found, expected):
+        side.sort(key=lambda row: (id_order(row[0]), row[5]))
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert [row[5] for row in found] == pytest.approx([row[5] for row in expected], rel=1e-11)
     assert [row[6] for row in found] == pytest.approx([row[6] for row in expected], rel=1e-5)

@@ -128,23 +128,27 @@ class TestPacking:
             packs.sort()
             packs += [packs.pop(0) + length] if packs and packs[0] + length <= 64 else [length]
         plan = shortest_pack_first(Counter(lengths), 64)
-        contents = [[n for n, k in pattern for _ in range(k)] for pattern, c in plan for _ in range(c)]
+        patterns = [pattern for pattern, count in plan for _ in range(count)]
+        contents = [list(Counter(dict(pattern)).elements()) for pattern in patterns]
         assert sorted(map(sum, contents)) == sorted(packs)
         assert sorted(sum(contents, [])) == sorted(lengths)
 
-    def test_every_token_lies_in_one_place(self, spark, data_root, many_partitions, path, tokenizer):
-        rows = [*odd_rows(), *stored_rows(data_root), *[(700 + n, "a hot length") for n in range(99)]]
+    @pytest.mark.usefixtures("many_partitions")
+    def test_every_token_lies_in_one_place(self, spark, data_root, path, tokenizer):
+        rows = [*odd_rows(), *stored_rows(data_root), *[(700 + n, "one length") for n in range(99)]]
         packed = pack_documents(documents(spark, rows), path, 2, capacity=500)
         pieces = packed.orderBy("sequence_id", "offset").collect()
         whole = [(doc_id, (*ids_of(tokenizer, text), 2)) for doc_id, text in rows]
-        assert Counter((p.doc_id, p.start, p.doc_tokens, unpacked(p.ids)) for p in pieces) == Counter(
+        cut = Counter((p.doc_id, p.start, p.doc_tokens, unpacked(p.ids)) for p in pieces)
+        assert cut == Counter(
             (doc_id, start, len(ids), ids[start : start + 500])
             for doc_id, ids in whole
             for start in range(0, len(ids), 500)
         )
         sequences = defaultdict(tuple)
         for piece in pieces:
-            assert (piece.offset, piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids) / 4)
+            assert piece.offset == len(sequences[piece.sequence_id])
+            assert piece.length == len(unpacked(piece.ids))
             sequences[piece.sequence_id] += unpacked(piece.ids)
         assert list(sequences) == list(range(len(sequences)))
         assert sum(map(len, sequences.values())) > 0.99 * 500 * len(sequences)
