@@ -3,7 +3,7 @@
 A text is a bag of hashed terms: its words, their shapes, and how far back each word last
 occurred. Terms are weighted by their inverse frequency in the whole corpus and projected on the
 leading singular vectors of the labelled examples. Each document is then compared with every
-example by exact cosine, a block at a time, and the nearest vote with their similarity.
+example by exact cosine, a block at a time, and the nearest vote with a power of their similarity.
 """
 
 from collections.abc import Iterator
@@ -40,6 +40,7 @@ class QualityModel:
     examples: np.ndarray
     labels: np.ndarray
     neighbours: int
+    sharpness: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         frequencies = term_frequencies(texts)
@@ -56,7 +57,7 @@ class QualityModel:
         least = np.partition(cosines, last, axis=1)[:, last, None]
         nearest = np.flatnonzero(cosines >= np.maximum(least - _TIE, _TIE))
         row, example = np.divmod(nearest, len(self.labels))
-        weights = cosines[row, example]
+        weights = cosines[row, example] ** self.sharpness
         total = partial(np.bincount, row, minlength=len(cosines))
         return total(weights * self.labels[example]), total(weights)
 
@@ -68,12 +69,16 @@ def fit_quality_model(
     max_examples: int = 8192,
     dimensions: int = 48,
     neighbours: int = 15,
+    sharpness: float = 16,
 ) -> QualityModel:
     """Learn from ``labels``, which marks some ``doc_id`` as 0 or 1.
 
     ``max_examples`` bounds the labelled documents that are collected and later broadcast; if there
     are more, a hash picks them. Term weights come from all of ``docs``. Null labels, null ids and
     texts without words teach nothing, and several labels for one id are averaged.
+
+    A vote weighs the cosine to the power ``sharpness``, so that a few close examples of a rare kind
+    are not outvoted by the distant ones that fill up the ``neighbours``.
     """
     texts = keyed_texts(docs)
     verdicts = (
@@ -101,6 +106,7 @@ def fit_quality_model(
         examples=_unit_rows((matrix @ basis).astype(np.float64)),
         labels=np.array([example.label for example in examples]),
         neighbours=neighbours,
+        sharpness=sharpness,
     )
 
 

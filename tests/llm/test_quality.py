@@ -33,14 +33,14 @@ def test_held_out_labels_are_predicted(spark, data_root):
 def test_scores_are_the_weighted_votes_of_the_nearest_examples(spark):
     docs = documents(spark, ROWS)
     labels = labels_of(spark, [(n, n % 3 % 2) for n in range(100)])
-    model = fit_quality_model(docs, labels, max_examples=60, neighbours=5)
+    model = fit_quality_model(docs, labels, max_examples=60, neighbours=5, sharpness=3)
     assert len(model.labels) == 60
     scores = dict(score_quality(docs, model).collect())
     for doc_id, text in ROWS:
         vector = term_frequencies(pa.array([text]))[0] @ model.projection
         cosines = model.examples @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[:5]
-        expected = np.average(model.labels[nearest], weights=cosines[nearest])
+        expected = np.average(model.labels[nearest], weights=cosines[nearest] ** 3)
         assert scores[doc_id] == pytest.approx(expected)
 
 
