@@ -102,11 +102,14 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     word = F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = computed_once(items, {"all_words": F.regexp_extract_all(folded, word, 0)})
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all_words") - window + 1, F.lit(1)))
-    spelled = F.transform(starts, lambda at: F.array_join(F.slice("all_words", at, window), " "))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("all_words") - window, F.lit(0)))
+
+    def spelled(start: Column) -> Column:
+        return F.concat_ws(" ", *[F.get("all_words", start + place) for place in range(window)])
+
     return (
         items.where(F.size("all_words") > 0)
-        .select("item_id", F.explode(spelled).alias("words"))
+        .select("item_id", F.explode(F.transform(starts, spelled)).alias("words"))
         .distinct()
     )
 

@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
         raise ValueError("min_length must be from 1 to 65,536")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     repeated = _repeated_spans(texts, min_length, choices=min_length - min_length // 4)
-    spans = repeated.groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    spans = repeated.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
     return map_batches(
         attach(texts, spans, KEY).select("doc_id", "text", "spans"),
         _cut_spans,
