@@ -50,15 +50,11 @@ def run_counters(
         lambda: materialize(_listings(attach(snapshots.sightings, runs, key), urls), "listings"),
         lambda: materialize(_co_owners(holdings, urls), "co-owners"),
     )
-    listed = _listing_counts(runs, listings, holdings)
     checks = _sweep_checks(listings, urls, co_owners, runs, few_owners)
-    swept = checks.groupBy("turn").agg(
-        F.count_if("listed").alias("own_urls_listed"),
-        F.count_if(~F.col("listed")).alias("newly_inactive"),
-    )
-    unlisted = F.col("own_urls") - F.col("own_urls_listed")
+    own_urls = F.sum("gained").over(Window.partitionBy("search_url").orderBy("turn"))
+    unlisted = own_urls - F.col("own_urls_listed")
     return (
-        listed.join(swept, "turn", "left")
+        runs.join(_tallies(listings, holdings, checks), "turn", "left")
         .fillna(0)
         .withColumn("refreshed_offers", F.col("updated_offers") - F.col("new_offers"))
         .withColumn("inactive_offers", F.when(F.col("is_complete"), unlisted).otherwise(0))
@@ -122,21 +118,23 @@ def _listings(sightings: DataFrame, urls: DataFrame) -> DataFrame:
     )
 
 
-def _listing_counts(runs: DataFrame, listings: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Each run with what its links count for, and the ``own_urls`` of its search after them."""
+def _tallies(listings: DataFrame, holdings: DataFrame, checks: DataFrame) -> DataFrame:
+    """The sums of each turn. A search has ``gained`` its stored URLs by its first sweep."""
     links, inserts, is_stored = F.col("links"), F.col("inserts"), F.col("url_id").isNotNull()
-    counts = listings.groupBy("turn").agg(
+    at_start = holdings.where(F.col("since").isNull() & F.col("timeline").isNotNull())
+    events = listings.unionByName(checks, allowMissingColumns=True).unionByName(
+        at_start.select(F.col("timeline").alias("turn"), F.lit(True).alias("is_held")),
+        allowMissingColumns=True,
+    )
+    return events.groupBy("turn").agg(
         F.sum(links).alias("total_found"),
         F.sum(F.when(inserts, links)).alias("new_offers"),
         F.sum(F.when(~is_stored, links)).alias("failed_scrapes"),
         F.sum(F.when(is_stored, F.col("rows"))).alias("updated_offers"),
-        F.count_if(inserts).alias("gained"),
+        F.count_if(inserts | F.col("is_held")).alias("gained"),
+        F.count_if("listed").alias("own_urls_listed"),
+        F.count_if(~F.col("listed")).alias("newly_inactive"),
     )
-    gained = F.sum("gained").over(Window.partitionBy("search_url").orderBy("turn"))
-    counted = runs.join(counts, "turn", "left").withColumn("gained", gained)
-    at_start = holdings.where(F.col("since").isNull()).groupBy("timeline").count()
-    own_urls = F.zeroifnull("count") + F.zeroifnull("gained")
-    return attach(counted, at_start, ["timeline"]).withColumn("own_urls", own_urls)
 
 
 def _sweep_checks(
