@@ -6,13 +6,17 @@ whatever columns they were given. Null and blank texts go in the first stage and
 the second; a null id is an id like any other, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import queries
 from forecourt.llm.decontamination import decontaminate
 from forecourt.llm.exact import drop_exact_duplicates
 from forecourt.llm.minhash import drop_near_duplicates
+from forecourt.llm.packing import assemble_sequences
 from forecourt.llm.quality import drop_low_quality
+from forecourt.session import build_session
 from forecourt.sources.scratch import materialize
 
 
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name, compression="zstd")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    pieces = run(build_session(), args.corpus)
+    assemble_sequences(pieces, queries.SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
