@@ -24,6 +24,7 @@ from forecourt.llm.arrays import (
     list_column,
     merged_spans,
     outside_spans,
+    prefer_small_batches,
     ranges,
     window_hashes,
 )
@@ -84,6 +85,7 @@ def decontaminate(
 
 
 def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     windows = materialize(_windows(benchmark, window), "windows")
     entry = F.octet_length(F.concat_ws("", "words", "item_id")) + _ENTRY_BYTES
     parts = max(math.ceil((windows.agg(F.sum(entry)).first()[0] or 0) / broadcast_bytes), 1)

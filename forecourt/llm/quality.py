@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach
-from forecourt.llm.arrays import Batches, binary_column, chunks, map_batches, owners, scramble
+from forecourt.llm.arrays import (
+    Batches,
+    binary_column,
+    chunks,
+    map_batches,
+    owners,
+    prefer_small_batches,
+    scramble,
+)
 from forecourt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, whole_text
 from forecourt.llm.words import Words
 from forecourt.sources.scratch import materialize
@@ -204,6 +212,7 @@ def _example_rows(batches: Batches) -> Iterator[list]:
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")

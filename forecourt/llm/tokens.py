@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from forecourt.llm.arrays import bounds_of, ranges
+from forecourt.llm.arrays import bounds_of, ranges, scramble
 from forecourt.llm.words import Words
 
 ID_TYPE = "<u4"
@@ -24,6 +24,7 @@ ID_BYTES = 4
 # The letters of ASCII and of the Latin-1 supplement.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _LEADING_LETTERS = re.compile(f"[{_LETTERS}]++(?![^\\x00-\\x7f])")
+_SLOT = np.dtype([("check", "u8"), ("start", "i4"), ("count", "i4")])
 _CACHED_WORDS = 2**21
 _CACHED_IDS = 2**23
 
@@ -81,23 +82,24 @@ class WordEncoder(TextEncoder):
         normalise = tokenizer.normalizer.normalize_str
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._alphabet = {ord(letter): split(normalise(letter))[0][0] for letter in _LETTERS}
-        self._slots = np.zeros((_CACHED_WORDS, 4), np.int64)
+        self._slots = np.zeros(_CACHED_WORDS, _SLOT)
         self._pool, self._used = np.empty(_CACHED_IDS, ID_TYPE), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > _CACHED_IDS:
             self._slots[:], self._used = 0, 0
         words = Words(texts, fold_case=False)
-        hashes, endings = words.hashes.view(np.int64), words.endings(8).view(np.int64)
-        slots = hashes & (_CACHED_WORDS - 1)
-        known_hashes, known_endings, starts, counts = self._slots.take(slots, axis=0).T
-        missed = np.flatnonzero((known_hashes != hashes) | (known_endings != endings))
+        checks = words.hashes ^ scramble(words.endings(8))
+        slots = words.hashes.view(np.int64) & (_CACHED_WORDS - 1)
+        entries = self._slots.take(slots)
+        starts, counts = entries["start"], entries["count"]
+        missed = np.flatnonzero(entries["check"] != checks)
         distinct = words.spellings(missed).cast(pa.string()).dictionary_encode()
         new = distinct.indices.to_numpy()
         bounds = self._store([self._word_ids(word) for word in distinct.dictionary.to_pylist()])
         starts[missed], counts[missed] = bounds[new], np.diff(bounds)[new]
-        entries = [column[missed] for column in (hashes, endings, starts, counts)]
-        self._slots[slots[missed]] = np.column_stack(entries)
+        entries["check"] = checks
+        self._slots[slots[missed]] = entries.take(missed)
         return self._pool[ranges(starts, counts)], bounds_of(counts)[words.bounds]
 
     def _word_ids(self, word: str) -> list[int]:
