@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.columns import computed_once
 from forecourt.distributed.keyed import attach
 
-# The filter has at most this many 64-bit words, however many keys go into it. A broadcast takes
-# about 100 bytes for each, so a cluster with large executors can afford a higher setting.
+# The filter has at most this many 64-bit words, however many keys go into it. By default its
+# broadcast stays within 8 MiB; a cluster with large executors can afford a hundred times that.
 WORDS_SETTING = "spark.forecourt.sieveWords"
-_DEFAULT_WORDS = 2**20
+_DEFAULT_WORDS = 900_000
+_PAGE_WORDS = 128
 _BIT_SELECTORS = (40, 46, 52, 58)
 
 
@@ -19,7 +21,7 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and some others, without shuffling ``rows``.
 
     The keys are broadcast as a Bloom filter of bounded size. By default it passes one stranger
-    in a hundred at five million keys and gradually more beyond, so an exact step must follow.
+    in a hundred at four million keys and gradually more beyond, so an exact step must follow.
     The key columns must have the same types on both sides; null is a key like any other.
     """
     return rows.join(*_filter(wanted, on), "left_semi")
@@ -47,9 +49,21 @@ def _filter(wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
     size = int(wanted.sparkSession.conf.get(WORDS_SETTING, str(_DEFAULT_WORDS)))
     digest = F.xxhash64(*on)
     word = F.pmod(digest, F.lit(size))
+    page, slot = F.floor(word / _PAGE_WORDS), (word % _PAGE_WORDS).cast("int")
     bits = reduce(lambda a, b: a.bitwiseOR(b), [_bit(digest, shift) for shift in _BIT_SELECTORS])
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    # A broadcast row costs ten times as much as a word, so the words travel in pages.
+    sparse = (
+        wanted.groupBy(page.alias("_page"), slot.alias("slot"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("_page")
+        .agg(F.collect_list(F.struct("slot", "bits")).alias("words"))
+    )
+    words = F.transform(
+        F.sequence(F.lit(0), F.lit(_PAGE_WORDS - 1)), lambda at: F.zeroifnull(F.col("words")[at])
+    )
+    pages = computed_once(sparse, {"words": F.map_from_entries("words")})
+    passes = (page == F.col("_page")) & (F.get("_words", slot).bitwiseAND(bits) == bits)
+    return F.broadcast(pages.select("_page", words.alias("_words"))), passes
 
 
 def _bit(digest: Column, shift: int) -> Column:

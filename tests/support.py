@@ -166,3 +166,14 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was really run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def exchanged_bytes(result: DataFrame, kind: str = "Exchange") -> int:
+    """What a result shuffles or broadcasts when it is run without adaptive execution."""
+
+    def total(step) -> int:
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == kind else 0
+        return own + sum(total(step.children().apply(n)) for n in range(step.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())

@@ -14,7 +14,7 @@ from forecourt.distributed.neighbours import nearest_neighbours
 from forecourt.distributed.quantiles import quantiles, quantiles_by, value_counts
 from forecourt.schema import DOUBLE, LONG, TEXT, record
 from tests.plain.prices import grouped
-from tests.support import final_plan, frame, rows_of, values
+from tests.support import exchanged_bytes, final_plan, frame, rows_of, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -197,7 +197,7 @@ def test_nearest_neighbours_are_exact_however_the_groups_are_cut(spark, tile_poi
         assert [allowed.pop(row["neighbour"]) for row in found[i]] == nearest
 
 
-@pytest.mark.parametrize(("words", "most_sifted"), [("1048576", 101), ("2", 5001)])
+@pytest.mark.parametrize(("words", "most_sifted"), [("900000", 101), ("2", 5001)])
 def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, settings, words, most_sifted):
     settings({sieve.WORDS_SETTING: words})
     rows = spark.range(5001).select(F.nullif("id", F.lit(5000)).alias("key"))
@@ -206,3 +206,9 @@ def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, settings, words,
     rest = set(values(sieve.sift_out(rows, wanted, ["key"]), "key"))
     assert len(sifted) <= most_sifted and len(sifted) + len(rest) == len(sifted | rest) == 5001
     assert values(sieve.among(rows, wanted, ["key"]), "key") == values(wanted, "key")
+
+
+def test_a_full_sieve_is_still_a_small_broadcast(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    sifted = sieve.sift(spark.range(3), spark.range(300_000), ["id"])
+    assert exchanged_bytes(sifted, "BroadcastExchange") < 9 * 2**20

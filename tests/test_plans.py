@@ -9,7 +9,7 @@ from forecourt.operators.integrity import repeated_urls, without_surplus
 from forecourt.pages.offers import extract_records
 from forecourt.queries.catalog import all_queries
 from forecourt.sources.scratch import materialize
-from tests.support import day, final_plan, frame, offer, with_promised_columns
+from tests.support import day, exchanged_bytes, final_plan, frame, offer, with_promised_columns
 
 
 @pytest.fixture
@@ -61,15 +61,6 @@ def test_every_stage_joins_on_keys_only(spark, data_root, written_plans, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
 
 
-def shuffled_bytes(result) -> int:
-    def total(step) -> int:
-        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
-        return own + sum(total(step.children().apply(n)) for n in range(step.children().size()))
-
-    result.collect()
-    return total(result._jdf.queryExecution().executedPlan())
-
-
 @pytest.fixture
 def no_broadcasts(settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -80,7 +71,7 @@ def test_shuffled_html_grows_with_the_wanted_pages_and_not_with_the_archive(spar
         page = {"fetched_at": day(0), "http_status": 200, "html": "x" * 5000}
         archive = [page | {"fetch_id": n, "url": f"u{n}"} for n in range(archived)]
         urls = frame(spark, [offer(n, f"u{n}") for n in range(wanted)])
-        return shuffled_bytes(extract_records(urls, frame(spark, archive, schema.FETCHES)))
+        return exchanged_bytes(extract_records(urls, frame(spark, archive, schema.FETCHES)))
 
     assert shuffled(8, archived=10) == shuffled(8, archived=3000) < shuffled(80, archived=3000) / 5
 
@@ -88,4 +79,4 @@ def test_shuffled_html_grows_with_the_wanted_pages_and_not_with_the_archive(spar
 def test_a_cleanup_ranks_only_the_rows_of_repeated_urls(spark, no_broadcasts):
     offers = frame(spark, [offer(n, f"u{n % 495}", description="x" * 5000) for n in range(500)])
     kept = without_surplus(offers, materialize(repeated_urls(offers), "repeated"))
-    assert shuffled_bytes(kept) < 11 * 5000 and kept.count() == 495
+    assert exchanged_bytes(kept) < 11 * 5000 and kept.count() == 495
