@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach, first_per_key, numbered_copies
-from forecourt.distributed.sieve import look_up
 from forecourt.operators.counters import run_counters
 from forecourt.operators.inventory import with_url
 from forecourt.operators.merge import append_offers, new_links, restamp, stamp_as_new
@@ -93,7 +92,8 @@ def admissions(unstored: DataFrame, scraped: DataFrame) -> DataFrame:
     """The inserting sighting of each URL, with that run's first usable try for it."""
     key = ["url", *FEED_RUN_KEY]
     tries = usable_records(scraped).select(*key, "scrape_id", "attributes")
-    return first_per_key(look_up(unstored, tries, key), ["url"], [*FEED_RUN_KEY, "scrape_id"])
+    readable = attach(tries, unstored, key, "inner")
+    return first_per_key(readable, ["url"], [*FEED_RUN_KEY, "scrape_id"])
 
 
 def inserted_rows(admitted: DataFrame) -> DataFrame:
