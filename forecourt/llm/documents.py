@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.distributed.sieve import sift
+from forecourt.distributed.sieve import sift, sift_out
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import require_columns
 
 # Together these name a document. Only repeated rows share both.
@@ -30,12 +31,20 @@ def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return wanted.select(key, "*").join(once, "key").drop("key")
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``KEY`` is not in ``unwanted``, with all columns; repeated rows stay once."""
-    rows = docs.select(F.struct(*_key()).alias("key"), F.struct("*").alias("row"))
-    once = _one_per_key(rows, F.col("row").dropFields("text").cast("string"))
-    keys = unwanted.select(F.struct(*KEY).alias("key")).distinct()
-    return once.join(keys, "key", "left_anti").select("row.*")
+def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that stay, with all columns; repeated rows stay once.
+
+    ``verdicts`` has ``KEY`` and ``kept`` for every row of ``docs``. Most rows that are neither
+    dropped nor repeated are recognised in the scan and pass without a shuffle.
+    """
+    stays = F.bool_and("kept").alias("kept")
+    tallies = verdicts.groupBy(*KEY).agg(F.count("*").alias("rows"), stays)
+    contested = materialize(tallies.where((F.col("rows") > 1) | ~F.col("kept")), "contested")
+    rows, key = docs.select(*_key(), F.struct("*").alias("row")), F.struct(*KEY).alias("key")
+    doubtful = sift(rows, contested, ["doc_id"]).select(key, "row")
+    once = _one_per_key(doubtful, F.col("row").dropFields("text").cast("string"))
+    survivors = once.join(contested.where(~F.col("kept")).select(key), "key", "left_anti")
+    return sift_out(rows, contested, ["doc_id"]).select("row.*").union(survivors.select("row.*"))
 
 
 def _one_per_key(rows: DataFrame, order: Column | str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach, matching
 from forecourt.distributed.sieve import sift
-from forecourt.llm.documents import KEY, WHITE_SPACE, keyed_texts, without_documents
+from forecourt.llm.documents import KEY, WHITE_SPACE, kept_documents, keyed_texts
 from forecourt.sources.scratch import materialize
 
 Normaliser = Callable[[Column], Column]
@@ -78,7 +78,7 @@ def drop_exact_duplicates(
     docs: DataFrame, normalise: Normaliser = without_white_space
 ) -> DataFrame:
     """Exactly one row of each group of ``exact_duplicates``, with all its columns."""
-    return without_documents(docs, exact_duplicates(docs, normalise).where(~F.col("kept")))
+    return kept_documents(docs, exact_duplicates(docs, normalise))
 
 
 def _with_company(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,7 +27,7 @@ from forecourt.distributed.components import connected_components
 from forecourt.distributed.keyed import attach, first_per_key
 from forecourt.distributed.sieve import sift
 from forecourt.llm.arrays import Batches, chunks, list_column, map_batches
-from forecourt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, with_texts, without_documents
+from forecourt.llm.documents import KEY, KEY_COLUMNS, kept_documents, keyed_texts, with_texts
 from forecourt.llm.shingles import band_keys, min_max_signatures, shingle_sets
 from forecourt.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> Da
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, with all its columns."""
-    return without_documents(docs, near_duplicates(docs, similarity).where(~F.col("kept")))
+    return kept_documents(docs, near_duplicates(docs, similarity))
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -12,7 +12,9 @@ import pytest
 from forecourt.llm import minhash
 from forecourt.llm.exact import drop_exact_duplicates, exact_duplicates
 from forecourt.llm.shingles import min_max_signatures, shingle_sets
+from forecourt.sources.scratch import materialize
 from tests.llm.corpus import assert_columns_pass_through, bag, documents, id_order, odd_rows, prose
+from tests.support import exchanged_bytes
 
 
 class TestExact:
@@ -38,12 +40,20 @@ class TestExact:
             for row in group
         )
 
-    def test_one_row_of_each_group_stays_even_if_the_sieve_is_full(self, spark, settings):
-        settings({"spark.forecourt.sieveWords": "1"})
+    @pytest.mark.parametrize("words", ["900000", "1"])
+    def test_one_row_of_each_group_stays_however_full_the_sieve_is(self, spark, settings, words):
+        settings({"spark.forecourt.sieveWords": words})
         docs = documents(spark, self.ROWS)
         kept = assert_columns_pass_through(drop_exact_duplicates(docs), docs)
         assert Counter(kept) == Counter(group[0] for group in self.groups())
 
+    def test_texts_without_a_copy_are_not_shuffled(self, spark, settings):
+        settings({"spark.sql.adaptive.enabled": "false"})
+        rows = [(n, prose(n % 99, 2000)) for n in range(100)]
+        kept = drop_exact_duplicates(materialize(documents(spark, rows), "documents"))
+        assert exchanged_bytes(kept) < 3 * len(rows[0][1])
+        assert bag(kept, "doc_id", "text") == Counter(rows[:99])
+
     def test_an_empty_table(self, spark):
         assert drop_exact_duplicates(documents(spark, [])).collect() == []
 
