@@ -6,12 +6,12 @@ rank among the pieces of the same length.
 """
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.ordered import total_before
@@ -27,15 +27,22 @@ _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "repeats", "first_sequ
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 4096,
+    measures: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """One row per piece: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
 
     Each document is followed by ``end_id``, so a null or empty text has one token. Only documents
     longer than ``capacity`` are cut: into full sequences and a rest. Repeated rows are all packed.
     Sequences are numbered from 0, and the pieces of each lie without gaps from offset 0.
+
+    ``measures`` adds columns that are computed from ``ids`` before the pieces meet their places,
+    so that a caller who keeps only these shuffles no tokens.
     """
-    spark = docs.sparkSession
+    spark, measures = docs.sparkSession, measures or {}
     cut = partial(_cut, DocumentEncoder(spark, tokenizer_path, end_id), capacity)
     columns = f"{KEY_COLUMNS}, start long, length long, doc_tokens long, ids binary"
     pieces = map_batches(keyed_texts(docs), cut, columns)
@@ -53,8 +60,9 @@ def pack_documents(
         (F.col("first_sequence") + F.expr("(rank - first_rank) div repeats")).alias("sequence_id"),
         (F.col("before") + rank % F.col("repeats") * F.col("length")).alias("offset"),
     )
-    return pieces.join(places, "piece").select(
-        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
+    measured = pieces.withColumns({name: of(F.col("ids")) for name, of in measures.items()})
+    return measured.join(places, "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids", *measures
     )
 
 

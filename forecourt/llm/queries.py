@@ -43,10 +43,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> qualit
 
 def packed(docs: DataFrame) -> DataFrame:
     """The pieces of the training sequences, with their ids and a checksum of them."""
-    pieces = pack_documents(docs, tokenizer_file(TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    vocabulary, checksum = tokenizer_file(TOKENIZER), {"ids_crc32": F.crc32}
+    return pack_documents(docs, vocabulary, PACKING_END_ID, SEQUENCE_TOKENS, checksum).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

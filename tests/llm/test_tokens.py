@@ -1,6 +1,7 @@
 """Tokenising, token files and packing, against the tokenizer itself."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
@@ -9,12 +10,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm import pfor, tokens
 from forecourt.llm.packing import assemble_sequences, pack_documents, shortest_pack_first
 from forecourt.llm.shards import ShardReader, read_token_shards, write_token_shards
 from tests.llm.corpus import documents, id_order, odd_rows, prose, stored_rows
+from tests.support import exchanged_bytes
 
 thorough = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
@@ -157,5 +160,16 @@ class TestPacking:
             padding = 0 if len(ids).bit_count() == 1 else 500 - len(ids)
             assert len(ids) <= 500 and unpacked(row.ids) == ids + (7,) * padding
 
+    def test_measures_spare_the_tokens_a_shuffle(self, spark, settings, path, tokenizer):
+        settings(
+            {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        )
+        rows = [(n, prose(n, 500)) for n in range(20)]
+        packed = pack_documents(documents(spark, rows), path, 2, measures={"checksum": F.crc32})
+        checksums = packed.select("doc_id", "checksum")
+        ids = {n: np.array([*ids_of(tokenizer, text), 2], "<u4").tobytes() for n, text in rows}
+        assert 0 < exchanged_bytes(checksums) < sum(map(len, ids.values())) / 10
+        assert dict(checksums.collect()) == {n: zlib.crc32(data) for n, data in ids.items()}
+
     def test_an_empty_table(self, spark, path):
         assert pack_documents(documents(spark, []), path, 2).collect() == []
