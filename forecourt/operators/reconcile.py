@@ -53,7 +53,7 @@ class Reconciliation:
     def from_extraction(
         cls, offers: DataFrame, snapshots: Snapshots, extract: Callable[[DataFrame], DataFrame]
     ) -> "Reconciliation":
-        """``extract`` turns the unknown URLs into one record each, which serves every run."""
+        """``extract`` gives at most one record for each unknown URL, which serves every run."""
         unstored = materialize(unstored_sightings(snapshots, offers), "unstored")
         records = usable_records(extract(unstored)).select("url", "attributes")
         admitted = first_per_key(unstored, ["url"], snapshots.run_key).join(records, "url")
