@@ -1,6 +1,7 @@
 """Keeping costly expressions from being evaluated more than once."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,3 +17,8 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     computed = F.struct(*[column.alias(name) for name, column in columns.items()])
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(computed)))
+
+
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array that is one literal in the plan, instead of one for each text."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -49,10 +49,8 @@ def export_wide_sheet(store: OfferStore, output: str, max_columns: int | None =
             "The plain export keeps them all, in one JSON column."
         )
     by_label = F.map_from_entries(winning_pairs(F.col("attributes")))
-    sheet = spread(offers).withColumn("by_label", by_label).select(
-        *TRACKING_COLUMNS, *SOURCE_LABELS, *[F.col("by_label")[label] for label in labels]
-    )
-    export = CsvExport.write(sheet.toDF(*fixed, *labels), output)
+    sheet = spread(offers).select(*TRACKING_COLUMNS, *SOURCE_LABELS, by_label)
+    export = CsvExport.write_wide(sheet.toDF(*fixed, "by_label"), output, labels)
     return JobResult("wide export", _manifest(export), figures, written_to=export.path)
 
 
@@ -64,13 +62,20 @@ def _other_labels(offers: DataFrame, fixed: list[str]) -> list[str]:
 
 def _manifest(export: CsvExport) -> DataFrame:
     """Each column of an export as read back, with how many of its cells are filled."""
-    cells = export.cells()
-    counted = cells.agg(
-        F.count("*").alias("total_rows"), F.array(*map(F.count, cells.columns)).alias("filled")
+    # Below the header, this column holds only times.
+    is_header = F.get("cells", TRACKING_COLUMNS.index("first_seen")).eqNullSafe("first_seen")
+    cells = export.cells().withColumn("is_header", is_header)
+    cells = cells.select("is_header", F.posexplode_outer("cells").alias("index", "cell"))
+    counted = cells.groupBy("index", F.when(F.col("is_header"), F.col("cell")).alias("name")).agg(
+        F.count_if(~F.col("is_header") & F.col("cell").isNotNull()).alias("filled"),
+        F.count_if(~F.col("is_header")).alias("rows"),
     )
-    return counted.select("total_rows", F.posexplode("filled").alias("index", "filled")).select(
-        F.get(F.lit(export.header()), "index").alias("column_name"),
-        (F.col("index") + 1).alias("column_no"),
-        F.col("filled").alias("filled_cells"),
-        "total_rows",
+    return (
+        counted.groupBy((F.col("index") + 1).alias("column_no"))
+        .agg(
+            F.max("name").alias("column_name"),
+            F.sum("filled").alias("filled_cells"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .select(*_MANIFEST.names)
     )

@@ -5,12 +5,15 @@ before it only when it is complete, and no file in a caller's folder is ever del
 ``CURRENT_EXPORT.txt`` at the top of the folder names the subfolder with the current files.
 """
 
-import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from forecourt.distributed.actions import side_by_side
+from forecourt.distributed.columns import computed_once, text_array
 from forecourt.schema import TEXT
 from forecourt.sources.files import SharedPath
 from forecourt.sources.versions import Version, VersionedFolder
@@ -35,6 +38,9 @@ MAX_SHEET_COLUMNS = 16_384
 POINTER = "CURRENT_EXPORT.txt"
 
 _SHEETS = "sheets"
+_ROWS_PER_FILE = MAX_SHEET_ROWS - 1
+# ``monotonically_increasing_id`` gives each partition this many consecutive ids.
+_IDS_PER_PARTITION = 2**33
 
 
 class CsvExport:
@@ -47,19 +53,47 @@ class CsvExport:
 
     @classmethod
     def write(cls, rows: DataFrame, location: str, **reports: DataFrame) -> "CsvExport":
-        """Export ``rows`` under their column names, which may differ in case alone.
+        """Export ``rows`` under their column names.
 
         ``reports`` are small tables about the rows, published with them as Parquet.
         """
-        spark = rows.sparkSession
+        sheets = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+        return cls._publish(rows.sparkSession, location, rows.schema, sheets.csv, reports)
+
+    @classmethod
+    def write_wide(
+        cls,
+        rows: DataFrame,
+        location: str,
+        labels: Sequence[str],
+        rows_per_file: int = _ROWS_PER_FILE,
+    ) -> "CsvExport":
+        """Export ``rows`` with their last column, a map of texts, spread over a column per label.
+
+        Labels are data to Spark, not column names. They may therefore differ in case alone, and
+        the plan has the same few expressions however many there are.
+        """
+        columns = StructType([*rows.schema[:-1], *(StructField(label, TEXT) for label in labels)])
+        write_sheets = partial(_write_wide_sheets, rows, labels, rows_per_file)
+        return cls._publish(rows.sparkSession, location, columns, write_sheets, {})
+
+    @classmethod
+    def _publish(
+        cls,
+        spark: SparkSession,
+        location: str,
+        columns: StructType,
+        write_sheets: Callable[[str], None],
+        reports: dict[str, DataFrame],
+    ) -> "CsvExport":
         with VersionedFolder(spark, location).draft() as draft:
             draft.tables.clear()
             side_by_side(
                 spark,
-                lambda: _write_sheets(rows, f"{draft.path}/{_SHEETS}"),
+                lambda: write_sheets(f"{draft.path}/{_SHEETS}"),
                 lambda: draft.write_all(**reports),
             )
-            draft.note["columns"] = rows.schema.jsonValue()
+            draft.note["columns"] = columns.jsonValue()
         current = f"{draft.path}/{_SHEETS}".removeprefix(f"{draft.location}/")
         SharedPath(spark, f"{draft.location}/{POINTER}").set_text(f"{current}\n")
         return cls(draft)
@@ -74,13 +108,9 @@ class CsvExport:
     def report(self, name: str) -> DataFrame:
         return self._version.read(name)
 
-    def header(self) -> list[str]:
-        """The column names as they stand in the files."""
-        return list(self._scan([TEXT] * len(self._schema), header=False).first())
-
     def cells(self) -> DataFrame:
-        """The exported rows as plain text, in numbered columns."""
-        return self._scan([TEXT] * len(self._schema))
+        """Each record, headers included, as ``cells``: an array of texts, null where empty."""
+        return self._scan([TEXT] * len(self._schema), header=False).selectExpr("array(*) AS cells")
 
     def read(self, names: list[str] | None = None) -> DataFrame:
         """The exported rows, optionally under other column ``names``. Empty cells are null."""
@@ -94,20 +124,33 @@ class CsvExport:
         return reader.csv(self.path, numbered)
 
 
-def _write_sheets(rows: DataFrame, path: str) -> None:
-    options = {**_DIALECT, "maxRecordsPerFile": MAX_SHEET_ROWS - 1}
-    names = rows.columns
-    if len({name.lower() for name in names}) == len(names):
-        rows.write.options(**options).csv(path)
-        return
-    # Only a case-sensitive session writes names that differ in case alone. It is a session of its
-    # own, so that jobs running beside this one are not affected.
-    spark, view = rows.sparkSession, f"export_{uuid.uuid4().hex}"
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    rows.toDF(*[f"c{place}" for place in range(len(names))]).createGlobalTempView(view)
-    try:
-        shared = exact.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        shared.toDF(*names).write.options(**options).csv(path)
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+def _write_wide_sheets(
+    rows: DataFrame, labels: Sequence[str], rows_per_file: int, path: str
+) -> None:
+    *fixed, by_label = rows.schema
+    quoted = F.transform_values(by_label.name, lambda _, value: _quoted(value))
+    cells = F.concat(
+        F.array(*map(_cell, fixed)),
+        F.transform(text_array(labels), lambda label: F.col(by_label.name)[label]),
+    )
+    names = text_array([*rows.columns[:-1], *labels])
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION % rows_per_file == 0
+    header = F.when(opens_file, F.array_join(F.transform(names, _quoted), ","))
+    lines = computed_once(rows, {by_label.name: quoted}).select(
+        F.concat_ws("\n", header, F.array_join(cells, ",", ""))
+    )
+    lines.write.option("maxRecordsPerFile", rows_per_file).text(path, lineSep="\n")
+    SharedPath(rows.sparkSession, path).change_endings(".txt", ".csv")
+
+
+def _cell(field: StructField) -> Column:
+    value = F.col(field.name)
+    if field.dataType == TEXT:
+        return _quoted(value)
+    return F.when(value.isNotNull(), F.to_csv(F.struct(value), _DIALECT))
+
+
+def _quoted(text: Column) -> Column:
+    quote = F.lit('"')
+    enclosed = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike('[",\r\n]'), enclosed).otherwise(text)

@@ -48,6 +48,15 @@ class SharedPath:
         """Create this file or replace its text."""
         self._write(self._path, text, overwrite=True)
 
+    def change_endings(self, old: str, new: str) -> None:
+        """Rename the files in this folder that end in ``old``."""
+        for entry in self._fs.listStatus(self._path):
+            path = entry.getPath()
+            if path.getName().endswith(old):
+                renamed = self._path.suffix(f"/{path.getName().removesuffix(old)}{new}")
+                if not self._fs.rename(path, renamed):
+                    raise OSError(f"Could not rename {path.toString()}")
+
     def _write(self, path, text: str, overwrite: bool) -> None:
         stream = self._fs.create(path, overwrite)
         try:

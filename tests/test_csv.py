@@ -137,6 +137,24 @@ class TestExport:
             export.export_wide_sheet(store, f"{tmp_path}/out", max_columns=24)
         assert export.export_wide_sheet(store, f"{tmp_path}/out").rows.count() == 25
 
+    def test_a_sheet_may_be_wider_than_any_spreadsheet(self, spark, tmp_path):
+        labels = [f"label {n:05d}" for n in range(17_000)]
+        rows = [
+            offer(n, f"u{n}", attributes=pairs(*[(label, "v") for label in labels[n::100]]))
+            for n in range(100)
+        ]
+        result = export.export_wide_sheet(seeded_store(spark, tmp_path, rows), f"{tmp_path}/out")
+        manifest = sorted(result.rows.collect(), key=lambda row: row.column_no)
+        assert manifest[20:] == [(label, n, 1, 100) for n, label in enumerate(labels, 21)]
+
+    def test_each_file_of_a_long_wide_sheet_has_the_header_once(self, spark, tmp_path):
+        rows = spark.range(0, 14, 1, 2).selectExpr("id", "map('b', concat(id, ',\"')) AS more")
+        written = CsvExport.write_wide(rows, f"{tmp_path}/out", ["a", "b"], rows_per_file=3)
+        files = read_files(written.path)
+        assert [table[0] for table in files] == [["id", "a", "b"]] * 6
+        records = sorted(record for table in files for record in table[1:])
+        assert records == sorted([str(n), "", f'{n},"'] for n in range(14))
+
     def test_any_label_becomes_a_column_of_every_file(self, spark, tmp_path):
         labels = sorted(
             ["Kolor", "kolor", " Kolor", "URL", "a.b", "`", 'x,"y"', "two\nlines", "title"]
