@@ -138,14 +138,13 @@ class TestExport:
         assert export.export_wide_sheet(store, f"{tmp_path}/out").rows.count() == 25
 
     def test_a_sheet_may_be_wider_than_any_spreadsheet(self, spark, tmp_path):
-        labels = [f"label {n:05d}" for n in range(17_000)]
-        rows = [
-            offer(n, f"u{n}", attributes=pairs(*[(label, "v") for label in labels[n::100]]))
-            for n in range(100)
+        labels = [f"label {n}" for n in range(17_000)]
+        rows = spark.range(0, 17_000, 999, 1).selectExpr("id", "map('label ' || id, 'v') AS more")
+        (table,) = read_files(CsvExport.write_wide(rows, f"{tmp_path}/out", labels).path)
+        assert table[0] == ["id", *labels]
+        assert table[1:] == [
+            [str(n), *[""] * n, "v", *[""] * (16_999 - n)] for n in range(0, 17_000, 999)
         ]
-        result = export.export_wide_sheet(seeded_store(spark, tmp_path, rows), f"{tmp_path}/out")
-        manifest = sorted(result.rows.collect(), key=lambda row: row.column_no)
-        assert manifest[20:] == [(label, n, 1, 100) for n, label in enumerate(labels, 21)]
 
     def test_each_file_of_a_long_wide_sheet_has_the_header_once(self, spark, tmp_path):
         rows = spark.range(0, 14, 1, 2).selectExpr("id", "map('b', concat(id, ',\"')) AS more")
