@@ -39,14 +39,15 @@ def pack_documents(
     longer than ``capacity`` are cut: into full sequences and a rest. Repeated rows are all packed.
     Sequences are numbered from 0, and the pieces of each lie without gaps from offset 0.
 
-    ``measures`` adds columns that are computed from ``ids`` before the pieces meet their places,
-    so that a caller who keeps only these shuffles no tokens.
+    ``measures`` adds columns that are computed from ``ids`` as the pieces are cut, so that a
+    caller who keeps only these neither reads the tokens back nor shuffles them.
     """
     spark, measures = docs.sparkSession, measures or {}
     cut = partial(_cut, DocumentEncoder(spark, tokenizer_path, end_id), capacity)
     columns = f"{KEY_COLUMNS}, start long, length long, doc_tokens long, ids binary"
     pieces = map_batches(keyed_texts(docs), cut, columns)
     pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
+    pieces = pieces.withColumns({name: of(F.col("ids")) for name, of in measures.items()})
     pieces = materialize(pieces, "pieces", compression="zstd")
 
     histogram = dict(pieces.groupBy("length").count().collect())
@@ -60,8 +61,7 @@ def pack_documents(
         (F.col("first_sequence") + F.expr("(rank - first_rank) div repeats")).alias("sequence_id"),
         (F.col("before") + rank % F.col("repeats") * F.col("length")).alias("offset"),
     )
-    measured = pieces.withColumns({name: of(F.col("ids")) for name, of in measures.items()})
-    return measured.join(places, "piece").select(
+    return pieces.join(places, "piece").select(
         "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids", *measures
     )
 

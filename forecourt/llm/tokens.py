@@ -3,19 +3,21 @@
 Ids travel as binary columns of little-endian unsigned 32-bit integers.
 """
 
+import json
 import os
-import re
 import string
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from forecourt.llm.arrays import bounds_of, ranges, scramble
+from forecourt.llm.arrays import binary_column, bounds_of, flat_values, ranges, scramble
 from forecourt.llm.words import Words
 
 ID_TYPE = "<u4"
@@ -23,10 +25,13 @@ ID_BYTES = 4
 
 # The letters of ASCII and of the Latin-1 supplement.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_LEADING_LETTERS = re.compile(f"[{_LETTERS}]++(?![^\\x00-\\x7f])")
+# A symbol that ends a word is moved by this much, into a private plane of Unicode.
+_FINAL = 0xF0000
+_RUNS_PER_STRING = 8
 _SLOT = np.dtype([("check", "u8"), ("start", "i4"), ("count", "i4")])
 _CACHED_WORDS = 2**21
 _CACHED_IDS = 2**23
+_SHORT_REST = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -69,6 +74,60 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class RunEncoder:
+    """Encodes many runs of ``letters`` in one call of the tokenizer's BPE model.
+
+    A run is one piece, so it can skip the costly normalising and splitting. In a copy of the
+    model the mark of a word's end is part of its last symbol. No merge continues such a symbol,
+    so runs that are strung together get the ids that each would get alone.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        model = json.loads(tokenizer.to_str())["model"]
+        suffix = model["end_of_word_suffix"]
+
+        def folded(token: str) -> str:
+            stem = token.removesuffix(suffix)
+            return stem[:-1] + chr(ord(stem[-1]) + _FINAL) if stem != token else token
+
+        normalise = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        alphabet = {letter: split(normalise(letter))[0][0] for letter in _LETTERS}
+        symbols = set("".join(alphabet.values()))
+        names = {
+            token: folded(token)
+            for token in model["vocab"]
+            if token != suffix and symbols.issuperset(token.removesuffix(suffix))
+        }
+        merges = [(names[a], names[b]) for a, b in model["merges"] if names.keys() >= {a, b, a + b}]
+        vocabulary = {name: model["vocab"][token] for token, name in names.items()}
+        self._tokenizer = Tokenizer(BPE(vocabulary, merges, cache_capacity=0))
+        self._ends_run = np.zeros(max(model["vocab"].values()) + 1, bool)
+        self._ends_run[[model["vocab"][token] for token in names if token.endswith(suffix)]] = True
+
+        is_plain = not (model["continuing_subword_prefix"] or model["ignore_merges"])
+        is_covered = all(symbol in names and symbol + suffix in names for symbol in symbols)
+        self.letters = _LETTERS if is_plain and is_covered else ""
+        inner = [alphabet.get(chr(code), "") for code in range(256)]
+        spellings = np.array([*inner, *(folded(text + suffix) if text else "" for text in inner)])
+        self._spellings = spellings.view(np.uint32).reshape(len(spellings), -1)
+        self._widths = np.count_nonzero(self._spellings, axis=1)
+
+    def encode(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of ``runs``, none of which may be empty."""
+        latin = flat_values(runs)[0].tobytes().decode().encode("latin-1")
+        codes = np.frombuffer(latin, np.uint8).astype(np.intp)
+        bounds = bounds_of(pc.utf8_length(runs).to_numpy())
+        codes[bounds[1:] - 1] += 256
+        symbols = self._spellings.take(codes, axis=0).ravel()
+        text = symbols[symbols != 0].astype("<u4").tobytes().decode("utf-32-le")
+        cuts = bounds_of(self._widths[codes])[bounds[:-1:_RUNS_PER_STRING]].tolist()
+        strings = [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+        (encoded,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True)
+        ids = np.array(encoded.ids, ID_TYPE)
+        return ids, np.append(0, np.flatnonzero(self._ends_run[ids]) + 1)
+
+
 class WordEncoder(TextEncoder):
     """For tokenizers that drop white space and mark word ends: encodes each word only once.
 
@@ -77,11 +136,8 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._merge = tokenizer.model.tokenize
-        self._rest = lru_cache(2**12)(self._ids)
-        normalise = tokenizer.normalizer.normalize_str
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._alphabet = {ord(letter): split(normalise(letter))[0][0] for letter in _LETTERS}
+        self._runs = RunEncoder(tokenizer)
+        self._short_ids = lru_cache(2**12)(self._ids)
         self._slots = np.zeros(_CACHED_WORDS, _SLOT)
         self._pool, self._used = np.empty(_CACHED_IDS, ID_TYPE), 0
 
@@ -96,21 +152,36 @@ class WordEncoder(TextEncoder):
         missed = np.flatnonzero(entries["check"] != checks)
         distinct = words.spellings(missed).cast(pa.string()).dictionary_encode()
         new = distinct.indices.to_numpy()
-        bounds = self._store([self._word_ids(word) for word in distinct.dictionary.to_pylist()])
+        bounds = self._store(*self._word_ids(distinct.dictionary))
         starts[missed], counts[missed] = bounds[new], np.diff(bounds)[new]
         entries["check"] = checks
         self._slots[slots[missed]] = entries.take(missed)
         return self._pool[ranges(starts, counts)], bounds_of(counts)[words.bounds]
 
-    def _word_ids(self, word: str) -> list[int]:
-        # A run of letters is one piece, so it can skip the costly normalising and splitting.
-        if letters := _LEADING_LETTERS.match(word):
-            tokens = self._merge(letters[0].translate(self._alphabet))
-            return [token.id for token in tokens] + self._rest(word[letters.end() :])
-        return self._ids(word)
-
-    def _store(self, encoded: list[list[int]]) -> np.ndarray:
-        ids, bounds = _flattened(encoded)
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word is a leading run of letters and a rest; either may be empty."""
+        rests = pc.utf8_ltrim(words, self._runs.letters)
+        # Beyond ASCII, the next character may be a letter or combine with the one before it.
+        rests = pc.if_else(pc.less(rests, "\x80"), rests, words)
+        data, bounds = flat_values(words)
+        lengths = np.diff(bounds) - pc.binary_length(rests).to_numpy()
+        has_run = lengths > 0
+        runs = binary_column(data[ranges(bounds[:-1], lengths)], bounds_of(lengths[has_run]))
+        run_ids, run_bounds = self._runs.encode(runs.cast(pa.string()))
+
+        rests = rests.dictionary_encode()
+        rest_ids, rest_bounds = _flattened(list(map(self._rest, rests.dictionary.to_pylist())))
+        rest = rests.indices.to_numpy()
+        starts, counts = np.zeros((2, len(words), 2), np.int64)
+        starts[has_run, 0], counts[has_run, 0] = run_bounds[:-1], np.diff(run_bounds)
+        starts[:, 1], counts[:, 1] = len(run_ids) + rest_bounds[rest], np.diff(rest_bounds)[rest]
+        ids = np.concatenate([run_ids, rest_ids])[ranges(starts.ravel(), counts.ravel())]
+        return ids, bounds_of(counts.sum(axis=1))
+
+    def _rest(self, text: str) -> list[int]:
+        return self._short_ids(text) if len(text) <= _SHORT_REST else self._ids(text)
+
+    def _store(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         bounds += self._used
         if bounds[-1] > len(self._pool):
             self._pool = np.resize(self._pool, bounds[-1])

@@ -1,6 +1,7 @@
 """Tokenising, token files and packing, against the tokenizer itself."""
 
 import random
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -66,6 +67,19 @@ class TestEncoder:
         for text in (prose(seed, 150) for seed in range(12)):
             assert encoded(encoder, [text]) == [ids_of(tokenizer, text)]
 
+    def test_new_words_cost_no_python_call_each(self, tokenizer):
+        chance, calls = random.Random(1), []
+        text = " ".join("".join(chance.choices("abdeÉinorß", k=9)) + "," for _ in range(5000))
+        encoder = tokens.WordEncoder(tokenizer)
+        encoded(encoder, ["warm up,"])
+        sys.setprofile(lambda *event: calls.append(None))
+        try:
+            found = encoded(encoder, [text])
+        finally:
+            sys.setprofile(None)
+        assert found == [ids_of(tokenizer, text)]
+        assert len(calls) < 5000
+
     def test_a_tokenizer_that_keeps_white_space(self):
         tokenizer = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
         text = "Two  spaces\n\nand lines "
