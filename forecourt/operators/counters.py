@@ -40,14 +40,16 @@ def run_counters(
 
     ``updated_offers`` includes the rows just inserted and ``refreshed_offers`` does not.
     ``inactive_offers`` includes URLs that were inactive already and ``newly_inactive`` does not.
+    Sightings of other runs than those of ``snapshots`` are ignored.
     """
     spark, key = offers.sparkSession, snapshots.run_key
     runs = materialize(_numbered_runs(snapshots), "timelines")
     holdings = materialize(_holdings(offers, attach(admitted, runs, key), runs), "holdings")
     urls = materialize(_numbered_urls(holdings), "urls")
+    sightings = attach(snapshots.sightings, runs, key, "inner")
     listings, co_owners = side_by_side(
         spark,
-        lambda: materialize(_listings(attach(snapshots.sightings, runs, key), urls), "listings"),
+        lambda: materialize(_listings(sightings, urls), "listings"),
         lambda: materialize(_co_owners(holdings, urls), "co-owners"),
     )
     checks = _sweep_checks(listings, urls, co_owners, runs, few_owners)
