@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.distributed.actions import side_by_side
 from forecourt.distributed.keyed import attach, first_per_key
 from forecourt.distributed.ordered import greatest_before
+from forecourt.distributed.sieve import sift
 from forecourt.functions.times import whole_days
 from forecourt.operators.integrity import dedupe_offers
 from forecourt.operators.inventory import with_url
@@ -29,6 +30,10 @@ _TRAITS = ("year", "engine_capacity", "power", "location")
 # Sellers often leave these out, so all may be missing on one side. They must not disagree.
 _DETAILS = ("fuel", "gearbox", "body")
 
+# What a match is chosen and explained by. Listings compare in this order.
+_EVIDENCE = ("first_seen", "url", "search_url", "mileage", "price")
+
+_PLACE = ("fingerprint", "thousands")
 _PRICE_BANDS_PER_FACTOR = 32
 
 
@@ -60,19 +65,21 @@ def unmarked_reposts(offers: DataFrame, rules: RepostRules = RepostRules()) -> D
         lambda: _with_predecessors(_with_lookalikes(_listings(offers)), rules),
         lambda: reposted_cars(offers),
     )
-    both_marked = F.greatest(F.lit(False), *[this[name] & previous[name] for name in MARK_LABELS])
+    marks, previous_marks = F.col("marks"), F.col("previous_marks")
+    both_marked = F.greatest(F.lit(False), *[marks[n] & previous_marks[n] for n in MARK_LABELS])
     same_search = F.coalesce(this["search_url"] == previous["search_url"], F.lit(False))
     likeliest = [same_search.desc(), F.desc("previous.first_seen"), F.desc("previous.url")]
     matches = first_per_key(compared.where(days <= rules.most_days), ["url"], likeliest)
-    return _across_cars(matches.withColumn("previous_url", previous["url"]), cars).select(
+    explained = matches.select(
         "url",
-        "previous_url",
+        previous["url"].alias("previous_url"),
         days.alias("days_between"),
         (this["mileage"] - previous["mileage"]).alias("mileage_gain"),
         factor.alias("price_factor"),
         same_search.alias("same_search"),
-        both_marked.alias("marks_differ"),
     )
+    marked = _with_marks(_across_cars(explained, cars), offers)
+    return marked.select(*explained.columns, both_marked.alias("marks_differ"))
 
 
 def _across_cars(matches: DataFrame, cars: DataFrame) -> DataFrame:
@@ -82,10 +89,16 @@ def _across_cars(matches: DataFrame, cars: DataFrame) -> DataFrame:
     return attach(placed, cars, ["url"]).where(~is_known.eqNullSafe(True))
 
 
+def _with_marks(matches: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add ``marks`` and ``previous_marks``: which labels each of the two URLs shows."""
+    shown = [F.bool_or(F.col("label") == label).alias(label) for label in MARK_LABELS]
+    marks = vehicle_marks(offers).groupBy("url").agg(F.struct(*shown).alias("marks"))
+    placed = attach(matches, marks.toDF("previous_url", "previous_marks"), ["previous_url"])
+    return attach(placed, marks, ["url"])
+
+
 def _listings(offers: DataFrame) -> DataFrame:
     """The best row of each URL that has a segment, a time and a mileage. Unknowns are null."""
-    shown = [F.bool_or(F.col("label") == label).alias(label) for label in MARK_LABELS]
-    marks = vehicle_marks(offers).groupBy("url").agg(*shown)
     is_priced = (F.col("price") > 0) & (F.upper(F.trim("currency")) == HOME_CURRENCY)
     known = {
         "segment": F.lower(F.replace("brand_model", F.lit(" "))),
@@ -93,33 +106,37 @@ def _listings(offers: DataFrame) -> DataFrame:
         "location": F.when(~F.col("location").isin("", UNKNOWN_LOCATION), F.col("location")),
         **{name: F.nullifzero(name) for name in ("mileage", "engine_capacity", "power")},
     }
-    listing = F.struct(
-        "first_seen", "url", "search_url", "mileage", "price", *_TRAITS, *_DETAILS, *MARK_LABELS
-    )
+    listing = F.struct(*_EVIDENCE, *_TRAITS, *_DETAILS)
     listings = (
         with_features(dedupe_offers(with_url(offers)))
         .withColumns(known)
         .dropna(subset=["brand_model", "first_seen", "mileage"])
-        .join(marks, "url", "left")
         .select("segment", listing.alias("listing"))
     )
-    return materialize(listings, "listings")
+    return materialize(listings, "listings", "zstd")
 
 
 def _with_lookalikes(listings: DataFrame) -> DataFrame:
     """Each listing once for every ``fingerprint`` under which it may find or be a predecessor.
 
     Besides its full fingerprint a listing has one without each trait. These count only where a
-    listing that really lacks the trait shares them.
+    listing that really lacks the trait shares them. There a listing ``follows`` another unless
+    it is the oldest, and ``precedes`` another unless it is the newest.
     """
     fingerprints = F.array(*map(_fingerprint, (None, *_TRAITS)))
     printed = listings.select("listing", F.inline(fingerprints)).where("is_known")
+    seen, oldest, newest = F.col("listing.first_seen"), F.col("oldest"), F.col("newest")
+    span = F.min(seen).alias("oldest"), F.max(seen).alias("newest")
     crowds = (
         printed.groupBy("fingerprint")
-        .agg(F.count("*").alias("listings"), F.bool_or("is_needed").alias("is_needed"))
-        .where(F.col("is_needed") & (F.col("listings") > 1))
+        .agg(*span, F.bool_or("is_needed").alias("is_needed"))
+        .where(F.col("is_needed") & (oldest < newest))
+    )
+    crowds = materialize(crowds.drop("is_needed"), "crowds")
+    likely = sift(printed.select("fingerprint", "listing"), crowds, ["fingerprint"])
+    return attach(likely, crowds, ["fingerprint"], "inner").select(
+        *likely.columns, (seen > oldest).alias("follows"), (seen < newest).alias("precedes")
     )
-    return attach(printed.select("fingerprint", "listing"), crowds, ["fingerprint"], "left_semi")
 
 
 def _fingerprint(without: str | None) -> Column:
@@ -133,38 +150,72 @@ def _fingerprint(without: str | None) -> Column:
 
 
 def _with_predecessors(candidates: DataFrame, rules: RepostRules) -> DataFrame:
-    """One row for each listing and predecessor, ``previous``.
+    """One row for each ``listing``, with its ``url``, and predecessor, ``previous``.
 
-    A listing is entered once, under its own mileage and kind. It asks under each mileage that a
-    predecessor may have had, for each compatible kind there. At equal times it asks first.
+    If a kind's last listing came earlier, that is the predecessor and nothing is looked up.
     """
-    listing, place = F.col("listing"), ["fingerprint", "thousands"]
+    listing = F.col("listing")
     band_factor = rules.most_price_factor ** (1 / _PRICE_BANDS_PER_FACTOR)
-    band = F.floor(F.log(band_factor, listing["price"]))
-    described = (*_TRAITS, *_DETAILS)
+    band = F.floor(F.log(band_factor, listing["price"])).alias("band")
     entries = candidates.select(
         "fingerprint",
         F.round(listing["mileage"] / 1000).alias("thousands"),
-        F.struct(*[listing[n].alias(n) for n in described], band.alias("band")).alias("kind"),
-        "listing",
+        F.struct(*[listing[n].alias(n) for n in (*_TRAITS, *_DETAILS)], band).alias("kind"),
+        F.struct(*[listing[n].alias(n) for n in _EVIDENCE]).alias("listing"),
+        "follows",
+        "precedes",
     )
-    entries = materialize(entries, "lookalikes")
+    entries = materialize(entries, "lookalikes", "zstd")
+    roles = ("follows", "precedes")
+    askers, entries = (entries.where(role).drop(*roles) for role in roles)
+    questions = materialize(_questions(askers, entries, rules), "questions", "zstd")
+    is_open = F.col("previous").isNull()
+    answered = questions.where(~is_open).select("listing", "previous")
+    looked_up = _looked_up(questions.where(is_open).select(*entries.columns), entries)
+    return answered.union(looked_up).withColumn("url", listing["url"])
 
-    gains = F.lit(list(range(rules.least_mileage_gain, rules.most_mileage_gain + 1)))
+
+def _questions(askers: DataFrame, entries: DataFrame, rules: RepostRules) -> DataFrame:
+    """Each asker with the place of every compatible ``kind`` of entries that began before it.
+
+    Listings and kinds meet by stretches of mileage, so wide that a listing needs at most two.
+    """
+    seen, thousands, last = F.col("listing.first_seen"), F.col("thousands"), F.col("last")
+    width = 2 * max(1, rules.most_mileage_gain - rules.least_mileage_gain + 1)
+    kinds = (
+        entries.groupBy(*_PLACE, "kind")
+        .agg(F.min(seen).alias("began"), F.max("listing").alias("last"))
+        .withColumn("stretch", F.floor(thousands / width))
+    )
     own, kind = F.col("own"), F.col("kind")
-    askers = entries.withColumnRenamed("kind", "own").withColumn("gain", F.explode(gains))
-    askers = askers.withColumn("thousands", F.col("thousands") - F.col("gain"))
+    reach = [F.col("driven") - gain for gain in (rules.most_mileage_gain, rules.least_mileage_gain)]
+    stretches = F.array_distinct(F.array(*[F.floor(end / width) for end in reach]))
+    askers = askers.withColumnsRenamed({"kind": "own", "thousands": "driven"})
+    askers = askers.withColumn("stretch", F.explode(stretches))
     objections = [
+        ~thousands.between(*reach),
+        F.col("began") >= seen,
+        whole_days(last["first_seen"], seen) > rules.most_days,
         F.abs(own["band"] - kind["band"]) >= _PRICE_BANDS_PER_FACTOR,
-        *[own[name] != kind[name] for name in described],
+        *[own[name] != kind[name] for name in (*_TRAITS, *_DETAILS)],
     ]
-    questions = attach(askers, entries.drop("listing").distinct(), place, "inner")
-    questions = questions.where(~F.greatest(*objections)).select(*entries.columns, F.lit(False))
-    events = entries.withColumn("enters", F.lit(True)).union(questions)
-    return greatest_before(
-        events.withColumns({"shelf": F.to_json("kind"), "url": listing["url"]}).drop("kind"),
-        [*place, "shelf"],
+    return (
+        attach(askers, kinds, ["fingerprint", "stretch"], "inner")
+        .where(~F.greatest(*objections))
+        .select(*entries.columns, F.when(last["first_seen"] < seen, last).alias("previous"))
+    )
+
+
+def _looked_up(questions: DataFrame, entries: DataFrame) -> DataFrame:
+    """The latest earlier entry of the kind that each question names. At equal times none counts."""
+    events = sift(entries, questions, _PLACE).withColumn("enters", F.lit(True))
+    events = events.union(questions.withColumn("enters", F.lit(False)))
+    shelved = events.withColumns({"shelf": F.to_json("kind"), "url": F.col("listing.url")})
+    answered = greatest_before(
+        shelved.drop("kind"),
+        [*_PLACE, "shelf"],
         ["listing.first_seen", "enters", "url"],
-        F.when(F.col("enters"), listing),
+        F.when(F.col("enters"), F.col("listing")),
         "previous",
-    ).where(~F.col("enters") & F.col("previous").isNotNull())
+    )
+    return answered.where(~F.col("enters")).select("listing", "previous")

@@ -66,3 +66,13 @@ def test_a_log_of_deliveries_shuffles_the_store_once(spark, tmp_path, shuffled,
         *((day(0).date(), url, url == "u0", day(1)) for url in URLS),
         *((day(30).date(), url, True, day(-1)) for url in URLS[1:]),
     }
+
+
+def test_a_listing_is_not_shuffled_for_every_fingerprint_and_mileage(spark, shuffled):
+    cars = [
+        car(n, 100, location=f"town {n // 2}", first_seen=day(n), search_url=LONG_TEXT)
+        for n in range(len(URLS))
+    ]
+    found = unmarked_reposts(frame(spark, cars))
+    assert shuffled(found) < 10 * ALL_TEXTS
+    assert dict(values(found, "url", "previous_url")) == dict(zip(URLS[1::2], URLS[::2]))
