@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.distributed.keyed import attach, first_per_key, numbered_copies
+from forecourt.distributed.sieve import sift, sift_out
 from forecourt.operators.counters import run_counters
 from forecourt.operators.inventory import with_url
 from forecourt.operators.merge import append_offers, new_links, restamp, stamp_as_new
@@ -26,6 +27,8 @@ from forecourt.operators.records import promote_attributes, usable_records
 from forecourt.operators.snapshots import FEED_RUN_KEY, Snapshots
 from forecourt.sources.scratch import materialize
 
+SIGHTING = ("url", *FEED_RUN_KEY)
+
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -46,7 +49,7 @@ class Reconciliation:
     ) -> "Reconciliation":
         """A run can insert only what was scraped during that run."""
         unstored = materialize(unstored_sightings(snapshots, offers), "unstored")
-        admitted = admissions(unstored, scraped)
+        admitted = admissions(unstored, usable_records(scraped))
         return cls(offers, snapshots, unstored, materialize(admitted, "admitted"))
 
     @classmethod
@@ -88,14 +91,39 @@ def unstored_sightings(snapshots: Snapshots, offers: DataFrame) -> DataFrame:
     return snapshots.tally(new_links(snapshots.sightings, offers))
 
 
-def admissions(unstored: DataFrame, scraped: DataFrame) -> DataFrame:
-    """The inserting sighting of each URL, with that run's first usable try for it."""
-    key = ["url", *FEED_RUN_KEY]
-    tries = usable_records(scraped).select(*key, "scrape_id", "attributes")
-    readable = attach(tries, unstored, key, "inner")
+def usable_tries(scraped: DataFrame) -> DataFrame:
+    """The sighting and ``scrape_id`` of each usable record, as a narrow scratch table."""
+    return materialize(usable_records(scraped).select(*SIGHTING, "scrape_id"), "tries", "zstd")
+
+
+def admissions(unstored: DataFrame, tries: DataFrame) -> DataFrame:
+    """The inserting sighting of each URL, with the first of that run's ``usable_tries`` for it."""
+    readable = attach(tries, unstored, SIGHTING, "inner")
     return first_per_key(readable, ["url"], [*FEED_RUN_KEY, "scrape_id"])
 
 
+def scraped_rows(admitted: DataFrame, scraped: DataFrame, tries: DataFrame) -> DataFrame:
+    """The ``inserted_rows`` of the ``admissions`` among the ``tries`` of ``scraped``.
+
+    A record that came once and is linked once makes one row as it stands, without a shuffle.
+    """
+    by_id, key = ["scrape_id"], [*SIGHTING, "scrape_id"]
+    came = sift(tries, admitted, by_id).select("scrape_id", F.lit(1), F.lit(0))
+    contested = (
+        admitted.select("scrape_id", F.lit(0).alias("deliveries"), "links")
+        .union(came)
+        .groupBy("scrape_id")
+        .agg(((F.sum("deliveries") == 1) & (F.sum("links") == 1)).alias("is_single"))
+        .where(~F.col("is_single"))
+    )
+    contested = materialize(contested, "contested-tries")
+    records = sift(usable_records(scraped).select(*key, "attributes"), admitted, by_id)
+    once = first_per_key(sift(records, contested, by_id), key, by_id)
+    counted = materialize(attach(once, sift(admitted, contested, by_id), key, "inner"), "counted")
+    single = stamp_as_new(sift_out(records, contested, by_id), F.col("run_ts"))
+    return promote_attributes(single.unionByName(inserted_rows(counted)))
+
+
 def inserted_rows(admitted: DataFrame) -> DataFrame:
     """The new store rows: one for each link of an inserting sighting, repeats included."""
     rows = stamp_as_new(admitted, F.col("run_ts"))

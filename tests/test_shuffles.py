@@ -76,3 +76,16 @@ def test_a_listing_is_not_shuffled_for_every_fingerprint_and_mileage(spark, shuf
     found = unmarked_reposts(frame(spark, cars))
     assert shuffled(found) < 10 * ALL_TEXTS
     assert dict(values(found, "url", "previous_url")) == dict(zip(URLS[1::2], URLS[::2]))
+
+
+def wide_records() -> list[dict]:
+    return [scrape(n, url, "s", 1, titled(LONG_TEXT)) for n, url in enumerate(URLS)]
+
+
+def test_stream_batches_shuffle_only_repeated_records(spark, tmp_path, shuffled):
+    store, records = seeded_store(spark, tmp_path, []), wide_records()
+    job = StoreFollower(store, feed(spark, [], records + records[:2])[1])
+    for batch_id, urls in enumerate((URLS[:30], URLS[29:])):
+        job.publish_batch(feed(spark, [link("s", 1, url) for url in urls])[0], batch_id)
+    assert shuffled() < ALL_TEXTS / 2
+    assert values(store.read(), "url") == sorted([*URLS, "u29"], key=repr)
