@@ -10,6 +10,7 @@ from forecourt.distributed.ordered import total_before
 from forecourt.distributed.sieve import sift, sift_out
 from forecourt.functions.display import shortened
 from forecourt.operators.inventory import with_url
+from forecourt.operators.merge import restamp
 from forecourt.sources.scratch import materialize
 
 DISPLAY_URL_LENGTH = 80
@@ -67,9 +68,20 @@ def repeated_urls(offers: DataFrame) -> DataFrame:
     return _copies_per_url(offers).where(F.col("copies") > 1)
 
 
-def without_surplus(offers: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Like ``dedupe_offers`` where the ``repeated_urls`` are known; others are not shuffled."""
-    best = dedupe_offers(sift(offers, repeated, ["url"]))
+def without_surplus(
+    offers: DataFrame, repeated: DataFrame, verdicts: DataFrame | None = None
+) -> DataFrame:
+    """Like ``dedupe_offers`` where the ``repeated_urls`` are known; others are not shuffled.
+
+    With ``verdicts``, rows are ranked as these would restamp them, but come back unchanged.
+    """
+    rivals = sift(offers, repeated, ["url"])
+    if verdicts is None:
+        best = dedupe_offers(rivals)
+    else:
+        stamps = ("is_active", "last_seen")
+        best = dedupe_offers(restamp(rivals.withColumn("_own", F.struct(*stamps)), verdicts))
+        best = best.withColumns({name: F.col("_own")[name] for name in stamps}).drop("_own")
     return sift_out(offers, repeated, ["url"]).unionByName(best)
 
 

@@ -40,17 +40,23 @@ def preview_cleanup(store: OfferStore) -> JobResult:
 def clean_store(store: OfferStore, ordered: bool = True) -> JobResult:
     """Keep the best row of each URL. A store without repeated URLs is not rewritten.
 
-    Without ``ordered`` the kept rows are not sorted by ``last_seen``, which saves a shuffle.
+    Without ``ordered`` the kept rows are not sorted by ``last_seen``, and only the rows of
+    repeated URLs are shuffled.
     """
-    offers = store.read()
-    repeated = materialize(integrity.repeated_urls(offers), "repeated-urls")
+    version = store.current()
+    offers, unjudged = store.read(version.number), store.unjudged(version)
+    repeated = materialize(integrity.repeated_urls(unjudged), "repeated-urls")
     surplus = F.zeroifnull(F.sum(F.col("copies") - 1))
     figures = figures_of(repeated.agg(surplus.alias("removed_rows")))
     if not figures["removed_rows"]:
         return JobResult("cleanup", offers, figures)
     with store.draft() as draft:
-        kept = store.write_offers(draft, integrity.without_surplus(offers, repeated), ordered)
-    return JobResult("cleanup", kept, figures, written_to=draft.path)
+        if ordered:
+            store.write_offers(draft, integrity.without_surplus(offers, repeated), ordered)
+        else:
+            verdicts = store.verdicts(version, near=repeated)
+            store.write_unjudged(draft, integrity.without_surplus(unjudged, repeated, verdicts))
+    return JobResult("cleanup", store.read(draft.number), figures, written_to=draft.path)
 
 
 def save_store(store: OfferStore, offers: DataFrame | None = None) -> JobResult:

@@ -89,3 +89,12 @@ def test_stream_batches_shuffle_only_repeated_records(spark, tmp_path, shuffled)
         job.publish_batch(feed(spark, [link("s", 1, url) for url in urls])[0], batch_id)
     assert shuffled() < ALL_TEXTS / 2
     assert values(store.read(), "url") == sorted([*URLS, "u29"], key=repr)
+
+
+def test_a_cleanup_after_an_update_shuffles_only_repeats(spark, tmp_path, shuffled, wide_offers):
+    store = seeded_store(spark, tmp_path, [*wide_offers, offer(99, "u0", last_seen=day(0))])
+    apply_backlog(store, *feed(spark, [link("s", 1, "u0")]), count=False)
+    kept = clean_store(store, ordered=False).rows
+    assert shuffled() < ALL_TEXTS / 4
+    expected = [(n, n == 0, day(1)) for n in range(len(URLS))]
+    assert sorted(values(kept, "row_id", "is_active", "last_seen")) == expected
