@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.distributed.keyed import attach, first_per_key, numbered_copies
+from forecourt.distributed.keyed import attach, copies, first_per_key
 from forecourt.distributed.sieve import sift, sift_out
 from forecourt.operators.counters import run_counters
 from forecourt.operators.inventory import with_url
@@ -126,8 +126,7 @@ def scraped_rows(admitted: DataFrame, scraped: DataFrame, tries: DataFrame) -> D
 
 def inserted_rows(admitted: DataFrame) -> DataFrame:
     """The new store rows: one for each link of an inserting sighting, repeats included."""
-    rows = stamp_as_new(admitted, F.col("run_ts"))
-    return numbered_copies(rows, "links", "copy_no", key="url").drop("links", "copy_no")
+    return copies(stamp_as_new(admitted, F.col("run_ts")), "links", key="url").drop("links")
 
 
 def final_verdicts(offers: DataFrame, admitted: DataFrame, snapshots: Snapshots) -> DataFrame:

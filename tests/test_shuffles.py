@@ -98,3 +98,13 @@ def test_a_cleanup_after_an_update_shuffles_only_repeats(spark, tmp_path, shuffl
     assert shuffled() < ALL_TEXTS / 4
     expected = [(n, n == 0, day(1)) for n in range(len(URLS))]
     assert sorted(values(kept, "row_id", "is_active", "last_seen")) == expected
+
+
+def test_a_backlog_copies_repeated_links_in_place(spark, tmp_path, shuffled):
+    links = [link("s", 1, url) for url in URLS * 2] + [link("s", 1, "promoted")] * 1001
+    records = [*wide_records(), scrape(99, "promoted", "s", 1, titled("short"))]
+    store = seeded_store(spark, tmp_path, [])
+    rows = apply_backlog(store, *feed(spark, links, records), count=False).rows
+    assert shuffled() < 2.5 * ALL_TEXTS
+    counts = dict(rows.groupBy("url").count().collect())
+    assert counts == dict.fromkeys(URLS, 2) | {"promoted": 1001}
