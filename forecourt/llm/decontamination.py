@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from forecourt.distributed.batches import prefer_small_batches
 from forecourt.distributed.columns import computed_once
 from forecourt.llm.arrays import (
     bounds_of,
@@ -24,7 +25,6 @@ from forecourt.llm.arrays import (
     list_column,
     merged_spans,
     outside_spans,
-    prefer_small_batches,
     ranges,
     window_hashes,
 )

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.distributed.batches import prefer_small_batches
 from forecourt.distributed.keyed import attach
 from forecourt.llm.arrays import (
     Batches,
@@ -22,7 +23,6 @@ from forecourt.llm.arrays import (
     chunks,
     map_batches,
     owners,
-    prefer_small_batches,
     scramble,
 )
 from forecourt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, whole_text
