@@ -9,7 +9,7 @@ from forecourt.functions.pairs import winning_pairs
 from forecourt.operators.inventory import active_offers
 from forecourt.plans.result import JobResult
 from forecourt.schema import INT, LONG, SOURCE_LABELS, TEXT, TRACKING_COLUMNS, record
-from forecourt.sources.exports import CsvExport
+from forecourt.sources.exports import CsvExport, rows_to_a_file
 from forecourt.sources.store import OfferStore
 from forecourt.sources.tables import empty_table, spread
 
@@ -26,7 +26,8 @@ def export_offers(store: OfferStore, output: str, include_inactive: bool = False
     if not figures["exported_rows"]:
         return JobResult("export", offers, figures)
     sheet = offers.withColumn("attributes", F.to_json("attributes"))
-    export = CsvExport.write(sheet.withColumnsRenamed(SOURCE_LABELS), output)
+    per_file = _rows_per_file(sheet, len(sheet.columns))
+    export = CsvExport.write(sheet.withColumnsRenamed(SOURCE_LABELS), output, per_file)
     read_back = export.read(schema.OFFERS.names)
     read_back = read_back.withColumn("attributes", F.from_json("attributes", schema.PAIRS))
     return JobResult("export", read_back, figures, written_to=export.path)
@@ -50,10 +51,17 @@ def export_wide_sheet(store: OfferStore, output: str, max_columns: int | None =
         )
     by_label = F.map_from_entries(winning_pairs(F.col("attributes")))
     sheet = spread(offers).select(*TRACKING_COLUMNS, *SOURCE_LABELS, by_label)
-    export = CsvExport.write_wide(sheet.toDF(*fixed, "by_label"), output, labels)
+    cells = offers.select(*TRACKING_COLUMNS, *SOURCE_LABELS, "attributes.value")
+    per_file = _rows_per_file(cells, len(fixed) + len(labels))
+    export = CsvExport.write_wide(sheet.toDF(*fixed, "by_label"), output, labels, per_file)
     return JobResult("wide export", _manifest(export), figures, written_to=export.path)
 
 
+def _rows_per_file(cells: DataFrame, columns: int) -> int:
+    text_bytes = cells.agg(F.avg(F.octet_length(F.concat_ws("", *cells.columns)))).first()[0]
+    return rows_to_a_file(text_bytes + columns)
+
+
 def _other_labels(offers: DataFrame, fixed: list[str]) -> list[str]:
     labels = offers.select(F.explode("attributes.label").alias("label"))
     others = labels.where(~F.col("label").isin("", *fixed)).distinct()

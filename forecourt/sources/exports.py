@@ -39,10 +39,19 @@ POINTER = "CURRENT_EXPORT.txt"
 
 _SHEETS = "sheets"
 _ROWS_PER_FILE = MAX_SHEET_ROWS - 1
+_BYTES_PER_FILE = 64 * 2**20
 # ``monotonically_increasing_id`` gives each partition this many consecutive ids.
 _IDS_PER_PARTITION = 2**33
 
 
+def rows_to_a_file(row_bytes: float) -> int:
+    """How many rows of this average size make a file that one task can comfortably read.
+
+    Cells may hold line breaks, so Spark cannot divide a file among tasks.
+    """
+    return max(1, min(_ROWS_PER_FILE, int(_BYTES_PER_FILE / row_bytes)))
+
+
 class CsvExport:
     """One published export: CSV files with the same header, in order by file name."""
 
@@ -52,12 +61,18 @@ class CsvExport:
         self.path = f"{version.path}/{_SHEETS}"
 
     @classmethod
-    def write(cls, rows: DataFrame, location: str, **reports: DataFrame) -> "CsvExport":
+    def write(
+        cls,
+        rows: DataFrame,
+        location: str,
+        rows_per_file: int = _ROWS_PER_FILE,
+        **reports: DataFrame,
+    ) -> "CsvExport":
         """Export ``rows`` under their column names.
 
         ``reports`` are small tables about the rows, published with them as Parquet.
         """
-        sheets = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+        sheets = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
         return cls._publish(rows.sparkSession, location, rows.schema, sheets.csv, reports)
 
     @classmethod

@@ -154,6 +154,15 @@ class TestExport:
         records = sorted(record for table in files for record in table[1:])
         assert records == sorted([str(n), "", f'{n},"'] for n in range(14))
 
+    @pytest.mark.parametrize("job", [export.export_offers, export.export_wide_sheet])
+    def test_long_rows_make_more_files_not_larger_ones(self, spark, tmp_path, monkeypatch, job):
+        monkeypatch.setattr("forecourt.sources.exports._BYTES_PER_FILE", 50_000)
+        texts = {"description": "x" * 2000, "attributes": pairs(("Kolor", "y" * 2000))}
+        store = seeded_store(spark, tmp_path, [offer(n, f"u{n}", **texts) for n in range(100)])
+        path = job(store, f"{tmp_path}/out").written_to
+        assert max(file.stat().st_size for file in Path(path).glob("*.csv")) < 55_000
+        assert sum(len(table) - 1 for table in read_files(path)) == 100
+
     def test_any_label_becomes_a_column_of_every_file(self, spark, tmp_path):
         labels = sorted(
             ["Kolor", "kolor", " Kolor", "URL", "a.b", "`", 'x,"y"', "two\nlines", "title"]
