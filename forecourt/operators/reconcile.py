@@ -12,7 +12,7 @@ Both are aggregates per URL, so the cost does not depend on the number of runs.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,22 +35,24 @@ class Reconciliation:
     """Snapshots applied to ``offers``.
 
     ``unstored`` holds the sightings of URLs that ``offers`` lacks, and ``admitted`` those among
-    them that insert their URL, with its ``attributes``. Both are small and are computed once.
+    them that insert their URL. These have its ``attributes``, or name a record of ``scraped``.
     """
 
     offers: DataFrame
     snapshots: Snapshots
     unstored: DataFrame
     admitted: DataFrame
+    scraped: DataFrame | None = None
 
     @classmethod
     def from_records(
         cls, offers: DataFrame, snapshots: Snapshots, scraped: DataFrame
     ) -> "Reconciliation":
         """A run can insert only what was scraped during that run."""
-        unstored = materialize(unstored_sightings(snapshots, offers), "unstored")
-        admitted = admissions(unstored, usable_records(scraped))
-        return cls(offers, snapshots, unstored, materialize(admitted, "admitted"))
+        tries = usable_tries(scraped)
+        tried = replace(snapshots, sightings=sift(snapshots.sightings, tries, SIGHTING))
+        admitted = materialize(admissions(unstored_sightings(tried, offers), tries), "admitted")
+        return cls(offers, snapshots, unstored_sightings(snapshots, offers), admitted, scraped)
 
     @classmethod
     def from_extraction(
@@ -68,7 +70,9 @@ class Reconciliation:
         return materialize(final_verdicts(self.offers, self.admitted, self.snapshots), "verdicts")
 
     def added_rows(self) -> DataFrame:
-        return inserted_rows(promote_attributes(self.admitted))
+        if self.scraped is None:
+            return inserted_rows(promote_attributes(self.admitted))
+        return scraped_rows(self.admitted, self.scraped, usable_records(self.scraped))
 
     def final_store(self) -> DataFrame:
         """Every row of the store after all the runs."""

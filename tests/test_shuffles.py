@@ -108,3 +108,11 @@ def test_a_backlog_copies_repeated_links_in_place(spark, tmp_path, shuffled):
     assert shuffled() < 2.5 * ALL_TEXTS
     counts = dict(rows.groupBy("url").count().collect())
     assert counts == dict.fromkeys(URLS, 2) | {"promoted": 1001}
+
+
+def test_counting_runs_shuffles_no_record_texts(spark, shuffled):
+    links, records = feed(spark, [link("s", 1, url) for url in URLS], wide_records())
+    done = Reconciliation.from_records(frame(spark, []), Snapshots.from_feed(links), records)
+    counters = done.counters()
+    assert shuffled(counters) < ALL_TEXTS / 4
+    assert values(counters, "new_offers") == [len(URLS)]
