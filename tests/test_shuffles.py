@@ -116,3 +116,11 @@ def test_counting_runs_shuffles_no_record_texts(spark, shuffled):
     counters = done.counters()
     assert shuffled(counters) < ALL_TEXTS / 4
     assert values(counters, "new_offers") == [len(URLS)]
+
+
+def test_the_latest_batch_shuffles_no_older_links_or_their_records(spark, tmp_path, shuffled):
+    links = [*(link("s", 1, url + LONG_TEXT) for url in URLS), link("s", 2, "u0")]
+    store = seeded_store(spark, tmp_path, [])
+    rows = apply_latest_batch(store, *feed(spark, links, wide_records())).rows
+    assert shuffled() < ALL_TEXTS / 4
+    assert values(rows, "url") == ["u0"]
