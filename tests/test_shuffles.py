@@ -124,3 +124,15 @@ def test_the_latest_batch_shuffles_no_older_links_or_their_records(spark, tmp_pa
     rows = apply_latest_batch(store, *feed(spark, links, wide_records())).rows
     assert shuffled() < ALL_TEXTS / 4
     assert values(rows, "url") == ["u0"]
+
+
+def test_a_backfill_shuffles_only_the_rows_that_change(spark, tmp_path, shuffled, wide_offers):
+    store = seeded_store(spark, tmp_path, wide_offers)
+    apply_backlog(store, *feed(spark, [link("t", 1, "u1")]), count=False)
+    page = {"fetch_id": 1, "url": "u0", "fetched_at": day(0), "http_status": 200}
+    pages = frame(spark, [page | {"html": '<h1 class="offer-title">Alfa</h1>'}], schema.FETCHES)
+    backfill_store(store, pages, DEFAULT_LAYOUT)
+    assert shuffled() < ALL_TEXTS / 4
+    rest = [(n, None, day(-1)) for n in range(2, len(URLS))]
+    found = sorted(values(store.read(), "row_id", "title", "last_seen"))
+    assert found == [(0, "Alfa", day(-1)), (1, None, day(1)), *rest]
